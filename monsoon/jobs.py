@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monsoon.plans import weather
+from monsoon.plans import flat, weather
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -21,4 +21,12 @@ JOBS: dict[str, Job] = {
     "monthly_high_radiation_pct": weather.run_monthly_high_radiation_pct,
     "hottest_months": weather.run_hottest_months,
     "weekly_max_hottest_months": weather.run_weekly_max_hottest_months,
+    "flat_weather_build": flat.run_flat_weather_build,
+    "top_districts_flat": flat.run_top_districts_flat,
+    "seasonal_evapotranspiration_flat": flat.run_seasonal_evapotranspiration_flat,
+    "district_high_radiation_pct": flat.run_district_high_radiation_pct,
+    "peak_months": flat.run_peak_months,
+    "weekly_max_peak_months": flat.run_weekly_max_peak_months,
+    "district_mean_temperature": flat.run_district_mean_temperature,
+    "decade_monthly_summary": flat.run_decade_monthly_summary,
 }
