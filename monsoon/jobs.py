@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monsoon.plans import flat, weather
+from monsoon.plans import flat, quality, weather
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -29,4 +29,15 @@ JOBS: dict[str, Job] = {
     "weekly_max_peak_months": flat.run_weekly_max_peak_months,
     "district_mean_temperature": flat.run_district_mean_temperature,
     "decade_monthly_summary": flat.run_decade_monthly_summary,
+    "weather_date_quarantine": quality.run_weather_date_quarantine,
+    "weather_range_violations": quality.run_weather_range_violations,
+    "weather_duplicate_records": quality.run_weather_duplicate_records,
+    "station_day_conflicts": quality.run_station_day_conflicts,
+    "orphan_observations": quality.run_orphan_observations,
+    "location_id_conflicts": quality.run_location_id_conflicts,
+    "city_name_variants": quality.run_city_name_variants,
+    "late_arrivals": quality.run_late_arrivals,
+    "observation_gaps": quality.run_observation_gaps,
+    "station_coverage": quality.run_station_coverage,
+    "weather_column_profile": quality.run_weather_column_profile,
 }
