@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monsoon.plans import flat, quality, weather
+from monsoon.plans import climate, flat, quality, revisions, weather
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -40,4 +40,18 @@ JOBS: dict[str, Job] = {
     "observation_gaps": quality.run_observation_gaps,
     "station_coverage": quality.run_station_coverage,
     "weather_column_profile": quality.run_weather_column_profile,
+    "weather_latest_revision": revisions.run_weather_latest_revision,
+    "rolling_7day_precipitation": climate.run_rolling_7day_precipitation,
+    "longest_dry_spell": climate.run_longest_dry_spell,
+    "heatwave_events": climate.run_heatwave_events,
+    "monthly_temperature_anomaly": climate.run_monthly_temperature_anomaly,
+    "district_temperature_percentiles": climate.run_district_temperature_percentiles,
+    "station_days_approx": climate.run_station_days_approx,
+    "station_outlier_readings": climate.run_station_outlier_readings,
+    "annual_rainfall_rank": climate.run_annual_rainfall_rank,
+    "season_rainfall_totals": climate.run_season_rainfall_totals,
+    "weather_code_frequency": climate.run_weather_code_frequency,
+    "temperature_gap_fill": climate.run_temperature_gap_fill,
+    "evapotranspiration_trend": climate.run_evapotranspiration_trend,
+    "radiation_evapotranspiration_correlation": climate.run_radiation_evapotranspiration_correlation,
 }
