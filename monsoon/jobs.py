@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monsoon.plans import climate, flat, quality, revisions, weather
+from monsoon.plans import climate, flat, quality, revisions, sales, weather
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -54,4 +54,13 @@ JOBS: dict[str, Job] = {
     "temperature_gap_fill": climate.run_temperature_gap_fill,
     "evapotranspiration_trend": climate.run_evapotranspiration_trend,
     "radiation_evapotranspiration_correlation": climate.run_radiation_evapotranspiration_correlation,
+    "sales_table_load": sales.run_sales_table_load,
+    "sales_primary_key_violations": sales.run_sales_primary_key_violations,
+    "sales_range_partition_load": sales.run_sales_range_partition_load,
+    "sales_partition_report": sales.run_sales_partition_report,
+    "table_row_counts": sales.run_table_row_counts,
+    "sales_by_country_year": sales.run_sales_by_country_year,
+    "sales_year_over_year": sales.run_sales_year_over_year,
+    "top_products_per_year": sales.run_top_products_per_year,
+    "sales_keyed_upsert": sales.run_sales_keyed_upsert,
 }

@@ -12,11 +12,11 @@ idempotent: merging the same batch again leaves the table unchanged. Because the
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monsoon.functions.dates import mdy_date
+from monsoon.operators.merge import upsert_greatest
 from monsoon.operators.revisions import latest_per_key
 from monsoon.schemas import WEATHER_OBS
 from monsoon.session import run_dir
@@ -38,35 +38,13 @@ def weather_latest_revision(weather: DataFrame) -> DataFrame:
     return latest_per_key(keyed_observations(weather), KEY, REVISION_ORDER).select(*CLEAN_COLUMNS)
 
 
-def _read_existing(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target)
-    except AnalysisException:
-        return None
-
-
 def merge_into_target(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Upsert raw observation rows into the clean table at ``target`` (partitioned by year).
 
     New station-days are inserted, older revisions replaced, and only touched years rewritten.
-    The merged rows are checkpointed before the overwrite so the write never reads the files it
-    replaces, and a lost executor recomputes from the checkpoint rather than the target.
     """
     incoming = weather_latest_revision(batch).withColumn("year", F.year("obs_date"))
-    existing = _read_existing(spark, target)
-    if existing is None:
-        incoming.write.partitionBy("year").parquet(target)
-        return
-    # Calendar years touched by the batch: a few hundred at most, so broadcasting them is safe.
-    touched = incoming.select("year").distinct()
-    current = existing.join(F.broadcast(touched), "year", "left_semi").select(*CLEAN_COLUMNS, "year")
-    merged = latest_per_key(current.unionByName(incoming), KEY, REVISION_ORDER).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(target)
-    )
+    upsert_greatest(spark, incoming, target, KEY, REVISION_ORDER, "year")
 
 
 def read_clean(spark: SparkSession, target: str) -> DataFrame:
