@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monsoon.plans import climate, flat, quality, revisions, sales, weather
+from monsoon.plans import climate, coursework, flat, quality, revisions, sales, storage, weather
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -63,4 +63,15 @@ JOBS: dict[str, Job] = {
     "sales_year_over_year": sales.run_sales_year_over_year,
     "top_products_per_year": sales.run_top_products_per_year,
     "sales_keyed_upsert": sales.run_sales_keyed_upsert,
+    "enroll_students": coursework.run_enroll_students,
+    "student_email_duplicates": coursework.run_student_email_duplicates,
+    "student_required_fields": coursework.run_student_required_fields,
+    "course_credit_violations": coursework.run_course_credit_violations,
+    "enrollment_orphans": coursework.run_enrollment_orphans,
+    "course_enrollment_counts": coursework.run_course_enrollment_counts,
+    "grade_distribution": coursework.run_grade_distribution,
+    "coursework_snapshot_restore": coursework.run_coursework_snapshot_restore,
+    "storage_usage_report": storage.run_storage_usage_report,
+    "quota_report": storage.run_quota_report,
+    "active_session_counts": storage.run_active_session_counts,
 }
