@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monsoon.plans import climate, coursework, flat, quality, revisions, sales, storage, weather
+from monsoon.plans import climate, coursework, flat, ingest, quality, revisions, sales, storage, weather
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -74,4 +74,7 @@ JOBS: dict[str, Job] = {
     "storage_usage_report": storage.run_storage_usage_report,
     "quota_report": storage.run_quota_report,
     "active_session_counts": storage.run_active_session_counts,
+    "weather_csv_ingest": ingest.run_weather_csv_ingest,
+    "weather_incremental_append": ingest.run_weather_incremental_append,
+    "location_dimension_load": ingest.run_location_dimension_load,
 }
