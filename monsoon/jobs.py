@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monsoon.models import weather as models
 from monsoon.plans import climate, coursework, flat, ingest, quality, revisions, sales, storage, weather
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -77,4 +78,7 @@ JOBS: dict[str, Job] = {
     "weather_csv_ingest": ingest.run_weather_csv_ingest,
     "weather_incremental_append": ingest.run_weather_incremental_append,
     "location_dimension_load": ingest.run_location_dimension_load,
+    "rain_next_day_classifier": models.run_rain_next_day_classifier,
+    "daily_max_temperature_regression": models.run_daily_max_temperature_regression,
+    "station_climate_clusters": models.run_station_climate_clusters,
 }
