@@ -149,46 +149,44 @@ def enroll_students(
     return out, classified.filter(F.col("reason").isNotNull())
 
 
-def snapshot_restore(tables: dict[str, DataFrame], root: str, tag: str) -> DataFrame:
-    """Export each table under ``root/tag/name``, restore it, and report per table the rows
-    exported and restored and whether the restore equals the source (same schema, same
-    multiset of rows, nulls and repeats kept).
+def compare_copies(name: str, source: DataFrame, restored: DataFrame) -> DataFrame:
+    """One row: ``name``, rows of each copy, and whether they are equal as multisets of rows
+    with the same schema (nulls and repeats kept).
 
-    Source and restored rows are stacked with a side tag and grouped on every column, so one
-    shuffle counts each distinct row on both sides; the copies are identical when every
-    distinct row has the same count on both.
+    Both copies are stacked with a side tag and grouped on every column, so one shuffle counts
+    each distinct row on both sides; the copies are identical when every count agrees.
     """
+    if restored.schema == source.schema:
+        stacked = source.withColumn("_src", F.lit(1)).unionByName(restored.withColumn("_src", F.lit(0)))
+        per_row = stacked.groupBy(*source.columns).agg(F.sum("_src").alias("_a"), F.sum(1 - F.col("_src")).alias("_b"))
+        summary = per_row.agg(
+            F.sum("_a").alias("exported_rows"),
+            F.sum("_b").alias("restored_rows"),
+            (F.count_if(F.col("_a") != F.col("_b")) == 0).alias("identical"),
+        )
+    else:
+        sides = source.select(F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
+            restored.select(F.lit(0).alias("_a"), F.lit(1).alias("_b"))
+        )
+        summary = sides.agg(
+            F.sum("_a").alias("exported_rows"), F.sum("_b").alias("restored_rows"), F.lit(False).alias("identical")
+        )
+    return summary.select(
+        F.lit(name).alias("table_name"),
+        F.coalesce("exported_rows", F.lit(0)).cast("long").alias("exported_rows"),
+        F.coalesce("restored_rows", F.lit(0)).cast("long").alias("restored_rows"),
+        "identical",
+    )
+
+
+def snapshot_restore(tables: dict[str, DataFrame], root: str, tag: str) -> DataFrame:
+    """Export each table under ``root/tag/name``, restore it, and report per table the rows
+    exported and restored and whether the restore equals the source."""
     reports = []
     for name, df in tables.items():
         path = f"{root}/{tag}/{name}"
         df.write.parquet(path)
-        restored = df.sparkSession.read.parquet(path)
-        same_schema = restored.schema == df.schema
-        if same_schema:
-            stacked = df.withColumn("_src", F.lit(1)).unionByName(restored.withColumn("_src", F.lit(0)))
-            per_row = stacked.groupBy(*df.columns).agg(
-                F.sum("_src").alias("_a"), F.sum(1 - F.col("_src")).alias("_b")
-            )
-            summary = per_row.agg(
-                F.sum("_a").alias("exported_rows"),
-                F.sum("_b").alias("restored_rows"),
-                (F.count_if(F.col("_a") != F.col("_b")) == 0).alias("identical"),
-            )
-        else:
-            sides = df.select(F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
-                restored.select(F.lit(0).alias("_a"), F.lit(1).alias("_b"))
-            )
-            summary = sides.agg(
-                F.sum("_a").alias("exported_rows"), F.sum("_b").alias("restored_rows"), F.lit(False).alias("identical")
-            )
-        reports.append(
-            summary.select(
-                F.lit(name).alias("table_name"),
-                F.coalesce("exported_rows", F.lit(0)).cast("long").alias("exported_rows"),
-                F.coalesce("restored_rows", F.lit(0)).cast("long").alias("restored_rows"),
-                "identical",
-            )
-        )
+        reports.append(compare_copies(name, df, df.sparkSession.read.parquet(path)))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
