@@ -14,13 +14,20 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from monsoon.operators.revisions import latest_per_key
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is none.
+
+    With ``schema`` given, a table that exists but holds no rows (written from an empty batch)
+    reads as an empty DataFrame instead of failing schema inference.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
@@ -41,9 +48,9 @@ def upsert_greatest(
     """
     columns = incoming.columns
     reduced_in = latest_per_key(incoming, keys, order)
-    existing = read_if_exists(spark, target)
+    existing = read_if_exists(spark, target, incoming.schema)
     if existing is None:
-        reduced_in.write.partitionBy(partition_col).parquet(target)
+        reduced_in.write.mode("append").partitionBy(partition_col).parquet(target)
         return
     touched = reduced_in.select(partition_col).distinct()
     current = existing.join(F.broadcast(touched), partition_col, "left_semi").select(*columns)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from monsoon.functions.dates import iso_text, mdy_date
 from monsoon.functions.seasons import flat_season_label
@@ -141,7 +142,8 @@ def run_flat_weather_build(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "flat_weather")
     flat = _flat(spark, data_dir)
     flat.withColumn("year", F.substring("date_col", 1, 4).cast("int")).write.partitionBy("year").parquet(out)
-    return spark.read.parquet(out).select(*FLAT_COLUMNS)
+    schema = T.StructType(flat.schema.fields + [T.StructField("year", T.IntegerType())])
+    return spark.read.schema(schema).parquet(out).select(*FLAT_COLUMNS)
 
 
 def run_top_districts_flat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from monsoon.functions.dates import mdy_date
 from monsoon.operators.joins import join_dimension
@@ -23,6 +24,7 @@ from monsoon.sources.tables import read_table, typed
 from monsoon.sources.text import csv_scan_declared, csv_scan_inferred, normalize_columns
 
 INGESTED_COLUMNS = [f.name for f in WEATHER_OBS.fields] + ["obs_date", "year", "month"]
+LEDGER_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("loaded_at", T.TimestampType())])
 
 
 def measure_keywords(present: list[str]) -> dict[str, list[str]]:
@@ -73,7 +75,13 @@ def weather_csv_ingest(raw: DataFrame, target: str, force: bool = False) -> None
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*INGESTED_COLUMNS)
+    return spark.read.schema(typed_schema()).parquet(target).select(*INGESTED_COLUMNS)
+
+
+def typed_schema() -> T.StructType:
+    """Schema of the landed table: declared columns plus the day parts."""
+    extra = [T.StructField("obs_date", T.DateType()), T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
+    return T.StructType(WEATHER_OBS.fields + extra)
 
 
 def read_landed_csv(spark: SparkSession, path: str, inferred_headers: bool = True) -> DataFrame:
@@ -89,15 +97,15 @@ def incremental_append(spark: SparkSession, landed: DataFrame, target: str, ledg
     Returns the rows appended by this run. A rerun over the same landed files appends nothing;
     a file delivered twice within one landing keeps both copies of its rows.
     """
-    existing = read_if_exists(spark, target)
     rows = typed_observations(landed)
+    existing = read_if_exists(spark, target, rows.schema)
     if existing is not None:
         loaded = existing.select("source_file").distinct()
         rows = join_dimension(rows, loaded, "source_file", how="left_anti")
     rows = rows.checkpoint()
     rows.write.mode("append").partitionBy("year").parquet(target)
-    in_table = spark.read.parquet(target).select("source_file").distinct()
-    recorded = read_if_exists(spark, ledger)
+    in_table = spark.read.schema(typed_schema()).parquet(target).select("source_file").distinct()
+    recorded = read_if_exists(spark, ledger, LEDGER_SCHEMA)
     if recorded is not None:
         in_table = join_dimension(in_table, recorded.select("source_file"), "source_file", how="left_anti")
     in_table.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(ledger)

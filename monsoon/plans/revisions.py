@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from monsoon.functions.dates import mdy_date
 from monsoon.operators.merge import upsert_greatest
@@ -48,7 +49,8 @@ def merge_into_target(spark: SparkSession, batch: DataFrame, target: str) -> Non
 
 
 def read_clean(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*CLEAN_COLUMNS)
+    schema = T.StructType(WEATHER_OBS.fields + [T.StructField("obs_date", T.DateType()), T.StructField("year", T.IntegerType())])
+    return spark.read.schema(schema).parquet(target).select(*CLEAN_COLUMNS)
 
 
 def run_weather_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,13 @@ RANGE_TABLE = "SALES_DATA_RANGE"
 # Year-range partitions of the range-partitioned table: name and exclusive upper bound.
 YEAR_RANGES: list[tuple[str, int]] = [("p2022", 2023), ("p2023", 2024), ("p2024", 2025)]
 PARTITION_COLUMN = "range_partition"
+RANGE_TABLE_SCHEMA = T.StructType(PRODUCT_SALES.fields + [T.StructField(PARTITION_COLUMN, T.StringType())])
+KEYED_TABLE_SCHEMA = T.StructType(PRODUCT_SALES.fields + [T.StructField("year_part", T.IntegerType())])
+
+
+def read_range_table(spark: SparkSession, target: str) -> DataFrame:
+    """The range-partitioned table (empty, not an error, when no row was accepted)."""
+    return spark.read.schema(RANGE_TABLE_SCHEMA).parquet(target)
 
 
 def _any_null(cols: list[str]):
@@ -100,7 +107,7 @@ def read_year_range(
     A filter on the year alone cannot prune directories named by range, so the reader adds the
     matching range names, which Spark turns into partition pruning.
     """
-    df = spark.read.parquet(target).filter(F.col(PARTITION_COLUMN).isin(labels_overlapping(bounds, low, high)))
+    df = read_range_table(spark, target).filter(F.col(PARTITION_COLUMN).isin(labels_overlapping(bounds, low, high)))
     if low is not None:
         df = df.filter(F.col("sales_year") >= low)
     if high is not None:
@@ -203,7 +210,7 @@ def run_sales_range_partition_load(spark: SparkSession, data_dir: str) -> DataFr
 def run_sales_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{run_dir(spark, 'sales_partition_report')}/{RANGE_TABLE}"
     sales_range_partition_load(_sales(spark, data_dir), out)
-    return partition_report(spark.read.parquet(out))
+    return partition_report(read_range_table(spark, out))
 
 
 def run_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +218,8 @@ def run_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = _sales(spark, data_dir)
     sales_table_load(spark, sales, f"{out}/{KEYED_TABLE}")
     sales_range_partition_load(sales, f"{out}/{RANGE_TABLE}")
-    return table_row_counts(spark.read.parquet(f"{out}/{KEYED_TABLE}"), spark.read.parquet(f"{out}/{RANGE_TABLE}"))
+    keyed = spark.read.schema(PRODUCT_SALES).parquet(f"{out}/{KEYED_TABLE}")
+    return table_row_counts(keyed, read_range_table(spark, f"{out}/{RANGE_TABLE}"))
 
 
 def run_sales_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,4 +238,4 @@ def run_sales_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all sales rows into a fresh keyed table and return the table as read back."""
     target = f"{run_dir(spark, 'sales_keyed_upsert')}/{KEYED_TABLE}"
     sales_keyed_upsert(spark, _sales(spark, data_dir), target)
-    return spark.read.parquet(target).select(*SALES_COLUMNS)
+    return spark.read.schema(KEYED_TABLE_SCHEMA).parquet(target).select(*SALES_COLUMNS)

@@ -138,3 +138,12 @@ def test_registered_tables_replace_earlier_definitions(spark, sf_tiny, odd_dir):
     register_files(spark, "locations_view_test", f"{odd_dir}/locations.parquet")
     register_files(spark, "locations_view_test", f"{sf_tiny}/locations.parquet")
     assert spark.table("locations_view_test").count() == read_table(spark, sf_tiny, "locations").count()
+
+
+def test_merge_starting_from_an_empty_batch(spark, odd_dir):
+    weather = read_table(spark, odd_dir, "weather_obs")
+    target = run_dir(spark, "merge-empty")
+    revisions.merge_into_target(spark, weather.limit(0), target)
+    assert revisions.read_clean(spark, target).count() == 0
+    revisions.merge_into_target(spark, weather, target)
+    assert _multiset(revisions.read_clean(spark, target)) == _multiset(revisions.weather_latest_revision(weather))
