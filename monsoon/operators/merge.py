@@ -39,15 +39,19 @@ def upsert_greatest(
     keys: Sequence[str],
     order: Sequence[str],
     partition_col: str,
+    incoming_unique: bool = False,
 ) -> None:
     """Merge ``incoming`` into the table at ``target``: per key keep the row greatest by ``order``.
 
+    Pass ``incoming_unique=True`` when ``incoming`` already holds one row per key, to skip
+    reducing it again.
+
     ``incoming`` must carry ``partition_col``, a function of the key, so one key never spans
     two partitions. The distinct partition values of a batch (calendar years) are few, so
     they are broadcast to select the touched partitions.
     """
     columns = incoming.columns
-    reduced_in = latest_per_key(incoming, keys, order)
+    reduced_in = incoming if incoming_unique else latest_per_key(incoming, keys, order)
     existing = read_if_exists(spark, target, incoming.schema)
     if existing is None:
         reduced_in.write.mode("append").partitionBy(partition_col).parquet(target)

@@ -161,15 +161,19 @@ def temperature_gap_fill(latest: DataFrame, max_gap_days: int = 7) -> DataFrame:
     t = F.col("temperature_2m_max")
     w = _by_station()
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # "First reading after this row" as a running frame over the reversed order: a frame
+    # ending at unbounded following would be recomputed for every row.
+    after = Window.partitionBy("location_id").orderBy(F.col("obs_date").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     anchored = latest.select(
         "location_id",
         "obs_date",
         t.alias("reading"),
         F.last(t, ignorenulls=True).over(upto).alias("prev_val"),
         F.last(F.when(t.isNotNull(), F.col("obs_date")), ignorenulls=True).over(upto).alias("prev_day"),
-        F.first(t, ignorenulls=True).over(after).alias("next_val"),
-        F.first(F.when(t.isNotNull(), F.col("obs_date")), ignorenulls=True).over(after).alias("next_day"),
+        F.last(t, ignorenulls=True).over(after).alias("next_val"),
+        F.last(F.when(t.isNotNull(), F.col("obs_date")), ignorenulls=True).over(after).alias("next_day"),
         F.lead("obs_date").over(w).alias("next_row_day"),
     )
     last_day = F.coalesce(F.date_sub("next_row_day", 1), F.col("obs_date"))

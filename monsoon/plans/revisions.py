@@ -45,7 +45,7 @@ def merge_into_target(spark: SparkSession, batch: DataFrame, target: str) -> Non
     New station-days are inserted, older revisions replaced, and only touched years rewritten.
     """
     incoming = weather_latest_revision(batch).withColumn("year", F.year("obs_date"))
-    upsert_greatest(spark, incoming, target, KEY, REVISION_ORDER, "year")
+    upsert_greatest(spark, incoming, target, KEY, REVISION_ORDER, "year", incoming_unique=True)
 
 
 def read_clean(spark: SparkSession, target: str) -> DataFrame:
