@@ -12,9 +12,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from monsoon.operators.integrity import (
+    apply_defaults,
+    check_foreign_key,
+    check_unique,
+    flag_repeated_keys,
+    rule_violations,
+)
 from monsoon.operators.joins import join_dimension
 from monsoon.operators.sequence import assign_sequence_ids
-from monsoon.plans.quality import rule_violations
 from monsoon.schemas import ENROLLMENTS
 from monsoon.session import run_dir
 from monsoon.sources.tables import read_table
@@ -26,16 +32,6 @@ CREDITS_MAX = 99
 ENROLLMENT_COLUMNS = [f.name for f in ENROLLMENTS.fields]
 
 
-def repeated_ids(df: DataFrame, key: str) -> DataFrame:
-    """Non-null ids occurring in more than one row (an aggregate, combined map-side)."""
-    per = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return per.filter(F.col("_rows") > 1).select(key, F.lit(True).alias("_repeated"))
-
-
-def _with_repeats(df: DataFrame, key: str) -> DataFrame:
-    return df.join(repeated_ids(df, key), key, "left").withColumn("_repeated", F.coalesce("_repeated", F.lit(False)))
-
-
 def _not_longer(col: str, limit: int) -> Column:
     return F.length(col) <= limit
 
@@ -50,13 +46,12 @@ def student_required_fields(students: DataFrame) -> DataFrame:
         "email_too_long": _not_longer("email", EMAIL_MAX_CHARS),
         "duplicate_id": ~F.col("_repeated"),
     }
-    return rule_violations(_with_repeats(students, "student_id"), rules, ["student_id"])
+    return rule_violations(flag_repeated_keys(students, ["student_id"]), rules, ["student_id"])
 
 
 def student_email_duplicates(students: DataFrame) -> DataFrame:
     """Emails (exactly as stored) held by more than one student row."""
-    per = students.filter(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("rows"))
-    return per.filter(F.col("rows") > 1)
+    return check_unique(students, "email")
 
 
 def course_credit_violations(courses: DataFrame) -> DataFrame:
@@ -68,13 +63,11 @@ def course_credit_violations(courses: DataFrame) -> DataFrame:
         "name_too_long": _not_longer("course_name", COURSE_NAME_MAX_CHARS),
         "duplicate_id": ~F.col("_repeated"),
     }
-    return rule_violations(_with_repeats(courses, "course_id"), rules, ["course_id"])
+    return rule_violations(flag_repeated_keys(courses, ["course_id"]), rules, ["course_id"])
 
 
 def _missing_parent(enrollments: DataFrame, parents: DataFrame, key: str, label: str) -> DataFrame:
-    refs = enrollments.select("enrollment_id", key).filter(F.col(key).isNotNull())
-    ids = parents.select(key).filter(F.col(key).isNotNull()).distinct()
-    missing = join_dimension(refs, ids, key, how="left_anti")
+    missing = check_foreign_key(enrollments.select("enrollment_id", key), parents, key)
     return missing.select("enrollment_id", F.lit(label).alias("parent"), F.col(key).alias("missing_id"))
 
 
@@ -138,13 +131,9 @@ def enroll_students(
     accepted = classified.filter(F.col("reason").isNull()).drop("reason")
     start = enrollments.select(F.coalesce(F.max("enrollment_id"), F.lit(0))).scalar()
     numbered = assign_sequence_ids(accepted, ["requested_at", "request_id"], "enrollment_id", start)
-    out = numbered.select(
-        "enrollment_id",
-        "request_id",
-        "student_id",
-        "course_id",
-        F.lit(as_of).cast("timestamp").alias("enrollment_date"),
-        F.lit(None).cast("string").alias("grade"),
+    rows = numbered.select("enrollment_id", "request_id", "student_id", "course_id")
+    out = apply_defaults(rows, {"enrollment_date": "load_time", "grade": None}, as_of).withColumn(
+        "grade", F.col("grade").cast("string")
     )
     return out, classified.filter(F.col("reason").isNotNull())
 

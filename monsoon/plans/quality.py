@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from monsoon.functions.dates import is_mdy_text, mdy_date
 from monsoon.functions.text import canonical_name
+from monsoon.operators.integrity import rule_violations
 from monsoon.operators.joins import join_dimension
+from monsoon.operators.stats import profile_columns
 from monsoon.schemas import WEATHER_NUMERIC_MEASURES
 from monsoon.session import run_dir
 from monsoon.sources.tables import read_table
@@ -19,17 +21,6 @@ from monsoon.sources.tables import read_table
 ROW_IDENTITY = ["location_id", "date_col", "source_file", "ingested_at"]
 
 
-def rule_violations(df: DataFrame, rules: dict[str, Column], keep: list[str], name: str = "rule") -> DataFrame:
-    """One row per input row and broken rule, in a single pass over ``df``.
-
-    ``rules`` maps a rule name to its passing condition; a null condition passes (a rule reading
-    a null value is not broken). The broken rules of a row are gathered in an array and exploded.
-    """
-    broken = F.array(*[F.when(~cond, F.lit(rule)) for rule, cond in rules.items()])
-    flagged = df.select(*keep, F.filter(broken, lambda r: r.isNotNull()).alias("_broken"))
-    return flagged.filter(F.size("_broken") > 0).select(*keep, F.explode("_broken").alias(name))
-
-
 # --- dates -----------------------------------------------------------------------------------
 
 
@@ -212,36 +203,8 @@ def station_coverage(weather: DataFrame) -> DataFrame:
 
 
 def weather_column_profile(weather: DataFrame) -> DataFrame:
-    """Count, mean, sample standard deviation, minimum and maximum of every numeric measure.
-
-    All statistics come from one aggregation pass (partial aggregates per task); only the
-    single result row is reshaped into one row per column.
-    """
-    aggs = []
-    for c in WEATHER_NUMERIC_MEASURES:
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"{c}__n"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__sd"),
-            F.min(x).alias(f"{c}__min"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    wide = weather.agg(*aggs)
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__n").alias("non_null"),
-                F.col(f"{c}__mean").alias("mean"),
-                F.col(f"{c}__sd").alias("stddev"),
-                F.col(f"{c}__min").alias("min_value"),
-                F.col(f"{c}__max").alias("max_value"),
-            )
-            for c in WEATHER_NUMERIC_MEASURES
-        ]
-    )
-    return wide.select(F.inline(per_column))
+    """Count, mean, sample standard deviation, minimum and maximum of every numeric measure."""
+    return profile_columns(weather, WEATHER_NUMERIC_MEASURES)
 
 
 # --- jobs over a data directory --------------------------------------------------------------

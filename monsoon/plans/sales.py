@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monsoon.functions.text import strip_spaces
+from monsoon.operators.integrity import any_null, check_primary_key, flag_repeated_keys
 from monsoon.operators.merge import upsert_greatest
 from monsoon.operators.ranges import Bounds, labels_overlapping, range_label
 from monsoon.operators.topk import top_k_per_group
@@ -35,29 +36,12 @@ def read_range_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(RANGE_TABLE_SCHEMA).parquet(target)
 
 
-def _any_null(cols: list[str]):
-    cond = None
-    for c in cols:
-        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-    return cond
-
-
-def repeated_keys(sales: DataFrame) -> DataFrame:
-    """Non-null keys occurring in more than one row, with their row counts.
-
-    Counting is an aggregate, so a key held by a large share of rows is combined map-side.
-    """
-    complete = sales.filter(~_any_null(KEY))
-    return complete.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1)
-
-
 def classify_sales_rows(sales: DataFrame) -> DataFrame:
     """Every sales row with ``reason``: null when it fits the declared table, else the first
     broken rule of 'null_key', 'too_long', 'year_digits', 'duplicate_key'."""
-    dup = repeated_keys(sales).select(*KEY, F.lit(True).alias("_dup"))
-    flagged = sales.join(dup, KEY, "left").select(*SALES_COLUMNS, "_dup")
+    flagged = flag_repeated_keys(sales, KEY, "_dup")
     reason = (
-        F.when(_any_null(KEY), F.lit("null_key"))
+        F.when(any_null(KEY), F.lit("null_key"))
         .when(F.length("country") > COUNTRY_MAX_CHARS, F.lit("too_long"))
         .when(F.abs(F.col("sales_year")) >= 10**YEAR_MAX_DIGITS, F.lit("year_digits"))
         .when(F.col("_dup"), F.lit("duplicate_key"))
@@ -81,9 +65,7 @@ def sales_table_load(spark: SparkSession, sales: DataFrame, target: str) -> Data
 def sales_primary_key_violations(sales: DataFrame) -> DataFrame:
     """Key values that have a null part or occur in more than one row (null parts group
     together), with their row counts."""
-    per_key = sales.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"))
-    null_key = _any_null(KEY)
-    return per_key.filter(null_key | (F.col("rows") > 1)).withColumn("null_key", null_key)
+    return check_primary_key(sales, KEY)
 
 
 def route_to_ranges(sales: DataFrame, bounds: Bounds = YEAR_RANGES) -> DataFrame:
@@ -172,7 +154,7 @@ def sales_year_over_year(sales: DataFrame) -> DataFrame:
 
 def top_products_per_year(sales: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` products with the largest total amount per year (ties: smaller product id)."""
-    rows = sales.filter(~_any_null(["product_id", "sales_year", "sales_amount"]))
+    rows = sales.filter(~any_null(["product_id", "sales_year", "sales_amount"]))
     totals = rows.groupBy("sales_year", "product_id").agg(F.sum("sales_amount").alias("total_amount"))
     best = top_k_per_group(totals, ["sales_year"], [F.col("total_amount").desc(), F.col("product_id").asc()], k)
     return best.select("sales_year", F.col("rank").cast("int"), "product_id", "total_amount")
@@ -182,7 +164,7 @@ def sales_keyed_upsert(spark: SparkSession, sales: DataFrame, target: str) -> No
     """Merge sales rows into the keyed table at ``target``: one row per key, the greatest
     sales amount (null lowest) then quantity winning; rows with a null key part are left out.
     Merging the same rows again changes nothing."""
-    incoming = sales.filter(~_any_null(KEY)).withColumn("year_part", F.col("sales_year"))
+    incoming = sales.filter(~any_null(KEY)).withColumn("year_part", F.col("sales_year"))
     upsert_greatest(spark, incoming, target, KEY, ["sales_amount", "quantity"], "year_part")
 
 
