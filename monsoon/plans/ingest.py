@@ -91,20 +91,31 @@ def read_landed_csv(spark: SparkSession, path: str, inferred_headers: bool = Tru
     return csv_scan_declared(spark, path, WEATHER_CSV)
 
 
+def _in_years(table: DataFrame, years: DataFrame) -> DataFrame:
+    # Calendar years (plus null for undated rows) are few: broadcasting them lets Spark prune
+    # the table to those year partitions.
+    return table.join(F.broadcast(years), table["year"].eqNullSafe(years["year"]), "left_semi")
+
+
 def incremental_append(spark: SparkSession, landed: DataFrame, target: str, ledger: str) -> DataFrame:
     """Append the rows of landing files not yet in ``target``; record loaded files in ``ledger``.
 
     Returns the rows appended by this run. A rerun over the same landed files appends nothing;
     a file delivered twice within one landing keeps both copies of its rows.
+
+    Whether a file is loaded is read from the table itself, and only from the year partitions
+    the landed rows fall in (a file's rows can only live there), so the check does not grow
+    with the history of the table.
     """
     rows = typed_observations(landed)
-    existing = read_if_exists(spark, target, rows.schema)
+    years = rows.select("year").distinct()
+    existing = read_if_exists(spark, target, typed_schema())
     if existing is not None:
-        loaded = existing.select("source_file").distinct()
+        loaded = _in_years(existing, years).select("source_file").distinct()
         rows = join_dimension(rows, loaded, "source_file", how="left_anti")
     rows = rows.checkpoint()
     rows.write.mode("append").partitionBy("year").parquet(target)
-    in_table = spark.read.schema(typed_schema()).parquet(target).select("source_file").distinct()
+    in_table = _in_years(spark.read.schema(typed_schema()).parquet(target), years).select("source_file").distinct()
     recorded = read_if_exists(spark, ledger, LEDGER_SCHEMA)
     if recorded is not None:
         in_table = join_dimension(in_table, recorded.select("source_file"), "source_file", how="left_anti")
