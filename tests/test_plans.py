@@ -8,6 +8,7 @@ import pytest
 
 from monsoon.jobs import JOBS
 from monsoon.plans import climate, quality, sales, weather
+from monsoon.session import run_dir
 from monsoon.sources.tables import read_table
 
 LEARNED = {"rain_next_day_classifier", "daily_max_temperature_regression", "station_climate_clusters"}
@@ -72,3 +73,10 @@ def test_gap_fill_has_no_frame_to_unbounded_following(spark, sf_tiny):
 
     plan = plan_of(climate.temperature_gap_fill(weather_latest_revision(read_table(spark, sf_tiny, "weather_obs"))))
     assert "unboundedfollowing" not in plan.lower()
+
+
+def test_year_filter_prunes_range_partitions(spark, sf_tiny):
+    target = run_dir(spark, "ranges") + "/t"
+    sales.sales_range_partition_load(read_table(spark, sf_tiny, "product_sales"), target)
+    plan = plan_of(sales.read_year_range(spark, target, 2023, 2023))
+    assert "PartitionFilters: [isnotnull(range_partition" in plan and "p2023" in plan

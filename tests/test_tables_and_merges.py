@@ -147,3 +147,21 @@ def test_merge_starting_from_an_empty_batch(spark, odd_dir):
     assert revisions.read_clean(spark, target).count() == 0
     revisions.merge_into_target(spark, weather, target)
     assert _multiset(revisions.read_clean(spark, target)) == _multiset(revisions.weather_latest_revision(weather))
+
+
+def test_loads_split_input_into_accepted_and_rejected(spark, odd_dir):
+    from monsoon.plans import quality
+
+    rows = read_table(spark, odd_dir, "product_sales")
+    out = run_dir(spark, "loads")
+    rejects = sales.sales_table_load(spark, rows, f"{out}/keyed")
+    accepted = spark.read.parquet(f"{out}/keyed")
+    assert accepted.count() + rejects.count() == rows.count()
+    assert accepted.groupBy(*sales.KEY).count().filter(F.col("count") > 1).count() == 0
+    outside = sales.sales_range_partition_load(rows, f"{out}/ranges")
+    inside = sales.read_range_table(spark, f"{out}/ranges")
+    assert inside.count() + outside.count() == rows.count()
+    assert _multiset(inside.select(*sales.SALES_COLUMNS).unionByName(outside)) == _multiset(rows)
+    weather = read_table(spark, odd_dir, "weather_obs")
+    clean, quarantined = quality.split_by_date(weather)
+    assert clean.count() + quarantined.count() == weather.count()
