@@ -18,6 +18,7 @@ JOBS: dict[str, Job] = {
     "monthly_district_summary": weather.run_monthly_district_summary,
     "highest_precipitation_month": weather.run_highest_precipitation_month,
     "monthly_precipitation_hours_summary": weather.run_monthly_precipitation_hours_summary,
+    "wettest_district_month": weather.run_wettest_district_month,
     "top_temperate_cities": weather.run_top_temperate_cities,
     "seasonal_evapotranspiration": weather.run_seasonal_evapotranspiration,
     "monthly_high_radiation_pct": weather.run_monthly_high_radiation_pct,
