@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several analyses return, over the landed tables
+"""Expected-rows SQL (DuckDB dialect) stating what several analyses return, over the landed tables
 registered as views under their own names. Tests run each statement and compare its rows
 with the Spark result."""
 
@@ -9,8 +9,8 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
-    """The reference statement for analysis ``name``."""
+def expected_sql(name: str) -> str:
+    """The expected-rows statement for analysis ``name``."""
     return (_HERE / f"{name}.sql").read_text()
 
 

@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with a DuckDB reference statement."""
+"""Row-set comparison of a Spark result with a DuckDB statement of the expected rows."""
 
 from __future__ import annotations
 
