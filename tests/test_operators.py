@@ -109,3 +109,14 @@ def test_range_routing_and_pruning_labels(spark):
     assert labels_overlapping(bounds, None, 2019) == ["p2022"]
     assert labels_overlapping(bounds, 2024, None) == ["p2024"]
     assert labels_overlapping(bounds, 2030, None) == []
+
+
+def test_duplicate_records_match_exact_grouping(spark, odd_dir):
+    from monsoon.plans.quality import weather_duplicate_records
+    from monsoon.sources.tables import read_table
+
+    weather = read_table(spark, odd_dir, "weather_obs")
+    exact = weather.groupBy(*weather.columns).count().filter(F.col("count") > 1)
+    got = weather_duplicate_records(weather)
+    assert got.count() == exact.count()
+    assert got.agg(F.sum("copies")).collect()[0][0] == exact.agg(F.sum("count")).collect()[0][0]
