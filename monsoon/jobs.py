@@ -57,6 +57,8 @@ JOBS: dict[str, Job] = {
     "temperature_gap_fill": climate.run_temperature_gap_fill,
     "evapotranspiration_trend": climate.run_evapotranspiration_trend,
     "radiation_evapotranspiration_correlation": climate.run_radiation_evapotranspiration_correlation,
+    "district_wet_day_frequency": climate.run_district_wet_day_frequency,
+    "station_monthly_completeness": climate.run_station_monthly_completeness,
     "sales_table_load": sales.run_sales_table_load,
     "sales_primary_key_violations": sales.run_sales_primary_key_violations,
     "sales_range_partition_load": sales.run_sales_range_partition_load,

@@ -225,6 +225,28 @@ def radiation_evapotranspiration_correlation(weather: DataFrame, locations: Data
     return per.select("district", "pairs", F.when(defined, F.col("_r")).alias("pearson"))
 
 
+def district_wet_day_frequency(latest: DataFrame, locations: DataFrame, wet_from: float = WET_DAY_MM) -> DataFrame:
+    """Per district and calendar month (all years pooled): station-days with a precipitation
+    reading, wet days among them (at least ``wet_from`` mm) and the share of wet days, the
+    chance of rain on a day of that month."""
+    obs = latest.select("location_id", "obs_date", "precipitation_sum").filter(F.col("precipitation_sum").isNotNull())
+    joined = join_dimension(obs, locations.select("location_id", "city_name"), "location_id")
+    per = joined.groupBy(F.col("city_name").alias("district"), F.month("obs_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.count_if(F.col("precipitation_sum") >= wet_from).alias("wet_days")
+    )
+    return per.withColumn("wet_share", F.col("wet_days") / F.col("days"))
+
+
+def station_monthly_completeness(latest: DataFrame) -> DataFrame:
+    """Per station, year and month: observed days and the share of the month's calendar days."""
+    per = latest.groupBy("location_id", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("observed_days"), F.max(F.last_day("obs_date")).alias("_last")
+    )
+    return per.select(
+        "location_id", "year", "month", "observed_days", (F.col("observed_days") / F.dayofmonth("_last")).alias("completeness")
+    )
+
+
 # --- jobs over a data directory --------------------------------------------------------------
 
 
@@ -286,3 +308,11 @@ def run_radiation_evapotranspiration_correlation(spark: SparkSession, data_dir:
     return radiation_evapotranspiration_correlation(
         read_table(spark, data_dir, "weather_obs"), read_table(spark, data_dir, "locations")
     )
+
+
+def run_district_wet_day_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return district_wet_day_frequency(_latest(spark, data_dir), read_table(spark, data_dir, "locations"))
+
+
+def run_station_monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_monthly_completeness(_latest(spark, data_dir))
