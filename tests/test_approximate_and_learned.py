@@ -9,7 +9,6 @@ from monsoon.jobs import JOBS
 from monsoon.models import weather as models
 from monsoon.plans import climate, coursework
 from monsoon.plans.revisions import weather_latest_revision
-from monsoon.session import run_dir
 from monsoon.sources.tables import read_table
 
 
