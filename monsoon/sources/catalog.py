@@ -66,3 +66,14 @@ def insert_rows(df: DataFrame, table: str, columns: Sequence[str] | None = None)
         ]
     )
     full.write.insertInto(table)
+
+
+def register_data_dir(spark: SparkSession, data_dir: str, names: Sequence[str], prefix: str = "") -> list[str]:
+    """Register each landed table of ``data_dir`` as a session view ``prefix + name`` so that
+    analyses can also be written in SQL with ``spark.sql``; returns the view names."""
+    views = []
+    for name in names:
+        view = f"{prefix}{name}"
+        register_files(spark, view, f"{data_dir.rstrip('/')}/{name}.parquet")
+        views.append(view)
+    return views
