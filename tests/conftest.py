@@ -18,6 +18,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("monsoon-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="monsoon-warehouse-"))
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
