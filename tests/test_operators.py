@@ -120,3 +120,27 @@ def test_duplicate_records_match_exact_grouping(spark, odd_dir):
     got = weather_duplicate_records(weather)
     assert got.count() == exact.count()
     assert got.agg(F.sum("copies")).collect()[0][0] == exact.agg(F.sum("count")).collect()[0][0]
+
+
+def test_header_matching_prefers_exact_then_first_containing():
+    import pytest
+
+    from monsoon.sources.text import find_column
+
+    cols = ["location_id", "date", "temperature_2m_max (°C)", "apparent_temperature_max (°C)"]
+    assert find_column(cols, "temperature_2m_max", ["temperature", "max"]) == "temperature_2m_max (°C)"
+    assert find_column(["apparent_temperature_max", "temperature_2m_max"], "temperature_2m_max", ["temperature", "max"]) == "temperature_2m_max"
+    with pytest.raises(ValueError, match="radiation"):
+        find_column(cols, "shortwave_radiation_sum", ["radiation"])
+
+
+def test_decade_summary_uses_the_last_year_in_the_data(spark):
+    from monsoon.plans.flat import decade_monthly_summary
+
+    weather = spark.createDataFrame(
+        [(1, f"6/1/{y}", 1.0, 25.0) for y in (2001, 2010, 2011, 2015)],
+        "location_id long, date_col string, precipitation_sum double, temperature_2m_mean double",
+    )
+    locations = spark.createDataFrame([(1, "Alpha")], "location_id long, city_name string")
+    years = sorted(r.year for r in decade_monthly_summary(weather, locations, years=5).collect())
+    assert years == [2011, 2015]
