@@ -123,10 +123,11 @@ def incremental_append(spark: SparkSession, landed: DataFrame, target: str, ledg
     return rows
 
 
-def location_dimension_load(spark: SparkSession, locations: DataFrame, target: str) -> DataFrame:
-    """Write the station dimension, typed as declared, replacing an earlier one at ``target``;
-    return every row unchanged plus ``id_copies``, the rows sharing its station id."""
-    typed(locations, LOCATIONS).write.mode("overwrite").parquet(target)
+def location_dimension_load(spark: SparkSession, locations: DataFrame, target: str, replace: bool = False) -> DataFrame:
+    """Write the station dimension, typed as declared, to ``target`` (replacing an earlier one
+    when ``replace`` is set); return every row unchanged plus ``id_copies``, the rows sharing
+    its station id."""
+    typed(locations, LOCATIONS).write.mode("overwrite" if replace else "errorifexists").parquet(target)
     loaded = spark.read.parquet(target)
     return loaded.withColumn("id_copies", F.count(F.lit(1)).over(Window.partitionBy("location_id")))
 
@@ -158,4 +159,4 @@ def run_weather_incremental_append(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_location_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{run_dir(spark, 'location_dimension')}/locations"
-    return location_dimension_load(spark, read_table(spark, data_dir, "locations"), target)
+    return location_dimension_load(spark, read_table(spark, data_dir, "locations"), target, replace=True)

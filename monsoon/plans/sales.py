@@ -49,15 +49,16 @@ def classify_sales_rows(sales: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason).drop("_dup")
 
 
-def sales_table_load(spark: SparkSession, sales: DataFrame, target: str) -> DataFrame:
-    """Create (or replace) the typed keyed table at ``target``, append the rows that fit and
-    return the rejects with their reason; accepted plus rejected rows are the input.
+def sales_table_load(spark: SparkSession, sales: DataFrame, target: str, replace: bool = False) -> DataFrame:
+    """Create the typed keyed table at ``target`` (replacing an earlier one when ``replace`` is
+    set), append the rows that fit and return the rejects with their reason; accepted plus
+    rejected rows are the input.
 
     The classified rows are checkpointed once so both outputs come from the same evaluation.
     """
     classified = classify_sales_rows(sales).checkpoint()
     empty = spark.createDataFrame([], PRODUCT_SALES)
-    empty.write.mode("overwrite").parquet(target)
+    empty.write.mode("overwrite" if replace else "errorifexists").parquet(target)
     classified.filter(F.col("reason").isNull()).select(*SALES_COLUMNS).write.mode("append").parquet(target)
     return classified.filter(F.col("reason").isNotNull())
 
@@ -177,7 +178,7 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_sales_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "sales_table_load")
-    return sales_table_load(spark, _sales(spark, data_dir), f"{out}/{KEYED_TABLE}")
+    return sales_table_load(spark, _sales(spark, data_dir), f"{out}/{KEYED_TABLE}", replace=True)
 
 
 def run_sales_primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +199,7 @@ def run_sales_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "table_row_counts")
     sales = _sales(spark, data_dir)
-    sales_table_load(spark, sales, f"{out}/{KEYED_TABLE}")
+    sales_table_load(spark, sales, f"{out}/{KEYED_TABLE}", replace=True)
     sales_range_partition_load(sales, f"{out}/{RANGE_TABLE}")
     keyed = spark.read.schema(PRODUCT_SALES).parquet(f"{out}/{KEYED_TABLE}")
     return table_row_counts(keyed, read_range_table(spark, f"{out}/{RANGE_TABLE}"))

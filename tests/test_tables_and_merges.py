@@ -165,3 +165,19 @@ def test_loads_split_input_into_accepted_and_rejected(spark, odd_dir):
     weather = read_table(spark, odd_dir, "weather_obs")
     clean, quarantined = quality.split_by_date(weather)
     assert clean.count() + quarantined.count() == weather.count()
+
+
+def test_outputs_are_replaced_only_when_asked(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from monsoon.sources.sinks import csv_sink, read_csv_result
+
+    out = run_dir(spark, "sink")
+    schema = "v long"
+    csv_sink(spark.range(3).toDF("v"), out)
+    with pytest.raises(AnalysisException):
+        csv_sink(spark.range(5).toDF("v"), out)
+    assert read_csv_result(spark, out, schema).count() == 3
+    csv_sink(spark.range(5).toDF("v"), out, replace=True)
+    assert read_csv_result(spark, out, schema).count() == 5
