@@ -59,6 +59,7 @@ JOBS: dict[str, Job] = {
     "radiation_evapotranspiration_correlation": climate.run_radiation_evapotranspiration_correlation,
     "district_wet_day_frequency": climate.run_district_wet_day_frequency,
     "station_monthly_completeness": climate.run_station_monthly_completeness,
+    "district_water_balance": climate.run_district_water_balance,
     "sales_table_load": sales.run_sales_table_load,
     "sales_primary_key_violations": sales.run_sales_primary_key_violations,
     "sales_range_partition_load": sales.run_sales_range_partition_load,

@@ -237,6 +237,24 @@ def district_wet_day_frequency(latest: DataFrame, locations: DataFrame, wet_from
     return per.withColumn("wet_share", F.col("wet_days") / F.col("days"))
 
 
+def district_water_balance(latest: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per district, year and month: total precipitation and total reference
+    evapotranspiration over station-days with both readings, and the balance between them
+    (negative when crops need irrigation)."""
+    obs = latest.select("location_id", "obs_date", "precipitation_sum", "evapotranspiration").filter(
+        F.col("precipitation_sum").isNotNull() & F.col("evapotranspiration").isNotNull()
+    )
+    joined = join_dimension(obs, locations.select("location_id", "city_name"), "location_id")
+    per = joined.groupBy(
+        F.col("city_name").alias("district"), F.year("obs_date").alias("year"), F.month("obs_date").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("precipitation_sum").alias("precipitation"),
+        F.sum("evapotranspiration").alias("evapotranspiration"),
+    )
+    return per.withColumn("balance", F.col("precipitation") - F.col("evapotranspiration"))
+
+
 def station_monthly_completeness(latest: DataFrame) -> DataFrame:
     """Per station, year and month: observed days and the share of the month's calendar days."""
     per = latest.groupBy("location_id", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")).agg(
@@ -316,3 +334,7 @@ def run_district_wet_day_frequency(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_station_monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_monthly_completeness(_latest(spark, data_dir))
+
+
+def run_district_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return district_water_balance(_latest(spark, data_dir), read_table(spark, data_dir, "locations"))
