@@ -50,6 +50,7 @@ def test_profile_columns_matches_python(spark):
 def test_external_table_load_and_insert(spark, tmp_path):
     folder = tmp_path / "loc"
     folder.mkdir()
+    # station rows made up for the test
     (folder / "a.csv").write_text("location_id,city_name\n1,Alpha\n2,Beta[1]\n")
     schema = T.StructType([T.StructField("location_id", T.LongType()), T.StructField("city_name", T.StringType())])
     table = external_table(spark, "stations_test", schema, str(folder))

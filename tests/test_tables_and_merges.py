@@ -67,6 +67,7 @@ def test_csv_ingest_matches_suffixed_headers_and_respects_force(spark, tmp_path)
               "precipitation_sum (mm),rain_sum (mm),precipitation_hours (h),wind_speed_10m_max (km/h),"
               "wind_gusts_10m_max (km/h),wind_direction_10m_dominant (°),shortwave_radiation_sum (MJ/m²),"
               "et0_fao_evapotranspiration (mm),sunrise,sunset")
+    # observation lines made up for the test, one with an impossible day, one malformed
     lines = [
         "1,1/2/2020,3,31.5,24.0,27.1,35.0,27.0,30.1,43000,39000,0.0,0.0,0,12.0,30.0,45,18.2,4.1,2020-01-02T06:20,2020-01-02T18:10",
         "1,2/30/2020,61,,,,,,,,,5.5,5.5,4,10,20,200,,3.0,,",
@@ -92,7 +93,7 @@ def test_csv_ingest_matches_suffixed_headers_and_respects_force(spark, tmp_path)
 
 def test_location_csv_keeps_declared_types(spark, tmp_path):
     path = tmp_path / "locationData.csv"
-    # CRLF line ends and no final newline, as the station file is shipped
+    # station rows made up for the test; CRLF line ends and no final newline, as station files ship
     path.write_bytes(
         b"location_id,latitude,longitude,elevation,utc_offset_seconds,timezone,timezone_abbreviation,city_name\r\n"
         b"0,6.9,79.8,12,19800,Asia/Colombo,530,Colombo\r\n"
@@ -119,6 +120,7 @@ def test_key_value_text_round_trip_with_dashes_and_nulls(spark):
 
 
 def test_text_line_scan_skips_headers_and_short_lines(spark, tmp_path):
+    # flat lines made up for the test: a header, a short line and a trailing comma
     (tmp_path / "a.csv").write_text("date,district,p,t\n2020-01-01,Alpha,1.0,25.0\n2020-01-02,Beta,,\nbad\n2020-01-03,Gamma,2.0,26.0,\n")
     df = text_line_scan(spark, str(tmp_path), {"date": 0, "district": 1, "p": 2, "t": 3}, 4, "date,")
     assert sorted(tuple(r) for r in df.collect()) == [("2020-01-01", "Alpha", "1.0", "25.0"), ("2020-01-03", "Gamma", "2.0", "26.0")]
