@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from monsoon.functions.text import strip_spaces
 from monsoon.operators.integrity import any_null, check_primary_key, flag_repeated_keys
+from monsoon.operators.joins import join_dimension
 from monsoon.operators.merge import upsert_greatest
 from monsoon.operators.ranges import Bounds, labels_overlapping, range_label
 from monsoon.operators.topk import top_k_per_group
@@ -63,6 +64,24 @@ def sales_table_load(spark: SparkSession, sales: DataFrame, target: str, replace
     return classified.filter(F.col("reason").isNotNull())
 
 
+def append_to_keyed_table(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
+    """Append a later batch of sales rows to the existing keyed table at ``target``.
+
+    Rows are checked as in :func:`sales_table_load`, and additionally against the keys already
+    in the table ('existing_key'); only rows passing every rule are appended. Returns the
+    rejects with their reason. Parquet has no transactions, so this is safe with one writer
+    per table at a time.
+    """
+    classified = classify_sales_rows(batch)
+    existing = spark.read.schema(PRODUCT_SALES).parquet(target).select(*KEY).distinct()
+    present = existing.withColumn("_present", F.lit(True))
+    checked = join_dimension(classified, present, KEY, how="left").withColumn(
+        "reason", F.when(F.col("reason").isNull() & F.col("_present"), F.lit("existing_key")).otherwise(F.col("reason"))
+    ).drop("_present").checkpoint()
+    checked.filter(F.col("reason").isNull()).select(*SALES_COLUMNS).write.mode("append").parquet(target)
+    return checked.filter(F.col("reason").isNotNull())
+
+
 def sales_primary_key_violations(sales: DataFrame) -> DataFrame:
     """Key values that have a null part or occur in more than one row (null parts group
     together), with their row counts."""

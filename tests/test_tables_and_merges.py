@@ -183,3 +183,18 @@ def test_outputs_are_replaced_only_when_asked(spark):
     assert read_csv_result(spark, out, schema).count() == 3
     csv_sink(spark.range(5).toDF("v"), out, replace=True)
     assert read_csv_result(spark, out, schema).count() == 5
+
+
+def test_later_batches_are_checked_against_keys_already_loaded(spark, odd_dir):
+    rows = read_table(spark, odd_dir, "product_sales")
+    first = rows.filter(F.col("sales_year") <= 2022)
+    later = rows.filter((F.col("sales_year") > 2022) | F.col("sales_year").isNull())
+    target = run_dir(spark, "keyed") + "/t"
+    sales.sales_table_load(spark, first, target)
+    loaded = spark.read.parquet(target).count()
+    # the later batch plus the whole first batch again: every re-sent key must be refused
+    rejects = sales.append_to_keyed_table(spark, later.unionByName(first), target)
+    table = spark.read.parquet(target)
+    assert table.groupBy(*sales.KEY).count().filter(F.col("count") > 1).count() == 0
+    assert table.count() + rejects.count() == loaded + later.count() + first.count()
+    assert rejects.filter(F.col("reason") == "existing_key").count() > 0
