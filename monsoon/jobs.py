@@ -60,6 +60,7 @@ JOBS: dict[str, Job] = {
     "district_wet_day_frequency": climate.run_district_wet_day_frequency,
     "station_monthly_completeness": climate.run_station_monthly_completeness,
     "district_water_balance": climate.run_district_water_balance,
+    "rain_onset_day": climate.run_rain_onset_day,
     "sales_table_load": sales.run_sales_table_load,
     "sales_primary_key_violations": sales.run_sales_primary_key_violations,
     "sales_range_partition_load": sales.run_sales_range_partition_load,

@@ -255,6 +255,38 @@ def district_water_balance(latest: DataFrame, locations: DataFrame) -> DataFrame
     return per.withColumn("balance", F.col("precipitation") - F.col("evapotranspiration"))
 
 
+ONSET_SPELL_DAYS = 5
+ONSET_SPELL_MM = 25.0
+ONSET_FROM_MONTH = 4  # the south-west monsoon (Yala) rains start from April
+
+
+def rain_onset_day(
+    latest: DataFrame,
+    spell_days: int = ONSET_SPELL_DAYS,
+    spell_mm: float = ONSET_SPELL_MM,
+    from_month: int = ONSET_FROM_MONTH,
+) -> DataFrame:
+    """Per station and year: the first wet day (at least 1 mm) on or after the first of
+    ``from_month`` that opens ``spell_days`` calendar days with at least ``spell_mm`` of rain
+    in total (missing days add nothing), with that total. Years without such a day are left
+    out. The forward window is bounded, so it costs one pass per station."""
+    ahead = Window.partitionBy("location_id").orderBy(F.unix_date("obs_date")).rangeBetween(0, spell_days - 1)
+    rows = latest.select(
+        "location_id", "obs_date", "precipitation_sum", F.sum("precipitation_sum").over(ahead).alias("spell_total")
+    )
+    starts = rows.filter(
+        (F.month("obs_date") >= from_month)
+        & (F.col("precipitation_sum") >= WET_DAY_MM)
+        & (F.col("spell_total") >= spell_mm)
+    )
+    first = starts.groupBy("location_id", F.year("obs_date").alias("year")).agg(
+        F.min(F.struct("obs_date", "spell_total")).alias("_first")
+    )
+    return first.select(
+        "location_id", "year", F.col("_first.obs_date").alias("onset_day"), F.col("_first.spell_total").alias("spell_total")
+    )
+
+
 def station_monthly_completeness(latest: DataFrame) -> DataFrame:
     """Per station, year and month: observed days and the share of the month's calendar days."""
     per = latest.groupBy("location_id", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")).agg(
@@ -338,3 +370,7 @@ def run_station_monthly_completeness(spark: SparkSession, data_dir: str) -> Data
 
 def run_district_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return district_water_balance(_latest(spark, data_dir), read_table(spark, data_dir, "locations"))
+
+
+def run_rain_onset_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rain_onset_day(_latest(spark, data_dir))
