@@ -9,6 +9,7 @@ job never overwrites or removes anything it did not create itself.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -31,12 +32,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/monsoon-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the cluster's checkpoint folder; set ``fallback`` only when none is configured."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | Callable[[], str]) -> str:
+    """Use the cluster's checkpoint folder; set ``fallback`` (a folder, or a function making
+    one) only when none is configured."""
     existing = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if existing:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(existing)
         return existing
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    folder = fallback() if callable(fallback) else fallback
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
