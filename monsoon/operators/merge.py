@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from monsoon.operators.revisions import latest_per_key
+from monsoon.session import materialize
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -58,7 +59,7 @@ def upsert_greatest(
         return
     touched = reduced_in.select(partition_col).distinct()
     current = existing.join(F.broadcast(touched), partition_col, "left_semi").select(*columns)
-    merged = latest_per_key(current.unionByName(reduced_in), keys, order).checkpoint()
+    merged = materialize(latest_per_key(current.unionByName(reduced_in), keys, order))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -22,7 +22,7 @@ from monsoon.operators.integrity import (
 from monsoon.operators.joins import join_dimension
 from monsoon.operators.sequence import assign_sequence_ids
 from monsoon.schemas import ENROLLMENTS
-from monsoon.session import run_dir
+from monsoon.session import materialize, run_dir
 from monsoon.sources.tables import read_table
 
 NAME_MAX_CHARS = 50
@@ -127,7 +127,7 @@ def enroll_students(
     existing enrollment id, ``enrollment_date = as_of`` and no grade. Repeated student-course
     requests are each accepted.
     """
-    classified = classify_requests(requests, students, courses).checkpoint()
+    classified = materialize(classify_requests(requests, students, courses))
     accepted = classified.filter(F.col("reason").isNull()).drop("reason")
     start = enrollments.select(F.coalesce(F.max("enrollment_id"), F.lit(0))).scalar()
     numbered = assign_sequence_ids(accepted, ["requested_at", "request_id"], "enrollment_id", start)

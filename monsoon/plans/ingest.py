@@ -19,7 +19,7 @@ from monsoon.functions.dates import mdy_date
 from monsoon.operators.joins import join_dimension
 from monsoon.operators.merge import read_if_exists
 from monsoon.schemas import LOCATIONS, WEATHER_CSV, WEATHER_OBS
-from monsoon.session import run_dir
+from monsoon.session import materialize, run_dir
 from monsoon.sources.tables import read_table, typed
 from monsoon.sources.text import csv_scan_declared, csv_scan_inferred, normalize_columns
 
@@ -113,7 +113,7 @@ def incremental_append(spark: SparkSession, landed: DataFrame, target: str, ledg
     if existing is not None:
         loaded = _in_years(existing, years).select("source_file").distinct()
         rows = join_dimension(rows, loaded, "source_file", how="left_anti")
-    rows = rows.checkpoint()
+    rows = materialize(rows)
     rows.write.mode("append").partitionBy("year").parquet(target)
     in_table = _in_years(spark.read.schema(typed_schema()).parquet(target), years).select("source_file").distinct()
     recorded = read_if_exists(spark, ledger, LEDGER_SCHEMA)

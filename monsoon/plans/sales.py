@@ -16,7 +16,7 @@ from monsoon.operators.merge import upsert_greatest
 from monsoon.operators.ranges import Bounds, labels_overlapping, range_label
 from monsoon.operators.topk import top_k_per_group
 from monsoon.schemas import PRODUCT_SALES
-from monsoon.session import run_dir
+from monsoon.session import materialize, run_dir
 from monsoon.sources.tables import read_table
 
 KEY = ["product_id", "sales_year", "country"]
@@ -57,7 +57,7 @@ def sales_table_load(spark: SparkSession, sales: DataFrame, target: str, replace
 
     The classified rows are checkpointed once so both outputs come from the same evaluation.
     """
-    classified = classify_sales_rows(sales).checkpoint()
+    classified = materialize(classify_sales_rows(sales))
     empty = spark.createDataFrame([], PRODUCT_SALES)
     empty.write.mode("overwrite" if replace else "errorifexists").parquet(target)
     classified.filter(F.col("reason").isNull()).select(*SALES_COLUMNS).write.mode("append").parquet(target)
@@ -75,9 +75,8 @@ def append_to_keyed_table(spark: SparkSession, batch: DataFrame, target: str) ->
     classified = classify_sales_rows(batch)
     existing = spark.read.schema(PRODUCT_SALES).parquet(target).select(*KEY).distinct()
     present = existing.withColumn("_present", F.lit(True))
-    checked = join_dimension(classified, present, KEY, how="left").withColumn(
-        "reason", F.when(F.col("reason").isNull() & F.col("_present"), F.lit("existing_key")).otherwise(F.col("reason"))
-    ).drop("_present").checkpoint()
+    reason = F.when(F.col("reason").isNull() & F.col("_present"), F.lit("existing_key")).otherwise(F.col("reason"))
+    checked = materialize(join_dimension(classified, present, KEY, how="left").withColumn("reason", reason).drop("_present"))
     checked.filter(F.col("reason").isNull()).select(*SALES_COLUMNS).write.mode("append").parquet(target)
     return checked.filter(F.col("reason").isNotNull())
 
@@ -96,7 +95,7 @@ def route_to_ranges(sales: DataFrame, bounds: Bounds = YEAR_RANGES) -> DataFrame
 def sales_range_partition_load(sales: DataFrame, target: str, bounds: Bounds = YEAR_RANGES) -> DataFrame:
     """Write the rows a year range accepts to ``target``, partitioned by range name, and
     return the rows no range accepts (null year or beyond the last bound), unchanged."""
-    routed = route_to_ranges(sales, bounds).checkpoint()
+    routed = materialize(route_to_ranges(sales, bounds))
     routed.filter(F.col(PARTITION_COLUMN).isNotNull()).write.partitionBy(PARTITION_COLUMN).parquet(target)
     return routed.filter(F.col(PARTITION_COLUMN).isNull()).select(*SALES_COLUMNS)
 

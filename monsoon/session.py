@@ -11,7 +11,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,3 +44,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | Callable[[], str]
     folder = fallback() if callable(fallback) else fallback
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, computed once.
+
+    A reliable checkpoint cuts the lineage, so later passes (and a lost executor) read the
+    written copy. Spark's checkpoint runs its own job after the one that computes ``df``;
+    keeping the computed rows for that second job avoids computing them twice.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
