@@ -15,6 +15,16 @@ from monsoon.jobs import JOBS
 from monsoon.session import ensure_checkpoint_dir, shared_root
 
 
+def summary_line(job) -> str:
+    """First docstring line of a job, else of the analysis it runs (``run_x`` runs ``x``)."""
+    doc = job.__doc__
+    if not doc:
+        analysis = getattr(sys.modules[job.__module__], job.__name__.removeprefix("run_"), None)
+        doc = getattr(analysis, "__doc__", None) or ""
+    lines = [line.strip() for line in doc.strip().split("\n\n")[0].splitlines()]
+    return " ".join(lines)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m monsoon", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name; omit with --list")
@@ -26,8 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.list or not args.job:
         for name, fn in JOBS.items():
-            doc = (fn.__doc__ or "").strip().splitlines()
-            print(f"{name:42s} {doc[0] if doc else ''}")
+            print(f"{name:42s} {summary_line(fn)}")
         return 0
     if args.job not in JOBS or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing DATA_DIR (see --list)")

@@ -138,7 +138,8 @@ def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_flat_weather_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the flat table (Parquet, partitioned by year for pruning) and return it as read back."""
+    """Flat observation table (district inline, ISO day), written as Parquet partitioned by
+    year for pruning and returned as read back."""
     out = run_dir(spark, "flat_weather")
     flat = _flat(spark, data_dir)
     flat.withColumn("year", F.substring("date_col", 1, 4).cast("int")).write.partitionBy("year").parquet(out)
