@@ -53,3 +53,43 @@ def test_megabyte_labels_are_exact(spark):
     df = spark.createDataFrame([(v,) for v in values], "b long")
     got = [r.q for r in df.select(megabytes_label(F.col("b")).alias("q")).collect()]
     assert got == [_exact_label(v) for v in values]
+
+
+def _py_after_second_slash(s):
+    if s is None:
+        return None
+    first = s.find("/")
+    second = s.find("/", first + 1) if first >= 0 else -1
+    return s[second + 1:] if first >= 0 and second >= 0 else s
+
+
+def _py_int(text):
+    text = text.strip(" \t\n\r")
+    if not text or not all(c in "0123456789+-" for c in text):
+        return None
+    try:
+        v = int(text)
+    except ValueError:
+        return None
+    return v if -(2**31) <= v < 2**31 else None
+
+
+def _py_month_before_first_slash(s):
+    if s is None or "/" not in s:
+        return None
+    return _py_int(s.split("/", 1)[0])
+
+
+def test_date_text_slices_match_plain_definitions(spark):
+    import random
+
+    from monsoon.functions.dates import text_after_second_slash, text_month
+
+    rng = random.Random(5)
+    alphabet = "0123456789//// -+\n"
+    texts = [None, "", "/", "//", "1/2/2020", " 7 / 4 / 2001 ", "99999999999/1/2"]
+    texts += ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    got = df.select(text_month("d").alias("m"), text_after_second_slash("d").alias("y")).collect()
+    assert [r.y for r in got] == [_py_after_second_slash(t) for t in texts]
+    assert [r.m for r in got] == [_py_month_before_first_slash(t) for t in texts]
