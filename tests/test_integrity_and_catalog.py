@@ -73,3 +73,13 @@ def test_mixed_directory_scan(spark, tmp_path):
     l_schema = T.StructType([T.StructField("location_id", T.LongType()), T.StructField("city_name", T.StringType())])
     got = mixed_directory_scan(spark, str(tmp_path), {"w": ("weather*.csv", w_schema), "l": ("location*.csv", l_schema)})
     assert got["w"].count() == 1 and got["l"].count() == 2
+
+
+def test_hive_text_scan_reads_unquoted_fields_and_null_marks(spark, tmp_path):
+    from monsoon.sources.text import hive_text_scan
+
+    # rows made up for the test: a literal quote character and a \N null mark
+    (tmp_path / "part.csv").write_text('location_id,city_name\n1,"Alpha\n2,\\N\n3,Beta\n')
+    schema = T.StructType([T.StructField("location_id", T.LongType()), T.StructField("city_name", T.StringType())])
+    rows = sorted((r.location_id, r.city_name) for r in hive_text_scan(spark, str(tmp_path), schema).collect())
+    assert rows == [(1, '"Alpha'), (2, None), (3, "Beta")]
