@@ -53,6 +53,26 @@ def flat_weather_build(weather: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+FLAT_SCHEMA = T.StructType(
+    [T.StructField("date_col", T.StringType()), T.StructField("district", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in FLAT_COLUMNS[2:13]]
+    + [T.StructField("wind_direction_10m_dominant", T.IntegerType())]
+    + [T.StructField(c, T.DoubleType()) for c in FLAT_COLUMNS[14:]]
+    + [T.StructField("year", T.IntegerType())]
+)
+
+
+def write_flat_table(flat: DataFrame, path: str) -> None:
+    """Store the flat table as Parquet partitioned by year, so analyses limited to some years
+    (the peak months, a decade) read only those directories."""
+    flat.withColumn("year", F.substring("date_col", 1, 4).cast("int")).write.partitionBy("year").parquet(path)
+
+
+def read_flat_table(spark: SparkSession, path: str) -> DataFrame:
+    """A flat table stored by :func:`write_flat_table`, ready for the analyses below."""
+    return spark.read.schema(FLAT_SCHEMA).parquet(path).select(*FLAT_COLUMNS)
+
+
 def _day(flat: DataFrame):
     return F.to_date(flat["date_col"])
 
@@ -141,10 +161,8 @@ def run_flat_weather_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat observation table (district inline, ISO day), written as Parquet partitioned by
     year for pruning and returned as read back."""
     out = run_dir(spark, "flat_weather")
-    flat = _flat(spark, data_dir)
-    flat.withColumn("year", F.substring("date_col", 1, 4).cast("int")).write.partitionBy("year").parquet(out)
-    schema = T.StructType(flat.schema.fields + [T.StructField("year", T.IntegerType())])
-    return spark.read.schema(schema).parquet(out).select(*FLAT_COLUMNS)
+    write_flat_table(_flat(spark, data_dir), out)
+    return read_flat_table(spark, out)
 
 
 def run_top_districts_flat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,3 +198,14 @@ def test_later_batches_are_checked_against_keys_already_loaded(spark, odd_dir):
     assert table.groupBy(*sales.KEY).count().filter(F.col("count") > 1).count() == 0
     assert table.count() + rejects.count() == loaded + later.count() + first.count()
     assert rejects.filter(F.col("reason") == "existing_key").count() > 0
+
+
+def test_flat_analyses_run_from_the_stored_flat_table(spark, sf_small):
+    from monsoon.plans import flat
+
+    built = flat.flat_weather_build(read_table(spark, sf_small, "weather_obs"), read_table(spark, sf_small, "locations"))
+    path = run_dir(spark, "flat") + "/t"
+    flat.write_flat_table(built, path)
+    stored = flat.read_flat_table(spark, path)
+    assert stored.dtypes == built.dtypes
+    assert _multiset(flat.peak_months(stored)) == _multiset(flat.peak_months(built))
