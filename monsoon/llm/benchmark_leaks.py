@@ -1,8 +1,8 @@
 """Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
 
 A test item that leaked into training text is rarely copied letter by letter. Three-word seeds of
-each item, the rarer half of them in the corpus, find the passages that may hold a copy; a local
-alignment by words then scores how much of the item the passage reproduces, whatever was
+each item, without phrases that are common in the corpus, find the passages that may hold a copy; a
+local alignment by words then scores how much of the item the passage reproduces, whatever was
 inserted, dropped or replaced.
 """
 
@@ -21,6 +21,8 @@ from monsoon.llm import textbytes as tb
 from monsoon.sources.tables import read_table
 
 SEED_WORDS = 3
+#: A seed is a common phrase if it occurs this many times as often as the item's median seed.
+COMMON = 10
 #: Test items are sent to the tasks in blocks of about this many bytes of text.
 BLOCK_BYTES = 8 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -49,15 +51,15 @@ class Items:
         return cls(ids, words, distinct, np.append(begins, len(seeds)), item[order], offset[order], maybe)
 
     def rare(self, counts: np.ndarray) -> Items:
-        """Only those seeds of each item that are no more frequent than its median seed,
-        of those that occur at all."""
+        """Only those seeds of each item that are rare, among those that occur at all.
+        Copies of an item raise all its seeds alike; a common phrase stands out from the rest."""
         of_seed = np.repeat(counts, np.diff(self.limits))
         seeds = np.repeat(self.seeds, np.diff(self.limits))
         keep = np.zeros(len(seeds), dtype=bool)
         for i in range(len(self.ids)):
             mine = np.flatnonzero((self.item == i) & (of_seed > 0))
             if len(mine):
-                keep[mine] = of_seed[mine] <= np.median(of_seed[mine])
+                keep[mine] = of_seed[mine] <= COMMON * np.median(of_seed[mine])
         return Items.index(self.ids, self.words, seeds[keep], self.item[keep], self.offset[keep])
 
     def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

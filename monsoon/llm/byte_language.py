@@ -21,10 +21,10 @@ from monsoon.sources.tables import read_table
 
 #: Labelled documents that the network learns from, at most.
 LEARN_DOCS = 3000
-HIDDEN = 8
+HIDDEN = 6
 WINDOW = 32
 BATCH = 256
-STEPS = 500
+STEPS = 300
 RATE = 0.02
 UNKNOWN = "und"
 
@@ -34,20 +34,21 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _run(inputs: np.ndarray, recurrent: np.ndarray, windows: np.ndarray, keep: bool) -> tuple[np.ndarray, list]:
-    """States after each byte (time, window, unit) and, if kept, what backpropagation needs."""
-    n, steps = windows.shape
+    """States after each byte of ``windows`` (time, window) as (time, unit, window) and, if kept,
+    what backpropagation needs."""
+    steps, n = windows.shape
     h = recurrent.shape[0]
-    states = np.zeros((steps, n, h), dtype=np.float32)
-    last, trace = np.zeros((n, h), dtype=np.float32), []
+    inputs, to_gates, to_fresh = (np.ascontiguousarray(x.T) for x in (inputs, recurrent[:, : 2 * h], recurrent[:, 2 * h :]))
+    states = np.empty((steps, h, n), dtype=np.float32)
+    last, trace = np.zeros((h, n), dtype=np.float32), []
     for t in range(steps):
-        given = inputs[windows[:, t]]
-        gates = _sigmoid(given[:, : 2 * h] + last @ recurrent[:, : 2 * h])
-        update, reset = gates[:, :h], gates[:, h:]
-        fresh = np.tanh(given[:, 2 * h :] + (reset * last) @ recurrent[:, 2 * h :])
+        given = inputs.take(windows[t], axis=1)
+        gates = _sigmoid(given[: 2 * h] + to_gates @ last)
+        update, reset = gates[:h], gates[h:]
+        fresh = np.tanh(given[2 * h :] + to_fresh @ (reset * last))
         if keep:
             trace.append((last, update, reset, fresh))
-        last = last + update * (fresh - last)
-        states[t] = last
+        last = np.add(last, update * (fresh - last), out=states[t])
     return states, trace
 
 
@@ -61,18 +62,20 @@ def _back(recurrent: np.ndarray, windows: np.ndarray, trace: list, slopes: np.nd
         carried = carried + slopes[t]
         on_fresh = carried * update * (1 - fresh**2)
         on_update = carried * (fresh - last) * update * (1 - update)
-        through = on_fresh @ recurrent[:, 2 * h :].T
-        on_gates = np.concatenate([on_update, through * last * reset * (1 - reset)], axis=1)
-        on_recurrent[:, : 2 * h] += last.T @ on_gates
-        on_recurrent[:, 2 * h :] += (reset * last).T @ on_fresh
-        np.add.at(on_inputs, windows[:, t], np.concatenate([on_gates, on_fresh], axis=1))
-        carried = carried * (1 - update) + through * reset + on_gates @ recurrent[:, : 2 * h].T
+        through = recurrent[:, 2 * h :] @ on_fresh
+        on_gates = np.concatenate([on_update, through * last * reset * (1 - reset)])
+        on_recurrent[:, : 2 * h] += last @ on_gates.T
+        on_recurrent[:, 2 * h :] += (reset * last) @ on_fresh.T
+        np.add.at(on_inputs, windows[t], np.concatenate([on_gates, on_fresh]).T)
+        carried = carried * (1 - update) + through * reset + recurrent[:, : 2 * h] @ on_gates
     return on_inputs, on_recurrent
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
+    """Over the second axis. States lie between -1 and 1, so the exponents stay small."""
+    x = np.exp(x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
 
 
 @dataclass
@@ -90,28 +93,28 @@ class ByteNetwork:
         return cls(languages, [*one(), *one(), draw(2 * HIDDEN, k, scale=0.3), np.zeros(k, np.float32)])
 
     def positions(self, windows: np.ndarray) -> np.ndarray:
-        """Language probabilities of each byte: (time, window, language)."""
+        """Language probabilities of each byte of ``windows`` (time, window): (time, language,
+        window)."""
         forth, _ = _run(*self.weights[:2], windows, keep=False)
-        back, _ = _run(*self.weights[2:4], windows[:, ::-1], keep=False)
+        back, _ = _run(*self.weights[2:4], windows[::-1], keep=False)
         out, bias = self.weights[4:]
-        return _softmax(forth @ out[:HIDDEN] + back[::-1] @ out[HIDDEN:] + bias)
+        return _softmax(out[:HIDDEN].T @ forth + out[HIDDEN:].T @ back[::-1] + bias[:, None])
 
     def gradients(self, windows: np.ndarray, target: np.ndarray) -> list[np.ndarray]:
         """Slope of the mean cross entropy over all bytes in each weight."""
         out, bias = self.weights[4:]
         forth, trace = _run(*self.weights[:2], windows, keep=True)
-        back, back_trace = _run(*self.weights[2:4], windows[:, ::-1], keep=True)
-        states = np.concatenate([forth, back[::-1]], axis=2)
-        error = _softmax(states @ out + bias)
-        error[:, np.arange(len(target)), target] -= 1
+        back, back_trace = _run(*self.weights[2:4], windows[::-1], keep=True)
+        states = np.concatenate([forth, back[::-1]], axis=1)
+        error = _softmax(out.T @ states + bias[:, None])
+        error[:, target, np.arange(len(target))] -= 1
         error /= windows.size
-        flat, wrong = states.reshape(-1, 2 * HIDDEN), error.reshape(-1, len(bias))
-        slopes = error @ out.T
+        slopes = out @ error
         return [
-            *_back(self.weights[1], windows, trace, slopes[:, :, :HIDDEN]),
-            *_back(self.weights[3], windows[:, ::-1], back_trace, slopes[::-1, :, HIDDEN:]),
-            flat.T @ wrong,
-            wrong.sum(axis=0),
+            *_back(self.weights[1], windows, trace, slopes[:, :HIDDEN]),
+            *_back(self.weights[3], windows[::-1], back_trace, slopes[::-1, HIDDEN:]),
+            np.einsum("tin,tkn->ik", states, error, optimize=True),
+            error.sum(axis=(0, 2)),
         ]
 
 
@@ -142,7 +145,7 @@ def train(texts: list[str], languages: list[str], seed: int = 10) -> ByteNetwork
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in network.weights]
     for step in range(1, STEPS + 1 if mine else 1):
         chosen = np.concatenate([rng.choice(x, BATCH // len(mine) + 1) for x in mine])
-        slopes = network.gradients(windows[chosen], label[chosen])
+        slopes = network.gradients(windows[chosen].T, label[chosen])
         size = max(1.0, np.sqrt(sum(float((g**2).sum()) for g in slopes)))
         rate = RATE * (1 - step / (STEPS + 1))
         for w, g, (mean, square) in zip(network.weights, slopes, moments):
@@ -156,10 +159,10 @@ def document_probabilities(network: ByteNetwork, part: tb.Slice) -> np.ndarray:
     """Mean language probabilities over the bytes of each row; zeros for an empty row."""
     out = np.zeros((len(part), len(network.languages)))
     windows, real, rows = _windows(part)
-    step = 8192
+    step = 2048
     for i in range(0, len(rows), step):
-        some = network.positions(windows[i : i + step]) * real[i : i + step].T[:, :, None]
-        np.add.at(out, rows[i : i + step], some.sum(axis=0))
+        chances = network.positions(np.ascontiguousarray(windows[i : i + step].T))
+        np.add.at(out, rows[i : i + step], np.einsum("tkn,nt->nk", chances, real[i : i + step].astype(np.float32)))
     return out / np.maximum(np.diff(part.offsets), 1)[:, None]
 
 

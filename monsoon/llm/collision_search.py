@@ -13,20 +13,31 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monsoon.sources.tables import read_table
 
 #: Vectors or queries in one block.
 BLOCK = 20_000
-LINES = 48
+LINES = 65
 #: Lines on which a vector must collide to be compared.
-COLLISIONS = 30
-#: Share of a block that is compared at least, besides the wanted neighbours.
-COMPARED = 0.08
+COLLISIONS = 45
+#: At least so many vectors are compared: this share of a block, and so many for each one wanted.
+COMPARED = 0.12
+COMPARED_EACH = 20
 #: Each round widens the windows by this factor.
-WIDEN = 1.25
+WIDEN = 1.05
+#: Half the width of the first windows, as a share of the longest vector.
+FIRST_HALF = 1.0
+
+
+def spread_lines(dimensions: int, seed: int) -> np.ndarray:
+    """``LINES`` random directions. As many as there are dimensions stand at right angles to each
+    other, so that no two of them tell the same."""
+    rng = np.random.default_rng(seed)
+    turns = [np.linalg.qr(rng.standard_normal((dimensions, dimensions)))[0] for _ in range(-(-LINES // dimensions))]
+    return np.concatenate(turns)[:LINES] * np.sqrt(dimensions)
 
 
 class CollisionIndex:
@@ -37,7 +48,7 @@ class CollisionIndex:
         norms = np.sqrt((vectors**2).sum(axis=1))
         self.longest = float(norms.max())
         rest = np.sqrt(np.maximum(self.longest**2 - norms**2, 0))
-        self.lines = np.random.default_rng(seed).standard_normal((LINES, vectors.shape[1] + 1))
+        self.lines = spread_lines(vectors.shape[1] + 1, seed)
         places = self.lines @ np.column_stack([vectors, rest]).T
         self.order = np.argsort(places, axis=1)
         self.places = np.take_along_axis(places, self.order, axis=1)
@@ -45,12 +56,12 @@ class CollisionIndex:
     def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
         """Vectors that collide with ``query`` on enough lines, at least as many as wanted."""
         n = len(self.vectors)
-        enough = min(n, wanted + int(COMPARED * n))
+        enough = min(n, COMPARED_EACH * wanted + int(COMPARED * n))
         centre = self.lines[:, :-1] @ (query * (self.longest / np.sqrt((query**2).sum())))
         counts = np.zeros(n, dtype=np.int64)
         low = np.array([np.searchsorted(p, c) for p, c in zip(self.places, centre)])
         high = low.copy()
-        half = self.longest * 0.5
+        half = self.longest * FIRST_HALF
         while True:
             new = []
             for i, (places, order, c) in enumerate(zip(self.places, self.order, centre)):
@@ -120,8 +131,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     left = dealt(vectors, "data_block", data_blocks, "query_block", query_blocks).groupBy(*keys)
     right = dealt(queries, "query_block", query_blocks, "data_block", data_blocks).groupBy(*keys)
     found = left.cogroup(right).applyInArrow(_search(k), "query_id long, id long, score double")
-    from pyspark.sql import Window
-
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 

@@ -56,14 +56,14 @@ def _anchor_rows(length: int):
     return run
 
 
-def _flat(column: pa.Array, part: tb.Slice) -> tuple[np.ndarray, np.ndarray]:
+def flat_lists(column: pa.Array, part: tb.Slice) -> tuple[np.ndarray, np.ndarray]:
     """Values of a list column for the rows of ``part``, with the row of each value."""
     lists = column.slice(part.first, len(part))
     counts = np.asarray(lists.value_lengths().fill_null(0))
     return np.asarray(lists.flatten()), np.repeat(np.arange(len(part)), counts)
 
 
-def _find(values: np.ndarray, rows: np.ndarray, among: np.ndarray, among_rows: np.ndarray) -> np.ndarray:
+def matches_in_row(values: np.ndarray, rows: np.ndarray, among: np.ndarray, among_rows: np.ndarray) -> np.ndarray:
     """For each value, where ``among`` holds it for the same row, else -1."""
     out = np.full(len(values), -1)
     if not len(among):
@@ -86,7 +86,7 @@ def _phrase_rows(length: int):
             for part in tb.text_slices(batch["text"]):
                 words, first, anchors = _phrases(part, length)
                 rows = tb.row_of(words.rows, first)
-                kept = _find(anchors, rows, *_flat(batch["anchors"], part)) >= 0
+                kept = matches_in_row(anchors, rows, *flat_lists(batch["anchors"], part)) >= 0
                 first, rows = first[kept], rows[kept]
                 hashes = tb.range_hashes(words.hashes, first, first + length)
                 yield pa.RecordBatch.from_arrays(
@@ -133,13 +133,13 @@ def _apply(length: int):
             for part in tb.text_slices(batch["text"]):
                 words = tb.find_words(part, tb.NOT_SPACE)
                 counts = np.diff(words.rows)
-                found, found_rows = _flat(batch["phrases"], part)
-                refs, _ = _flat(batch["refs"], part)
+                found, found_rows = flat_lists(batch["phrases"], part)
+                refs, _ = flat_lists(batch["refs"], part)
                 keep = np.ones(len(part.data), dtype=bool)
                 first, lead = np.zeros(0, np.int64), np.zeros(0, np.int64)
                 if len(found):
                     first, hashes = tb.sequence_hashes(words, length)
-                    at = _find(hashes, tb.row_of(words.rows, first), found, found_rows)
+                    at = matches_in_row(hashes, tb.row_of(words.rows, first), found, found_rows)
                     first, lead = first[at >= 0], refs[at[at >= 0]]
                 gone = covered(first, length, len(words.starts))
                 edge = np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))
