@@ -161,34 +161,39 @@ def _apply(length: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["id"].slice(part.first, len(part)),
+                        batch["carried"].slice(part.first, len(part)),
                         text,
                         pa.array(counts.astype(np.int64)),
                         pa.array(np.diff(removed[words.rows])),
                         _factor_lists(words, first, lead, length, len(part)),
                     ],
-                    ["id", "kept_text", "n_words", "n_removed", "factors"],
+                    ["id", "carried", "kept_text", "n_words", "n_removed", "factors"],
                 )
 
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, length: int, id_col: str = "doc_id", text_col: str = "text", carry: list[str] | None = None
+) -> DataFrame:
     """Each document without the words that repeat a passage of a document with a smaller id.
 
     A word goes if it lies in a run of ``length`` words (text between white space, compared as it
     is) that also occurs in a document with a smaller id. Repeats are judged on the given texts,
     so what is removed from one document still counts against later ones.
 
-    Returns one row per input row: ``id``, ``kept_text`` (the text without the removed words; white
+    Returns one row per input row: ``id``, ``carried`` (a struct of the columns named in ``carry``,
+    which saves a join when they are needed along with the text), ``kept_text`` (the text without the removed words; white
     space stays), ``n_words`` and ``n_removed``, and ``factors``: start and length in words of each
     copied run and the id of the document it repeats.
 
     A null or empty text gives an empty ``kept_text`` and no words. Rows without an id repeat
     nothing and are repeated by nothing. Rows that share an id are no repeats of each other.
-    Other columns of ``docs`` are ignored. An empty table gives an empty result.
+    Columns of ``docs`` not named are ignored. An empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    anchors = texts.where("id is not null").mapInArrow(_anchor_rows(length), "anchor long, id long")
+    carried = F.struct(*carry) if carry else F.lit(None).cast("boolean")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), carried.alias("carried"))
+    anchors = texts.select("id", "text").where("id is not null").mapInArrow(_anchor_rows(length), "anchor long, id long")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     flags = anchors.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     phrases = (
@@ -202,8 +207,9 @@ def remove_repeated_passages(docs: DataFrame, length: int, id_col: str = "doc_id
         .agg(F.collect_list(F.struct("phrase", "ref")).alias("found"))
         .select("id", F.col("found.phrase").alias("phrases"), F.col("found.ref").alias("refs"))
     )
+    kind = texts.schema["carried"].dataType.simpleString()
     return texts.join(found, "id", "left").mapInArrow(
-        _apply(length), f"id long, kept_text string, n_words long, n_removed long, factors {_FACTORS}"
+        _apply(length), f"id long, carried {kind}, kept_text string, n_words long, n_removed long, factors {_FACTORS}"
     )
 
 

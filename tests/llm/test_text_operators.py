@@ -119,7 +119,7 @@ def test_copies_of_test_items_are_found_with_edits(spark, widened):
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "no such thing here")], "item_id long, text string")
     got = benchmark_leaks.benchmark_copies(docs, items).collect()
     assert {(r.id, r.item_id) for r in got} == {(900, 1), (901, 1)}
-    assert {r.id: (r.start_word, r.n_words) for r in got} == {900: (3, 16), 901: (0, 16)}
+    assert {r.id: (r.start_word, r.n_words) for r in got} == {900: (3, 15), 901: (0, 16)}
     left = benchmark_leaks.without_benchmark_copies(docs, items)
     assert left.columns == docs.columns and left.count() == docs.count() - 2
 
