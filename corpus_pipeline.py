@@ -31,15 +31,14 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without long passages that an earlier one has; those with nothing else go."""
-    out = passages.remove_repeated_passages(docs, PASSAGE_WORDS)
-    changed = out.where("n_removed > 0").select(F.col("id").alias("doc_id"), "kept_text", (F.col("n_removed") < F.col("n_words")).alias("rest"))
-    text = F.coalesce("kept_text", "text")
-    return (
-        docs.join(changed, "doc_id", "left")
-        .where("coalesce(rest, true)")
-        .withColumns({"text": text, "n_chars": F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length(text))})
-        .select(*docs.columns)
+    """Documents without long passages that an earlier one has; those with nothing else go. A null
+    text comes back empty."""
+    out = passages.remove_repeated_passages(docs, PASSAGE_WORDS, carry=[c for c in docs.columns if c != "text"])
+    changed = F.col("n_removed") > 0
+    chars = F.when(changed, F.length("kept_text").cast("long")).otherwise(F.col("carried.n_chars"))
+    new = {"text": F.col("kept_text"), "n_chars": chars}
+    return out.where("n_removed = 0 or n_removed < n_words").select(
+        *[new.get(c, F.col("carried").getField(c)).alias(c) for c in docs.columns]
     )
 
 
