@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monsoon.models import weather as models
 from monsoon.plans import climate, coursework, flat, ingest, quality, revisions, sales, storage, weather
+from monsoon.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -82,7 +83,7 @@ JOBS: dict[str, Job] = {
     "quota_report": storage.run_quota_report,
     "active_session_counts": storage.run_active_session_counts,
     "weather_csv_ingest": ingest.run_weather_csv_ingest,
-    "weather_incremental_append": ingest.run_weather_incremental_append,
+    "weather_incremental_append": streaming.run_weather_incremental_append,
     "location_dimension_load": ingest.run_location_dimension_load,
     "rain_next_day_classifier": models.run_rain_next_day_classifier,
     "daily_max_temperature_regression": models.run_daily_max_temperature_regression,

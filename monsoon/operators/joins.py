@@ -1,10 +1,4 @@
-"""Joins of the observation fact to small tables.
-
-Broadcasting avoids shuffling the fact table, but only a side with a proven size bound may be
-broadcast. :func:`fits_broadcast` proves the bound with a bounded count (it reads at most
-``max_rows + 1`` rows), and :func:`join_dimension` falls back to a shuffle join, which adaptive
-query execution may still turn into a broadcast at run time, when the bound does not hold.
-"""
+"""Joins of the observation fact to small tables."""
 
 from __future__ import annotations
 
@@ -13,29 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task: station rows are ~100 bytes, so this stays a few MB.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "inner",
-    max_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``fact`` to ``dim``; ``dim`` is broadcast when its row count is within ``max_rows``.
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Join ``fact`` to ``dim``. Spark broadcasts ``dim`` when its file or run-time size is small.
 
     Every matching dimension row counts, so a repeated key multiplies fact rows; fact rows with
     a null or unmatched key drop out of an inner join.
     """
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-    return fact.join(side, on, how)
+    return fact.join(dim, on, how)
 
 
 def semi_join_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

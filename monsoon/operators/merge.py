@@ -33,6 +33,19 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         return None
 
 
+def balanced(df: DataFrame, partition_col: str) -> DataFrame:
+    """``df`` dealt by ``partition_col`` before a partitioned write: few files for a small partition,
+    several of even size for a large one."""
+    return df.hint("rebalance", F.col(partition_col))
+
+
+def in_touched_partitions(table: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of ``table`` in the partitions that ``batch`` has rows for."""
+    values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    touched = F.col(partition_col).isin([v for v in values if v is not None])
+    return table.where(touched | F.col(partition_col).isNull() if None in values else touched)
+
+
 def upsert_greatest(
     spark: SparkSession,
     incoming: DataFrame,
@@ -48,20 +61,21 @@ def upsert_greatest(
     reducing it again.
 
     ``incoming`` must carry ``partition_col``, a function of the key, so one key never spans
-    two partitions. The distinct partition values of a batch (calendar years) are few, so
-    they are broadcast to select the touched partitions.
+    two partitions. The distinct partition values of a batch (calendar years) are few; as literal
+    values they keep the scan of the table to the touched partitions.
     """
     columns = incoming.columns
     reduced_in = incoming if incoming_unique else latest_per_key(incoming, keys, order)
     existing = read_if_exists(spark, target, incoming.schema)
     if existing is None:
-        reduced_in.write.mode("append").partitionBy(partition_col).parquet(target)
+        balanced(reduced_in, partition_col).write.mode("append").partitionBy(partition_col).parquet(target)
         return
-    touched = reduced_in.select(partition_col).distinct()
-    current = existing.join(F.broadcast(touched), partition_col, "left_semi").select(*columns)
+    reduced_in = materialize(reduced_in)
+    current = in_touched_partitions(existing, reduced_in, partition_col).select(*columns)
     merged = materialize(latest_per_key(current.unionByName(reduced_in), keys, order))
     (
-        merged.write.mode("overwrite")
+        balanced(merged, partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(target)

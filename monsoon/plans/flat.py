@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from monsoon.functions.dates import iso_text, mdy_date
 from monsoon.functions.seasons import flat_season_label
 from monsoon.operators.joins import join_dimension, semi_join_keys
+from monsoon.operators.merge import balanced
 from monsoon.operators.topk import top_k
 from monsoon.plans.weather import RADIATION_THRESHOLD, monthly_district_summary
 from monsoon.session import run_dir
@@ -65,7 +66,7 @@ FLAT_SCHEMA = T.StructType(
 def write_flat_table(flat: DataFrame, path: str) -> None:
     """Store the flat table as Parquet partitioned by year, so analyses limited to some years
     (the peak months, a decade) read only those directories."""
-    flat.withColumn("year", F.substring("date_col", 1, 4).cast("int")).write.partitionBy("year").parquet(path)
+    balanced(flat.withColumn("year", F.substring("date_col", 1, 4).cast("int")), "year").write.partitionBy("year").parquet(path)
 
 
 def read_flat_table(spark: SparkSession, path: str) -> DataFrame:

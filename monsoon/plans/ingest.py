@@ -2,10 +2,6 @@
 
 - :func:`weather_csv_ingest` lands observation records once per data set (or replaces them
   when forced) as Parquet partitioned by year, with the day parsed.
-- :func:`incremental_append` appends only landing files not yet in the table. The table itself
-  is the source of truth for which files are loaded, so a run that stopped after writing data
-  but before updating the load ledger never loads a file twice; the ledger catches up on the
-  next run.
 - :func:`location_dimension_load` writes the typed station dimension.
 """
 
@@ -16,15 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monsoon.functions.dates import mdy_date
-from monsoon.operators.joins import join_dimension
-from monsoon.operators.merge import read_if_exists
+from monsoon.operators.merge import balanced, read_if_exists
 from monsoon.schemas import LOCATIONS, WEATHER_CSV, WEATHER_OBS
-from monsoon.session import materialize, run_dir
+from monsoon.session import run_dir
 from monsoon.sources.tables import read_table, typed
 from monsoon.sources.text import csv_scan_declared, csv_scan_inferred, normalize_columns
 
 INGESTED_COLUMNS = [f.name for f in WEATHER_OBS.fields] + ["obs_date", "year", "month"]
-LEDGER_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("loaded_at", T.TimestampType())])
 
 
 def measure_keywords(present: list[str]) -> dict[str, list[str]]:
@@ -68,10 +62,14 @@ def _csv_names() -> set[str]:
 def weather_csv_ingest(raw: DataFrame, target: str, force: bool = False) -> None:
     """Land ``raw`` at ``target`` as Parquet partitioned by year.
 
-    Without ``force`` an existing target is left as it is; with it the target is replaced.
+    Without ``force`` a target that holds files is left as it is; with it the target is replaced.
+    A folder without files, as a stopped run may leave, counts as no target.
     """
-    rows = typed_observations(raw)
-    rows.write.mode("overwrite" if force else "ignore").partitionBy("year").parquet(target)
+    existing = None if force else read_if_exists(raw.sparkSession, target, typed_schema())
+    if existing is not None and existing.inputFiles():
+        return
+    rows = balanced(typed_observations(raw), "year")
+    rows.write.mode("overwrite" if force else "append").partitionBy("year").parquet(target)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
@@ -91,38 +89,6 @@ def read_landed_csv(spark: SparkSession, path: str, inferred_headers: bool = Tru
     return csv_scan_declared(spark, path, WEATHER_CSV)
 
 
-def _in_years(table: DataFrame, years: DataFrame) -> DataFrame:
-    # Calendar years (plus null for undated rows) are few: broadcasting them lets Spark prune
-    # the table to those year partitions.
-    return table.join(F.broadcast(years), table["year"].eqNullSafe(years["year"]), "left_semi")
-
-
-def incremental_append(spark: SparkSession, landed: DataFrame, target: str, ledger: str) -> DataFrame:
-    """Append the rows of landing files not yet in ``target``; record loaded files in ``ledger``.
-
-    Returns the rows appended by this run. A rerun over the same landed files appends nothing;
-    a file delivered twice within one landing keeps both copies of its rows.
-
-    Whether a file is loaded is read from the table itself, and only from the year partitions
-    the landed rows fall in (a file's rows can only live there), so the check does not grow
-    with the history of the table.
-    """
-    rows = typed_observations(landed)
-    years = rows.select("year").distinct()
-    existing = read_if_exists(spark, target, typed_schema())
-    if existing is not None:
-        loaded = _in_years(existing, years).select("source_file").distinct()
-        rows = join_dimension(rows, loaded, "source_file", how="left_anti")
-    rows = materialize(rows)
-    rows.write.mode("append").partitionBy("year").parquet(target)
-    in_table = _in_years(spark.read.schema(typed_schema()).parquet(target), years).select("source_file").distinct()
-    recorded = read_if_exists(spark, ledger, LEDGER_SCHEMA)
-    if recorded is not None:
-        in_table = join_dimension(in_table, recorded.select("source_file"), "source_file", how="left_anti")
-    in_table.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(ledger)
-    return rows
-
-
 def location_dimension_load(spark: SparkSession, locations: DataFrame, target: str, replace: bool = False) -> DataFrame:
     """Write the station dimension, typed as declared, to ``target`` (replacing an earlier one
     when ``replace`` is set); return every row unchanged plus ``id_copies``, the rows sharing
@@ -148,15 +114,6 @@ def run_weather_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ingested(spark, target)
 
 
-def run_weather_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every landed file, then rerun (which must load nothing); return the table."""
-    out = run_dir(spark, "weather_incremental_append")
-    landed = read_table(spark, data_dir, "weather_obs")
-    incremental_append(spark, landed, f"{out}/weather", f"{out}/loaded_files")
-    incremental_append(spark, landed, f"{out}/weather", f"{out}/loaded_files")
-    return read_ingested(spark, f"{out}/weather")
-
-
 def run_location_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{run_dir(spark, 'location_dimension')}/locations"
     return location_dimension_load(spark, read_table(spark, data_dir, "locations"), target, replace=True)

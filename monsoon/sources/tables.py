@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,8 +18,15 @@ def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
 
     Casts that match the stored type are removed by the optimizer, so on well-typed files this
     is a pure projection and column pruning still reaches the scan.
+    Text that does not read as its declared type becomes null instead of stopping the load.
     """
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+
+    def read(f: T.StructField) -> Column:
+        value = F.col(f.name)
+        return (value.try_cast(f.dataType) if f.name in text else value.cast(f.dataType)).alias(f.name)
+
+    return df.select(*[read(f) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from monsoon.plans import ingest, revisions, sales
 from monsoon.plans.weather import read_summary_text, write_summary_text
 from monsoon.session import run_dir
+import monsoon.streaming.jobs as streaming
 from monsoon.sources.catalog import register_files
 from monsoon.sources.sinks import csv_report_export
 from monsoon.sources.tables import read_table
@@ -43,21 +44,53 @@ def test_sales_upsert_twice_changes_nothing(spark, odd_dir):
     assert keys.filter(F.col("count") > 1).count() == 0
 
 
-def test_incremental_append_loads_each_file_once(spark, odd_dir):
+def test_incremental_append_loads_each_delivery_once(spark, odd_dir):
     landed = read_table(spark, odd_dir, "weather_obs")
     out = run_dir(spark, "append")
-    cut = F.lit(dt.datetime(2005, 6, 1))
-    first_files = landed.filter(F.col("ingested_at") < cut)
-    ingest.incremental_append(spark, first_files, f"{out}/t", f"{out}/ledger")
-    ingest.incremental_append(spark, first_files, f"{out}/t", f"{out}/ledger")  # rerun after a stop
-    ingest.incremental_append(spark, landed, f"{out}/t", f"{out}/ledger")  # later files landed
-    ingest.incremental_append(spark, landed, f"{out}/t", f"{out}/ledger")  # rerun: nothing new
-    table = ingest.read_ingested(spark, f"{out}/t")
-    assert table.count() == landed.count()
-    expected = _multiset(ingest.typed_observations(landed).select(*ingest.INGESTED_COLUMNS))
-    assert _multiset(table) == expected
-    ledger = spark.read.parquet(f"{out}/ledger")
-    assert ledger.count() == landed.select("source_file").distinct().count()
+    first = landed.filter(F.col("ingested_at") < "2010-01-01")
+    load = lambda: streaming.incremental_append(spark, f"{out}/landing", f"{out}/t", f"{out}/ckpt")
+    first.write.parquet(f"{out}/landing/a")
+    load()
+    load()  # a rerun finds nothing new
+    landed.filter(~(F.col("ingested_at") < "2010-01-01")).write.parquet(f"{out}/landing/b")
+    load()
+    table = spark.read.schema(ingest.typed_schema()).parquet(f"{out}/t").select(*landed.columns)
+    assert _multiset(table) == _multiset(landed)
+    first.write.parquet(f"{out}/landing/c")  # delivered again later: both copies stay
+    load()
+    assert _multiset(spark.read.schema(ingest.typed_schema()).parquet(f"{out}/t").select(*landed.columns)) == _multiset(landed.union(first))
+    assert streaming.loaded_files(spark, f"{out}/t").agg(F.sum("rows")).first()[0] == landed.count() + first.count()
+
+
+def test_unreadable_numbers_and_empty_leftovers_do_not_stop_a_load(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "weather_obs").limit(5).withColumn("temperature_2m_max", F.lit("N/A"))
+    target = run_dir(spark, "landing-leftover")
+    os.makedirs(target.removeprefix("file:"))
+    ingest.weather_csv_ingest(raw, target)
+    assert [r[0] for r in ingest.read_ingested(spark, target).select("temperature_2m_max").collect()] == [None] * 5
+    ingest.weather_csv_ingest(raw, target)  # landed already
+    assert ingest.read_ingested(spark, target).count() == 5
+
+
+def test_csv_results_keep_their_text(spark):
+    from monsoon.sources.sinks import csv_sink, read_csv_result
+
+    rows = [("  padded ", 1), ("", 2), (None, 3), ('a "quoted", name', None), ("plain", 5)]
+    df = spark.createDataFrame(rows, "name string, n int")
+    path = run_dir(spark, "csv-text")
+    csv_sink(df, path)
+    assert _multiset(read_csv_result(spark, path, df.schema)) == _multiset(df)
+
+
+def test_merge_reads_only_touched_years(spark, odd_dir):
+    from monsoon.operators.merge import in_touched_partitions
+
+    target = run_dir(spark, "merge-years")
+    weather = read_table(spark, odd_dir, "weather_obs")
+    revisions.merge_into_target(spark, weather, target)
+    touched = in_touched_partitions(spark.read.parquet(target), spark.createDataFrame([(2001,)], "year int"), "year")
+    assert 0 < len(touched.select("year").distinct().collect()) <= 1
+    assert "PartitionFilters: [isnotnull(year" in touched._jdf.queryExecution().executedPlan().toString()
 
 
 def test_csv_ingest_matches_suffixed_headers_and_respects_force(spark, tmp_path):
