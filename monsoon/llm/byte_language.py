@@ -200,7 +200,9 @@ def learn(docs: DataFrame) -> ByteNetwork:
     """Train on at most ``LEARN_DOCS`` labelled documents that are not held out, picked by a hash
     of their ids."""
     able = docs.where(~held_out("doc_id")).where("lang is not null and trim(text) <> ''")
-    rows = able.select("lang", "text", F.xxhash64("doc_id").alias("turn")).orderBy("turn").limit(LEARN_DOCS).collect()
+    chosen = able.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN_DOCS)  # ids first, texts after
+    rows = able.join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", "lang", "text").collect()
+    rows.sort(key=lambda r: r.doc_id)
     if not rows:
         return ByteNetwork([], [])
     return train([r.text for r in rows], [r.lang for r in rows])

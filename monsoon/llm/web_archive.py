@@ -3,7 +3,8 @@
 Pages are written by Spark's text writer: a record is one row, and the two line breaks that end a
 record are the line separator. The reader checks each record's version line, header and length. When
 a check fails it looks for the next version line, or in a compressed archive for the next member
-that unpacks, goes on from there, and reports the bytes in between as a gap.
+that unpacks, goes on from there, and reports the bytes in between as a gap. Records before the damage
+in a compressed member are read too.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ VERSION = "WARC/1.1"
 #: Payloads shorter than this are always stored in full.
 LEAST_SHARED = 1000
 #: Archives are closed after this many records, so that one fits in a task.
-RECORDS_PER_FILE = 2000
+RECORDS_PER_FILE = 1000
 _BREAK = "\r\n"
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d\r\n")
 _GZIP = b"\x1f\x8b\x08"
+_CHUNK = 1 << 12
 
 
 def _http_head(length) -> F.Column:
@@ -39,7 +41,8 @@ def _http_head(length) -> F.Column:
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC files to the new folder ``path``.
+    """Write ``pages`` (``page_id``, ``url``, ``html``) as gzipped WARC files to the new folder
+    ``path``.
 
     Of pages with equal payloads of at least ``LEAST_SHARED`` bytes, the one with the largest id is
     stored, and the others as revisits that refer to it. A null ``html`` is an empty payload; line
@@ -83,7 +86,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     )
     rows.select(record.alias("value")).write.option("lineSep", _BREAK * 2).option(
         "maxRecordsPerFile", RECORDS_PER_FILE
-    ).text(path)
+    ).text(path, compression="gzip")
 
 
 def _headers(block: bytes) -> dict[str, str]:
@@ -111,29 +114,25 @@ def _record_at(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None
     return head, block, end + 4
 
 
-def _unpacked(data: bytes) -> Iterator[tuple[int, int, bytes | None]]:
-    """Byte ranges of an archive with their plain content; None for those that do not unpack."""
+def _unpacked(data: bytes) -> Iterator[tuple[int, int, bytes, bool]]:
+    """Byte ranges of a compressed archive, their plain content as far as it unpacks, and whether
+    that is all of it."""
     at = 0
     while at < len(data):
-        if not data.startswith(_GZIP, at):
-            after = data.find(_GZIP, at)
-            after = len(data) if after < 0 else after
-            yield at, after, None
-            at = after
-            continue
-        unpack = zlib.decompressobj(31)
-        try:
-            plain = unpack.decompress(data[at:])
-            whole = unpack.eof
-        except zlib.error:
-            whole = False
-        if whole:
-            end = len(data) - len(unpack.unused_data)
-            yield at, end, plain
-        else:
+        unpack, plain, whole = zlib.decompressobj(31), [], False
+        if data.startswith(_GZIP, at):
+            try:
+                for i in range(at, len(data), _CHUNK):
+                    plain.append(unpack.decompress(data[i : i + _CHUNK]))
+                    if unpack.eof:
+                        end, whole = min(i + _CHUNK, len(data)) - len(unpack.unused_data), True
+                        break
+            except zlib.error:
+                pass
+        if not whole:
             end = data.find(_GZIP, at + 1)
             end = len(data) if end < 0 else end
-            yield at, end, None
+        yield at, end, b"".join(plain), whole
         at = end
 
 
@@ -141,11 +140,10 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, byte
     """Start, end, header and block of each sound record of a plain or compressed archive, in
     order. A gap that holds no sound record has no header and an empty block."""
     if data.startswith(_GZIP) or (not _VERSION_LINE.match(data) and _GZIP in data and not _VERSION_LINE.search(data)):
-        for start, end, plain in _unpacked(data):
-            if plain is None:
+        for start, end, plain, whole in _unpacked(data):
+            yield from ((start, end, head, block) for _, _, head, block in salvage(plain) if whole or head)
+            if not whole:
                 yield start, end, None, b""
-            else:
-                yield from ((start, end, head, block) for _, _, head, block in salvage(plain))
         return
     at = lost = 0
     while at < len(data):

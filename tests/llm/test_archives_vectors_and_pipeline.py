@@ -58,6 +58,13 @@ def test_salvage_skips_damage_and_reports_it(packed):
     ]
 
 
+def test_records_before_the_damage_in_a_member_are_read():
+    # many records in one member that is cut off on purpose
+    data = gzip.compress(b"".join(record(i, random.Random(i).randbytes(3000)) for i in range(20)))[:-9000]
+    found = [h and h["warc-record-id"] for _, _, h, _ in web_archive.salvage(data)]
+    assert found[:15] == [f"<urn:page:{i}>" for i in range(15)] and found[-1] is None
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((1500, 24))
