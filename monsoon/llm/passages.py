@@ -83,6 +83,7 @@ def matches_in_row(values: np.ndarray, rows: np.ndarray, among: np.ndarray, amon
 def _phrase_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch["anchors"].is_valid())
             for part in tb.text_slices(batch["text"]):
                 words, first, anchors = _phrases(part, length)
                 rows = tb.row_of(words.rows, first)
@@ -197,11 +198,12 @@ def remove_repeated_passages(
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     flags = anchors.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     phrases = (
-        texts.join(flags, "id", "left").where("anchors is not null").mapInArrow(_phrase_rows(length), "phrase long, id long")
+        # the same join as at the end but for its right side, so that Spark moves the texts once
+        texts.join(flags, "id", "left").mapInArrow(_phrase_rows(length), "phrase long, id long")
     )
-    index = phrases.groupBy("phrase").agg(F.min("id").alias("ref"), F.max("id").alias("high")).where("ref < high")
+    index = phrases.groupBy("phrase").agg(F.min("id").alias("ref"))
     found = (
-        phrases.join(index.select("phrase", "ref"), "phrase")
+        phrases.join(index, "phrase")
         .where("ref < id")
         .groupBy("id")
         .agg(F.collect_list(F.struct("phrase", "ref")).alias("found"))

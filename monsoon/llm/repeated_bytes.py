@@ -60,6 +60,7 @@ def _anchor_rows(length: int):
 def _context_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch["anchors"].is_valid())
             for part in tb.text_slices(batch["text"]):
                 rows, first, count, anchors = _contexts(part, length)
                 kept = matches_in_row(anchors, rows, *flat_lists(batch["anchors"], part)) >= 0
@@ -217,7 +218,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
     flags = anchors.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     found = (
         texts.join(flags, "id", "left")
-        .where("anchors is not null")
         .mapInArrow(_context_rows(length), "anchor long, id long, start long, context binary")
         .withColumn("mark", F.xxhash64("context"))
     )
