@@ -194,12 +194,22 @@ def remove_repeated_passages(
     """
     carried = F.struct(*carry) if carry else F.lit(None).cast("boolean")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), carried.alias("carried"))
-    anchors = texts.select("id", "text").where("id is not null").mapInArrow(_anchor_rows(length), "anchor long, id long")
+    # dealt once by key, so that counting and joining read the same shuffle
+    anchors = (
+        texts.select("id", "text")
+        .where("id is not null")
+        .mapInArrow(_anchor_rows(length), "anchor long, id long")
+        .where("anchor is not null and id is not null")
+        .repartition("anchor")
+    )
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     flags = anchors.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     phrases = (
         # the same join as at the end but for its right side, so that Spark moves the texts once
-        texts.join(flags, "id", "left").mapInArrow(_phrase_rows(length), "phrase long, id long")
+        texts.join(flags, "id", "left")
+        .mapInArrow(_phrase_rows(length), "phrase long, id long")
+        .where("phrase is not null and id is not null")
+        .repartition("phrase")
     )
     index = phrases.groupBy("phrase").agg(F.min("id").alias("ref"))
     found = (
