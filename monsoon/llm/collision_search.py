@@ -29,7 +29,7 @@ COMPARED_EACH = 20
 #: Each round widens the windows by this factor.
 WIDEN = 1.05
 #: Half the width of the first windows, as a share of the longest vector.
-FIRST_HALF = 1.0
+FIRST_HALF = 1.3
 
 
 def spread_lines(dimensions: int, seed: int) -> np.ndarray:
@@ -58,21 +58,23 @@ class CollisionIndex:
         n = len(self.vectors)
         enough = min(n, COMPARED_EACH * wanted + int(COMPARED * n))
         centre = self.lines[:, :-1] @ (query * (self.longest / np.sqrt((query**2).sum())))
-        counts = np.zeros(n, dtype=np.int64)
-        low = np.array([np.searchsorted(p, c) for p, c in zip(self.places, centre)])
-        high = low.copy()
         half = self.longest * FIRST_HALF
+        low = np.array([np.searchsorted(p, c - half) for p, c in zip(self.places, centre)])
+        high = np.array([np.searchsorted(p, c + half, side="right") for p, c in zip(self.places, centre)])
+        # most vectors lie in most of the first windows, so those outside are counted
+        outside = [x for order, a, b in zip(self.order, low, high) for x in (order[:a], order[b:])]
+        counts = LINES - np.bincount(np.concatenate(outside), minlength=n)
         while True:
+            found = np.flatnonzero(counts >= COLLISIONS)
+            if len(found) >= enough:
+                return found
+            half *= WIDEN
             new = []
             for i, (places, order, c) in enumerate(zip(self.places, self.order, centre)):
                 a, b = np.searchsorted(places, c - half), np.searchsorted(places, c + half, side="right")
                 new += [order[a : low[i]], order[high[i] : b]]
-                low[i], high[i] = min(a, low[i]), max(b, high[i])
+                low[i], high[i] = a, b
             counts += np.bincount(np.concatenate(new), minlength=n)
-            found = np.flatnonzero(counts >= COLLISIONS)
-            if len(found) >= enough:
-                return found
-            half *= WIDEN
 
     def nearest(self, query: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``k`` nearest vectors found, without the query's own."""
