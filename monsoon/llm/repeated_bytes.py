@@ -57,26 +57,55 @@ def _anchor_rows(length: int):
     return run
 
 
-def _context_rows(length: int):
+def _marks(part: tb.Slice, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash of the whole text of each context."""
+    return tb.range_hashes(tb.byte_codes(part.data), first, first + sizes)
+
+
+def _place_rows(length: int):
+    """Where each context lies whose anchor is shared, without its text."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch["anchors"].is_valid())
             for part in tb.text_slices(batch["text"]):
                 rows, first, count, anchors = _contexts(part, length)
                 kept = matches_in_row(anchors, rows, *flat_lists(batch["anchors"], part)) >= 0
-                rows, first, count, anchors = rows[kept], first[kept], count[kept], anchors[kept]
+                rows, first, sizes = rows[kept], first[kept], count[kept] + length - 1
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        tb.signed(_marks(part, first, sizes)),
+                        tb.signed(anchors[kept]),
+                        tb.pick(batch["id"], part.first + rows),
+                        pa.array((first - part.offsets[rows]).astype(np.int32)),
+                        pa.array(sizes.astype(np.int32)),
+                    ],
+                    ["mark", "anchor", "id", "start", "size"],
+                )
+
+    return run
+
+
+def _context_rows(length: int):
+    """The text of each context named in ``marks``, once for each document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(batch["marks"].is_valid())
+            for part in tb.text_slices(batch["text"]):
+                rows, first, count, anchors = _contexts(part, length)
                 sizes = count + length - 1
+                marks = _marks(part, first, sizes)
+                wanted = matches_in_row(marks, rows, *flat_lists(batch["marks"], part))
+                kept = np.flatnonzero(wanted >= 0)
+                kept = kept[np.unique(wanted[kept], return_index=True)[1]]
+                rows, first, sizes = rows[kept], first[kept], sizes[kept]
                 at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 limits = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 text = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(limits), pa.py_buffer(part.data[at].tobytes())])
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        tb.signed(anchors),
-                        tb.pick(batch["id"], part.first + rows),
-                        pa.array((first - part.offsets[rows]).astype(np.int64)),
-                        text,
-                    ],
-                    ["anchor", "id", "start", "context"],
+                    [tb.signed(anchors[kept]), tb.signed(marks[kept]), tb.pick(batch["id"], part.first + rows), text],
+                    ["anchor", "mark", "low", "context"],
                 )
 
     return run
@@ -159,7 +188,7 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _resolve(length: int):
-    """For each distinct context, which bytes an earlier document than its first holder repeats."""
+    """For each distinct context, which of its bytes a document before its first holder has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "anchor"):
@@ -168,8 +197,8 @@ def _resolve(length: int):
             for own, holders in zip(low, first_holders(table["context"].to_pylist(), low, length)):
                 edge = np.diff(np.concatenate([[0], (holders < own).astype(np.int8), [0]]))
                 spans.append([{"start": a, "end": b + length - 1} for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1))])
-            held = table.select(["anchor", "mark", "low"]).combine_chunks().to_batches()[0]
-            yield pa.RecordBatch.from_arrays([*held.columns, pa.array(spans, type=_SPANS)], ["anchor", "mark", "low", "earlier"])
+            marks = table["mark"].combine_chunks()
+            yield pa.RecordBatch.from_arrays([marks, pa.array(spans, type=_SPANS)], ["mark", "earlier"]).filter(pa.array([bool(x) for x in spans]))
 
     return run
 
@@ -213,30 +242,45 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
     expected to be unique. Other columns are ignored; an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    anchors = texts.where("id is not null").mapInArrow(_anchor_rows(length), "anchor long, id long")
+    # each table is dealt once by its key, so that counting and joining read the same shuffle
+    anchors = (
+        texts.where("id is not null")
+        .mapInArrow(_anchor_rows(length), "anchor long, id long")
+        .where("anchor is not null and id is not null")
+        .repartition("anchor")
+    )
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     flags = anchors.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    found = (
+    places = (
         texts.join(flags, "id", "left")
-        .mapInArrow(_context_rows(length), "anchor long, id long, start long, context binary")
-        .withColumn("mark", F.xxhash64("context"))
+        .mapInArrow(_place_rows(length), "mark long, anchor long, id long, start int, size int")
+        .where("mark is not null")
+        .repartition("mark")
     )
-    distinct = found.groupBy("anchor", "mark", "context").agg(F.min("id").alias("low"))
+
+    # Equal contexts repeat their first holder as a whole. Only where an anchor has several
+    # contexts can a part of one repeat another, and only then are their texts sorted.
+    heads = places.groupBy("mark").agg(F.min("anchor").alias("anchor"), F.min("id").alias("low"))
+    by_anchor = heads.where("anchor is not null").repartition("anchor")
+    several = by_anchor.groupBy("anchor").agg(F.min("mark").alias("a"), F.max("mark").alias("b")).where("a < b")
+    wanted = by_anchor.join(several.select("anchor"), "anchor").groupBy(F.col("low").alias("id")).agg(F.collect_list("mark").alias("marks"))
     resolved = (
-        distinct.repartition("anchor")
+        texts.join(wanted, "id", "left")
+        .mapInArrow(_context_rows(length), "anchor long, mark long, low long, context binary")
+        .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(_resolve(length), "anchor long, mark long, low long, earlier array<struct<start:int,end:int>>")
+        .mapInArrow(_resolve(length), "mark long, earlier array<struct<start:int,end:int>>")
     )
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
-    places = (
-        found.select("anchor", "mark", "id", "start", F.length("context").alias("size"))
-        .join(resolved, ["anchor", "mark"])
+    spans = (
+        places.join(heads.select("mark", "low"), "mark")
+        .join(resolved, "mark", "left")
         .select("id", "start", F.explode(F.when(F.col("id") > F.col("low"), whole).otherwise(F.col("earlier"))).alias("span"))
         .groupBy("id")
         .agg(F.collect_list(F.struct((F.col("start") + F.col("span.start")).alias("a"), (F.col("start") + F.col("span.end")).alias("b"))).alias("spans"))
         .select("id", F.col("spans.a").alias("starts"), F.col("spans.b").alias("ends"))
     )
-    return texts.join(places, "id", "left").mapInArrow(_apply, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return texts.join(spans, "id", "left").mapInArrow(_apply, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def run_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
