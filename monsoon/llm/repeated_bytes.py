@@ -26,7 +26,7 @@ from monsoon.llm.near_duplicates import whole_groups
 from monsoon.llm.passages import flat_lists, matches_in_row
 from monsoon.sources.tables import read_table
 
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 20
 SHARDS = 2
 
 
