@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from monsoon.models import weather as models
-from monsoon.plans import climate, coursework, flat, ingest, quality, revisions, sales, storage, weather
+from monsoon.plans import climate, coursework, flat, ingest, quality, revisions, sales, stations, storage, weather
 from monsoon.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -85,6 +85,10 @@ JOBS: dict[str, Job] = {
     "weather_csv_ingest": ingest.run_weather_csv_ingest,
     "weather_incremental_append": streaming.run_weather_incremental_append,
     "location_dimension_load": ingest.run_location_dimension_load,
+    "station_rename_history": stations.run_station_rename_history,
+    "observation_place_history": stations.run_observation_place_history,
+    "monthly_rain_restatement": revisions.run_monthly_rain_restatement,
+    "student_transcript": coursework.run_student_transcript,
     "rain_next_day_classifier": models.run_rain_next_day_classifier,
     "daily_max_temperature_regression": models.run_daily_max_temperature_regression,
     "station_climate_clusters": models.run_station_climate_clusters,

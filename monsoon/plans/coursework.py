@@ -29,6 +29,12 @@ NAME_MAX_CHARS = 50
 EMAIL_MAX_CHARS = 100
 COURSE_NAME_MAX_CHARS = 100
 CREDITS_MAX = 99
+#: Grade points of each grade that counts.
+GRADE_POINTS = {
+    "A+": 4.0, "A": 4.0, "A-": 3.7, "B+": 3.3, "B": 3.0, "B-": 2.7,
+    "C+": 2.3, "C": 2.0, "C-": 1.7, "D": 1.0, "F": 0.0,
+}
+FAILED = "F"
 ENROLLMENT_COLUMNS = [f.name for f in ENROLLMENTS.fields]
 
 
@@ -185,6 +191,32 @@ def snapshot_restore(tables: dict[str, DataFrame], root: str, tag: str) -> DataF
 # --- jobs over a data directory --------------------------------------------------------------
 
 
+def student_transcript(
+    students: DataFrame, courses: DataFrame, enrollments: DataFrame, grade_points: dict[str, float] = GRADE_POINTS
+) -> DataFrame:
+    """Courses graded, credits earned and credit-weighted grade average of every student.
+
+    Only grades in ``grade_points`` and courses with valid credits count, and of a repeated course
+    only the best grade.
+    """
+    scale = F.create_map(*[F.lit(x) for pair in grade_points.items() for x in pair])
+    graded = enrollments.withColumn("points", F.try_element_at(scale, F.col("grade"))).where("points is not null")
+    best = graded.groupBy("student_id", "course_id").agg(F.max(F.struct("points", "grade")).alias("best"))
+    valid = courses.where(F.col("credits").between(1, CREDITS_MAX))
+    credits = valid.groupBy("course_id").agg(F.max("credits").cast("bigint").alias("credits"))
+    totals = (
+        best.join(credits, "course_id")
+        .groupBy("student_id")
+        .agg(
+            F.count("*").alias("courses_graded"),
+            F.sum(F.when(F.col("best.grade") != FAILED, F.col("credits")).otherwise(0)).alias("credits_earned"),
+            (F.sum(F.col("credits") * F.col("best.points")) / F.sum("credits")).alias("gpa"),
+        )
+    )
+    everyone = students.select("student_id").distinct().join(totals, "student_id", "left")
+    return everyone.fillna(0, ["courses_graded", "credits_earned"])
+
+
 def run_enroll_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append accepted requests to a copy of the enrollments table and write the rejects;
     return the accepted enrollments as read back."""
@@ -229,3 +261,7 @@ def run_coursework_snapshot_restore(spark: SparkSession, data_dir: str) -> DataF
     tables = {t: read_table(spark, data_dir, t) for t in ("students", "courses", "enrollments")}
     tag = dt.date.today().strftime("%Y%m%d")
     return snapshot_restore(tables, run_dir(spark, "coursework_snapshot"), tag)
+
+
+def run_student_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
+    return student_transcript(*(read_table(spark, data_dir, t) for t in ("students", "courses", "enrollments")))

@@ -39,6 +39,27 @@ def weather_latest_revision(weather: DataFrame) -> DataFrame:
     return latest_per_key(keyed_observations(weather), KEY, REVISION_ORDER).select(*CLEAN_COLUMNS)
 
 
+def monthly_rain_restatement(weather: DataFrame, publish_day: int = 6) -> DataFrame:
+    """How late and revised readings change each station's monthly rain after it was published.
+
+    A month is published at the start (UTC) of day ``publish_day`` of the next month, from the
+    revisions landed by then. ``late_days`` had none yet; ``revised_days`` had another amount.
+    """
+    rows = keyed_observations(weather)
+    rest = [c for c in rows.columns if c not in KEY and c not in REVISION_ORDER]
+    revision = F.struct(*REVISION_ORDER, *rest)
+    published_on = F.date_add(F.add_months(F.trunc("obs_date", "month"), 1), publish_day - 1)
+    in_time = F.unix_micros("ingested_at") < F.unix_date(published_on).cast("bigint") * 86_400_000_000
+    days = rows.groupBy(*KEY).agg(F.max(revision).alias("final"), F.max(F.when(in_time, revision)).alias("published"))
+    then, now = F.col("published.precipitation_sum"), F.col("final.precipitation_sum")
+    return days.groupBy("location_id", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")).agg(
+        F.sum(then).alias("published_total"),
+        F.sum(now).alias("final_total"),
+        F.count_if(F.col("published").isNull()).cast("int").alias("late_days"),
+        F.count_if(F.col("published").isNotNull() & ~then.eqNullSafe(now)).cast("int").alias("revised_days"),
+    )
+
+
 def merge_into_target(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Upsert raw observation rows into the clean table at ``target`` (partitioned by year).
 
@@ -58,3 +79,7 @@ def run_weather_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame
     target = run_dir(spark, "weather_latest_revision")
     merge_into_target(spark, read_table(spark, data_dir, "weather_obs"), target)
     return read_clean(spark, target)
+
+
+def run_monthly_rain_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_rain_restatement(read_table(spark, data_dir, "weather_obs"))

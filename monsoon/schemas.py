@@ -151,9 +151,15 @@ DB_SESSIONS = T.StructType(
     ]
 )
 
+#: Every row of every delivered station dimension file.
+LOCATION_LOADS = T.StructType(
+    LOCATIONS.fields + [T.StructField("source_file", T.StringType()), T.StructField("loaded_at", T.TimestampType())]
+)
+
 TABLES: dict[str, T.StructType] = {
     "weather_obs": WEATHER_OBS,
     "locations": LOCATIONS,
+    "location_loads": LOCATION_LOADS,
     "product_sales": PRODUCT_SALES,
     "students": STUDENTS,
     "courses": COURSES,

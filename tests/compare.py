@@ -12,6 +12,7 @@ import duckdb
 TABLE_NAMES = [
     "weather_obs",
     "locations",
+    "location_loads",
     "product_sales",
     "students",
     "courses",
