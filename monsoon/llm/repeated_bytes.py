@@ -63,7 +63,11 @@ def _marks(part: tb.Slice, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _place_rows(length: int):
-    """Where each context lies whose anchor is shared, without its text."""
+    """Where each context lies whose anchor is shared, without its text: anchor, id, start and size.
+
+    They are one array, as separate columns would be pruned differently for each use of the table,
+    and then no shuffle could be shared.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,15 +76,14 @@ def _place_rows(length: int):
                 rows, first, count, anchors = _contexts(part, length)
                 kept = matches_in_row(anchors, rows, *flat_lists(batch["anchors"], part)) >= 0
                 rows, first, sizes = rows[kept], first[kept], count[kept] + length - 1
+                ids = np.asarray(tb.pick(batch["id"], part.first + rows))
+                place = np.column_stack([anchors[kept].view(np.int64), ids, first - part.offsets[rows], sizes])
                 yield pa.RecordBatch.from_arrays(
                     [
                         tb.signed(_marks(part, first, sizes)),
-                        tb.signed(anchors[kept]),
-                        tb.pick(batch["id"], part.first + rows),
-                        pa.array((first - part.offsets[rows]).astype(np.int32)),
-                        pa.array(sizes.astype(np.int32)),
+                        pa.ListArray.from_arrays(pa.array(np.arange(0, place.size + 1, 4, dtype=np.int32)), pa.array(place.ravel())),
                     ],
-                    ["mark", "anchor", "id", "start", "size"],
+                    ["mark", "place"],
                 )
 
     return run
@@ -253,14 +256,14 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
     flags = anchors.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     places = (
         texts.join(flags, "id", "left")
-        .mapInArrow(_place_rows(length), "mark long, anchor long, id long, start int, size int")
+        .mapInArrow(_place_rows(length), "mark long, place array<long>")
         .where("mark is not null")
         .repartition("mark")
     )
 
     # Equal contexts repeat their first holder as a whole. Only where an anchor has several
     # contexts can a part of one repeat another, and only then are their texts sorted.
-    heads = places.groupBy("mark").agg(F.min("anchor").alias("anchor"), F.min("id").alias("low"))
+    heads = places.groupBy("mark").agg(F.min(F.get("place", 0)).alias("anchor"), F.min(F.get("place", 1)).alias("low"))
     by_anchor = heads.where("anchor is not null").repartition("anchor")
     several = by_anchor.groupBy("anchor").agg(F.min("mark").alias("a"), F.max("mark").alias("b")).where("a < b")
     wanted = by_anchor.join(several.select("anchor"), "anchor").groupBy(F.col("low").alias("id")).agg(F.collect_list("mark").alias("marks"))
@@ -272,8 +275,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
         .mapInArrow(_resolve(length), "mark long, earlier array<struct<start:int,end:int>>")
     )
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
+    parts = [F.get("place", i + 1).cast(kind).alias(name) for i, (name, kind) in enumerate([("id", "long"), ("start", "int"), ("size", "int")])]
     spans = (
-        places.join(heads.select("mark", "low"), "mark")
+        places.select("mark", *parts).join(heads.select("mark", "low"), "mark")
         .join(resolved, "mark", "left")
         .select("id", "start", F.explode(F.when(F.col("id") > F.col("low"), whole).otherwise(F.col("earlier"))).alias("span"))
         .groupBy("id")
