@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from monsoon.sources.tables import read_table
 
 ANCHOR_BYTES = 20
 SHARDS = 2
+#: Contexts are merged in pieces of about this many bytes, which stay in a processor's cache.
+PIECE_BYTES = 1 << 17
 
 
 def _contexts(part: tb.Slice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -145,10 +148,11 @@ def merge_transforms(transforms: list[np.ndarray], texts: list[int], length: int
     ``texts`` how many texts each shard has.
     """
     shard = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(x) for x in transforms])
+    kind = np.result_type(*transforms)
     group = np.zeros(len(shard), dtype=np.int64)
     ends, n = np.repeat(np.arange(len(texts), dtype=np.uint8), texts), sum(texts)
     for _ in range(length):
-        letter = np.empty(len(shard), dtype=np.uint16)
+        letter = np.empty(len(shard), dtype=kind)
         for i, transform in enumerate(transforms):
             letter[shard == i] = transform
         order = np.argsort(letter, kind="stable")[n:]
@@ -166,6 +170,8 @@ def first_holders(contexts: list[bytes], ids: np.ndarray, length: int) -> list[n
     letters = np.frombuffer(b"\0".join(contexts) + b"\0", dtype=np.uint8).astype(np.uint16) + 1
     limits = np.concatenate([[0], np.cumsum(sizes)])
     letters[limits[1:] - 1] = 0
+    if letters.max() < 256:  # always in valid UTF-8, and faster to sort
+        letters = letters.astype(np.uint8)
     cuts = np.unique(np.linspace(0, len(contexts), SHARDS + 1).astype(int))
     orders, transforms, owners = [], [], []
     owner = np.repeat(ids, sizes)
@@ -187,6 +193,44 @@ def first_holders(contexts: list[bytes], ids: np.ndarray, length: int) -> list[n
     return [out[a : b - length] for a, b in zip(limits, limits[1:])]
 
 
+def may_repeat(contexts: list[bytes], anchors: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
+    """Which contexts can share a string of ``length`` bytes with a context of another id.
+
+    Such a string holds the anchor, and at least half of its other bytes lie on one side of it. So
+    two contexts that share it agree on the anchor with that many bytes before or after it.
+    """
+    limits = np.concatenate([[0], np.cumsum([len(x) for x in contexts])])
+    codes = tb.byte_codes(np.frombuffer(b"".join(contexts), dtype=np.uint8))
+    row = np.repeat(np.arange(len(contexts)), np.diff(limits))
+    short = min(ANCHOR_BYTES, length)
+    side = (length - short + 1) // 2
+    at = np.arange(len(codes) - short + 1)
+    at = at[tb.range_hashes(codes, at, at + short) == anchors[row[at]]]
+    before = at[at - side >= limits[row[at]]]
+    after = at[at + short + side <= limits[row[at] + 1]]
+    before = before[before + short <= limits[row[before] + 1]]
+    keys = np.concatenate([tb.range_hashes(codes, before - side, before + short), tb.range_hashes(codes, after, after + short + side)])
+    rows = np.concatenate([row[before], row[after]])
+    order = np.argsort(keys)
+    keys, rows = keys[order], rows[order]
+    out = np.zeros(len(contexts), dtype=bool)
+    if len(keys):
+        opens = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        several = np.minimum.reduceat(ids[rows], opens) < np.maximum.reduceat(ids[rows], opens)
+        out[rows[np.repeat(several, np.diff(np.append(opens, len(keys))))]] = True
+    return out
+
+
+def _pieces(table: pa.Table) -> Iterator[pa.Table]:
+    """``table``, sorted by anchor, cut between anchors into pieces of about ``PIECE_BYTES``."""
+    anchors = table["anchor"].to_numpy()
+    opens = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])[: len(anchors)])
+    sizes = pc.binary_length(table["context"]).to_numpy().astype(np.int64)
+    cuts = opens[np.unique((np.cumsum(sizes) - sizes)[opens] // PIECE_BYTES, return_index=True)[1]]
+    for a, b in zip(cuts, [*cuts[1:], len(anchors)]):
+        yield table.slice(a, b - a)
+
+
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -195,13 +239,20 @@ def _resolve(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "anchor"):
-            low = table["low"].to_numpy()
-            spans = []
-            for own, holders in zip(low, first_holders(table["context"].to_pylist(), low, length)):
-                edge = np.diff(np.concatenate([[0], (holders < own).astype(np.int8), [0]]))
-                spans.append([{"start": a, "end": b + length - 1} for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1))])
-            marks = table["mark"].combine_chunks()
-            yield pa.RecordBatch.from_arrays([marks, pa.array(spans, type=_SPANS)], ["mark", "earlier"]).filter(pa.array([bool(x) for x in spans]))
+            anchors = table["anchor"].to_numpy().view(np.uint64)
+            table = table.filter(pa.array(may_repeat(table["context"].to_pylist(), anchors, table["low"].to_numpy(), length)))
+            for piece in _pieces(table):
+                low = piece["low"].to_numpy()
+                spans = []
+                for own, holders in zip(low, first_holders(piece["context"].to_pylist(), low, length)):
+                    earlier = holders < own
+                    if not earlier.any():
+                        spans.append([])
+                        continue
+                    edge = np.diff(np.concatenate([[0], earlier.astype(np.int8), [0]]))
+                    spans.append([{"start": a, "end": b + length - 1} for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1))])
+                marks = piece["mark"].combine_chunks()
+                yield pa.RecordBatch.from_arrays([marks, pa.array(spans, type=_SPANS)], ["mark", "earlier"]).filter(pa.array([bool(x) for x in spans]))
 
     return run
 
@@ -257,16 +308,17 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
     places = (
         texts.join(flags, "id", "left")
         .mapInArrow(_place_rows(length), "mark long, place array<long>")
-        .where("mark is not null")
+        .where("mark is not null and get(place, 1) is not null")
         .repartition("mark")
     )
 
-    # Equal contexts repeat their first holder as a whole. Only where an anchor has several
-    # contexts can a part of one repeat another, and only then are their texts sorted.
+    # Equal contexts repeat their first holder as a whole. Only where an anchor has contexts with
+    # different first holders can a part of one repeat another, and only then are their texts sorted.
     heads = places.groupBy("mark").agg(F.min(F.get("place", 0)).alias("anchor"), F.min(F.get("place", 1)).alias("low"))
-    by_anchor = heads.where("anchor is not null").repartition("anchor")
-    several = by_anchor.groupBy("anchor").agg(F.min("mark").alias("a"), F.max("mark").alias("b")).where("a < b")
-    wanted = by_anchor.join(several.select("anchor"), "anchor").groupBy(F.col("low").alias("id")).agg(F.collect_list("mark").alias("marks"))
+    by_anchor = heads.where("anchor is not null and low is not null").select("anchor", F.array("mark", "low").alias("head")).repartition("anchor")
+    low = F.get("head", 1)
+    several = by_anchor.groupBy("anchor").agg(F.min(low).alias("first"), F.max(low).alias("last")).where("first < last")
+    wanted = by_anchor.join(several.select("anchor"), "anchor").groupBy(low.alias("id")).agg(F.collect_list(F.get("head", 0)).alias("marks"))
     resolved = (
         texts.join(wanted, "id", "left")
         .mapInArrow(_context_rows(length), "anchor long, mark long, low long, context binary")
