@@ -29,8 +29,11 @@ from monsoon.sources.tables import read_table
 
 ANCHOR_BYTES = 20
 SHARDS = 2
-#: Contexts are merged in pieces of about this many bytes, which stay in a processor's cache.
+#: Texts are worked on in pieces of about this many bytes, which stay in a processor's cache.
 PIECE_BYTES = 1 << 17
+#: Bits of an anchor's hash. Anchors only bring texts together, so a rare collision costs time but
+#: changes no result, and shorter numbers take less room in the largest shuffle.
+ANCHOR_BITS = np.uint64((1 << 48) - 1)
 
 
 def _contexts(part: tb.Slice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,7 +45,7 @@ def _contexts(part: tb.Slice, length: int) -> tuple[np.ndarray, np.ndarray, np.n
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
     short = min(ANCHOR_BYTES, length)
     at = np.arange(n - short + 1)
-    anchors = tb.window_minimum(tb.range_hashes(tb.byte_codes(part.data), at, at + short), length - short + 1)[first]
+    anchors = tb.window_minimum(tb.range_hashes(tb.byte_codes(part.data), at, at + short), length - short + 1)[first] & ANCHOR_BITS
     rows = tb.row_of(part.offsets, first)
     new = np.ones(len(first), dtype=bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])
@@ -53,7 +56,7 @@ def _contexts(part: tb.Slice, length: int) -> tuple[np.ndarray, np.ndarray, np.n
 def _anchor_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in tb.text_slices(batch["text"]):
+            for part in tb.text_slices(batch["text"], PIECE_BYTES):
                 rows, _, _, anchors = _contexts(part, length)
                 yield pa.RecordBatch.from_arrays([tb.signed(anchors), tb.pick(batch["id"], part.first + rows)], ["anchor", "id"])
 
@@ -75,7 +78,7 @@ def _place_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch["anchors"].is_valid())
-            for part in tb.text_slices(batch["text"]):
+            for part in tb.text_slices(batch["text"], PIECE_BYTES):
                 rows, first, count, anchors = _contexts(part, length)
                 kept = matches_in_row(anchors, rows, *flat_lists(batch["anchors"], part)) >= 0
                 rows, first, sizes = rows[kept], first[kept], count[kept] + length - 1
@@ -98,7 +101,7 @@ def _context_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch["marks"].is_valid())
-            for part in tb.text_slices(batch["text"]):
+            for part in tb.text_slices(batch["text"], PIECE_BYTES):
                 rows, first, count, anchors = _contexts(part, length)
                 sizes = count + length - 1
                 marks = _marks(part, first, sizes)
@@ -129,43 +132,51 @@ def sort_suffixes(letters: np.ndarray, longest: int) -> np.ndarray:
         key = key * np.uint64(257) + np.where(i < rest, padded[i : i + n], 0)
     depth = 7
     while True:
-        order = np.argsort(key, kind="stable")
-        new = np.concatenate([[False], key[order][1:] != key[order][:-1]])
-        if depth >= longest or new[1:].all():
-            return order
+        order = np.argsort(key)
+        held = key[order]
+        new = np.concatenate([[False], held[1:] != held[:-1]])
         rank = np.empty(n, dtype=np.uint64)
         rank[order] = np.cumsum(new)
+        if depth >= longest or new[1:].all():
+            return np.argsort(rank * np.uint64(n) + np.arange(n, dtype=np.uint64))
         after = np.minimum(np.arange(n) + depth, n - 1)
         key = rank * np.uint64(n + 1) + np.where(rest > depth, rank[after] + np.uint64(1), np.uint64(0))
         depth *= 2
 
 
 def merge_transforms(transforms: list[np.ndarray], texts: list[int], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which shard each suffix comes from once all are ordered by their first ``length`` letters,
-    and a number for each group of suffixes that share these letters.
+    """All suffixes, as places in the joined shards, ordered by their first ``length`` letters, and a
+    number for each group of suffixes that share these letters.
 
     ``transforms`` hold the letter before each suffix of a shard in order (0 before a whole text) and
     ``texts`` how many texts each shard has.
     """
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(x) for x in transforms])
-    kind = np.result_type(*transforms)
-    group = np.zeros(len(shard), dtype=np.int64)
-    ends, n = np.repeat(np.arange(len(texts), dtype=np.uint8), texts), sum(texts)
+    opens = np.concatenate([[0], np.cumsum([len(x) for x in transforms])])
+    letters, n = np.concatenate(transforms), sum(texts)
+    kind = np.int64 if len(letters) >> 31 else np.int32
+    longer = np.empty(len(letters), dtype=kind)  # the suffix that is one letter longer
+    for start, transform in zip(opens, transforms):
+        longer[start + np.argsort(transform, kind="stable")] = start + np.arange(len(transform))
+    ends = np.concatenate([start + np.arange(k) for start, k in zip(opens, texts)])
+    place, group = np.arange(len(letters), dtype=kind), np.zeros(len(letters), dtype=kind)
     for _ in range(length):
-        letter = np.empty(len(shard), dtype=kind)
-        for i, transform in enumerate(transforms):
-            letter[shard == i] = transform
-        order = np.argsort(letter, kind="stable")[n:]
-        letter, before = letter[order], group[order]
-        new = np.ones(len(order), dtype=np.int64)
-        new[1:] = (letter[1:] != letter[:-1]) | (before[1:] != before[:-1])
-        shard = np.concatenate([ends, shard[order]])
-        group = np.concatenate([np.arange(n), n - 1 + np.cumsum(new)])
-    return shard, group
-
-
-def first_holders(contexts: list[bytes], ids: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each string of ``length`` bytes of each context, the smallest of ``ids`` that holds it."""
+        letter = letters[place]
+        order = np.argsort(letter, kind="stable")
+        before = group[order]
+        new = np.ones(len(order), dtype=bool)
+        np.not_equal(before[1:], before[:-1], out=new[1:])
+        new[:n] = True
+        first = np.cumsum(np.bincount(letter))  # where the next letter starts
+        new[first[first < len(new)]] = True
+        place = longer[place[order]]
+        place[:n] = ends
+        np.cumsum(new, dtype=kind, out=group)
+    return place, group
+
+
+def held_earlier(contexts: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings of ``length`` bytes that a context with a smaller id holds too: the context,
+    the first string, and the one after the last."""
     sizes = np.array([len(x) + 1 for x in contexts])
     letters = np.frombuffer(b"\0".join(contexts) + b"\0", dtype=np.uint8).astype(np.uint16) + 1
     limits = np.concatenate([[0], np.cumsum(sizes)])
@@ -173,24 +184,24 @@ def first_holders(contexts: list[bytes], ids: np.ndarray, length: int) -> list[n
     if letters.max() < 256:  # always in valid UTF-8, and faster to sort
         letters = letters.astype(np.uint8)
     cuts = np.unique(np.linspace(0, len(contexts), SHARDS + 1).astype(int))
-    orders, transforms, owners = [], [], []
-    owner = np.repeat(ids, sizes)
+    orders, transforms = [], []
     for a, b in zip(cuts, cuts[1:]):
         mine = letters[limits[a] : limits[b]]
         order = sort_suffixes(mine, int(sizes[a:b].max()))
-        transforms.append(np.where(order > 0, mine[order - 1], 0))
+        transforms.append(np.where(order > 0, mine[order - 1], 0).astype(letters.dtype))
         orders.append(limits[a] + order)
-        owners.append(owner[limits[a] + order])
-    shard, group = merge_transforms(transforms, list(np.diff(cuts)), length)
-    holder = np.empty(len(shard), dtype=np.int64)
-    for i, x in enumerate(owners):
-        holder[shard == i] = x
+    place, group = merge_transforms(transforms, list(np.diff(cuts)), length)
+    at, owner = np.concatenate(orders)[place], np.repeat(ids, sizes)
     opens = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-    least = np.repeat(np.minimum.reduceat(holder, opens), np.diff(np.append(opens, len(group))))
-    out = np.empty(len(shard), dtype=np.int64)
-    for i, order in enumerate(orders):
-        out[order] = least[shard == i]
-    return [out[a : b - length] for a, b in zip(limits, limits[1:])]
+    least = np.repeat(np.minimum.reduceat(owner[at], opens), np.diff(np.append(opens, len(group))))
+    earlier = np.zeros(len(letters) + 1, dtype=bool)
+    earlier[at] = least < owner[at]
+    for i in range(length):  # no string of this length starts so near the end
+        earlier[limits[1:] - 1 - i] = False
+    edge = np.diff(earlier.astype(np.int8), prepend=0)
+    starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    rows = tb.row_of(limits, starts)
+    return rows, starts - limits[rows], ends - limits[rows]
 
 
 def may_repeat(contexts: list[bytes], anchors: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
@@ -205,7 +216,7 @@ def may_repeat(contexts: list[bytes], anchors: np.ndarray, ids: np.ndarray, leng
     short = min(ANCHOR_BYTES, length)
     side = (length - short + 1) // 2
     at = np.arange(len(codes) - short + 1)
-    at = at[tb.range_hashes(codes, at, at + short) == anchors[row[at]]]
+    at = at[tb.range_hashes(codes, at, at + short) & ANCHOR_BITS == anchors[row[at]]]
     before = at[at - side >= limits[row[at]]]
     after = at[at + short + side <= limits[row[at] + 1]]
     before = before[before + short <= limits[row[before] + 1]]
@@ -231,7 +242,7 @@ def _pieces(table: pa.Table) -> Iterator[pa.Table]:
         yield table.slice(a, b - a)
 
 
-_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
 
 def _resolve(length: int):
@@ -242,17 +253,14 @@ def _resolve(length: int):
             anchors = table["anchor"].to_numpy().view(np.uint64)
             table = table.filter(pa.array(may_repeat(table["context"].to_pylist(), anchors, table["low"].to_numpy(), length)))
             for piece in _pieces(table):
-                low = piece["low"].to_numpy()
-                spans = []
-                for own, holders in zip(low, first_holders(piece["context"].to_pylist(), low, length)):
-                    earlier = holders < own
-                    if not earlier.any():
-                        spans.append([])
-                        continue
-                    edge = np.diff(np.concatenate([[0], earlier.astype(np.int8), [0]]))
-                    spans.append([{"start": a, "end": b + length - 1} for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1))])
-                marks = piece["mark"].combine_chunks()
-                yield pa.RecordBatch.from_arrays([marks, pa.array(spans, type=_SPANS)], ["mark", "earlier"]).filter(pa.array([bool(x) for x in spans]))
+                rows, starts, ends = held_earlier(piece["context"].to_pylist(), piece["low"].to_numpy(), length)
+                spans = pa.StructArray.from_arrays(
+                    [pa.array(starts.astype(np.int32)), pa.array((ends + length - 1).astype(np.int32))], fields=list(_SPAN)
+                )
+                found, first = np.unique(rows, return_index=True)
+                limits = pa.array(np.append(first, len(rows)).astype(np.int32))
+                marks = tb.pick(piece["mark"].combine_chunks(), found)
+                yield pa.RecordBatch.from_arrays([marks, pa.ListArray.from_arrays(limits, spans)], ["mark", "earlier"])
 
     return run
 

@@ -90,6 +90,18 @@ def test_repeated_bytes_match_brute_force(widened):
     assert got == want
 
 
+@pytest.mark.parametrize("letters", [b"ab", b"abcdefgh", bytes([0, 1, 255])])
+def test_merged_transforms_find_strings_held_earlier(letters):
+    rng = np.random.default_rng(5)
+    for length in (3, 5, 8) * 10:
+        texts = [bytes(rng.choice(list(letters), rng.integers(length, 25)).tolist()) for _ in range(rng.integers(1, 9))]
+        ids = rng.integers(0, 5, len(texts))
+        parts = [[x[k : k + length] for k in range(len(x) - length + 1)] for x in texts]
+        want = {(r, k) for r, own in enumerate(parts) for k, part in enumerate(own) if any(part in p and i < ids[r] for p, i in zip(parts, ids))}
+        runs = zip(*repeated_bytes.held_earlier(texts, ids, length))
+        assert {(r, k) for r, start, end in runs for k in range(start, end)} == want
+
+
 def test_near_duplicates_match_brute_force(widened):
     sets = {}
     for i, text in made_up_texts():
