@@ -1,7 +1,7 @@
 """Web pages as WARC archives, and a reader that salvages damaged ones.
 
-Pages are written by Spark's text writer: a record is one row, and the two line breaks that end a
-record are the line separator. The reader checks each record's version line, header and length. When
+Each record is compressed as a gzip member of its own, so that damage to one leaves the others
+readable. Spark's text writer writes the members: a record is one row. The reader checks each record's version line, header and length. When
 a check fails it looks for the next version line, or in a compressed archive for the next member
 that unpacks, goes on from there, and reports the bytes in between as a gap. Records before the damage
 in a compressed member are read too.
@@ -9,6 +9,7 @@ in a compressed member are read too.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -29,6 +30,9 @@ RECORDS_PER_FILE = 1000
 _BREAK = "\r\n"
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d\r\n")
 _GZIP = b"\x1f\x8b\x08"
+#: Ends each member in place of a line separator. A member ends with its plain length, whose last
+#: byte is zero below 16 MB.
+_MEMBER_END = "\0"
 _CHUNK = 1 << 12
 
 
@@ -40,9 +44,19 @@ def _http_head(length) -> F.Column:
     )
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, which is always ``_MEMBER_END``."""
+    for batch in batches:
+        for record in batch["record"]:
+            member = gzip.compress(record.as_buffer(), mtime=0)
+            if member[-1]:  # an empty member behind a long one ends with a zero
+                member += gzip.compress(b"", mtime=0)
+            yield pa.RecordBatch.from_arrays([pa.array([member[:-1]], type=pa.binary())], ["member"])
+
+
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write ``pages`` (``page_id``, ``url``, ``html``) as gzipped WARC files to the new folder
-    ``path``.
+    """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC files to the new folder ``path``,
+    each record a gzip member.
 
     Of pages with equal payloads of at least ``LEAST_SHARED`` bytes, the one with the largest id is
     stored, and the others as revisits that refer to it. A null ``html`` is an empty payload; line
@@ -83,10 +97,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
         line("Content-Length", F.octet_length(body).cast("string")),
         F.lit(_BREAK),
         body,
+        F.lit(_BREAK * 2),
     )
-    rows.select(record.alias("value")).write.option("lineSep", _BREAK * 2).option(
+    members = rows.select(record.cast("binary").alias("record")).mapInArrow(_packed, "member binary")
+    members.select(F.col("member").cast("string").alias("value")).write.option("lineSep", _MEMBER_END).option(
         "maxRecordsPerFile", RECORDS_PER_FILE
-    ).text(path, compression="gzip")
+    ).option("compression", "none").text(path)
 
 
 def _headers(block: bytes) -> dict[str, str]:

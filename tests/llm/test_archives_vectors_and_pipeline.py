@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -33,6 +34,22 @@ def test_archives_give_every_page_back(spark):
     assert {i: (r.record_type, r.refers_to) for i, r in got.items() if r.record_type != "response"} == {1: ("revisit", 7), 2: ("revisit", 7)}
 
 
+def test_damage_to_a_written_archive_costs_one_record(spark):
+    path = run_dir(spark, "test-archive")
+    long = spark.range(40).selectExpr("id as page_id", "'http://a' as url", "repeat(sha2(string(id), 256), 40) as html")
+    huge = spark.sql("select 40L as page_id, 'http://b' as url, repeat('0123456789abcdef', 1100000) as html")
+    web_archive.write_archives(long.union(huge).coalesce(1), path)
+    files = [p.read_bytes() for p in Path(path.removeprefix("file:")).glob("part-*")]
+    assert sum(gzip.decompress(data).count(b"WARC-Type: response") for data in files) == 41
+    data = bytearray(max(files, key=len))
+    whole = [x for x in web_archive.salvage(bytes(data)) if x[2]]
+    start, end = whole[3][:2]
+    data[(start + end) // 2] ^= 0xFF  # the archive is damaged on purpose
+    found = [h and h["warc-record-id"] for _, _, h, _ in web_archive.salvage(bytes(data))]
+    assert found == [None if i == 3 else h["warc-record-id"] for i, (_, _, h, _) in enumerate(whole)]
+    assert len(found) > 5
+
+
 def record(number: int, payload: bytes) -> bytes:
     body = b"HTTP/1.1 200 OK\r\n\r\n" + payload
     digest = hashlib.sha1(payload).hexdigest().encode()
