@@ -1,15 +1,15 @@
 """Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
 
 A test item that leaked into training text is rarely copied letter by letter. Three-word seeds of
-each item, without phrases that are common in the corpus, find the passages that may hold a copy; a
-local alignment by words then scores how much of the item the passage reproduces, whatever was
-inserted, dropped or replaced.
+each item find the passages that may hold a copy: rare ones at once, common phrases where enough of
+the item's words stand around them. A local alignment by words then scores how much of the item the
+passage reproduces, whatever was inserted, dropped or replaced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ BLOCK_BYTES = 8 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Alignment cells computed at once.
 CELLS = 1 << 20
+#: An alignment cell holds the score above these bits and the start of the passage in them.
+START_BITS = 32
 
 
 @dataclass
@@ -40,27 +42,28 @@ class Items:
     limits: np.ndarray  # seed i leads to entries limits[i] to limits[i + 1]
     item: np.ndarray
     offset: np.ndarray
+    common: np.ndarray  # whether the seed is a common phrase rather than a rare one
     maybe: np.ndarray = field(repr=False)  # by the low bits of a hash: could it be a seed
 
     @classmethod
     def index(cls, ids: np.ndarray, words: list[np.ndarray], seeds: np.ndarray, item: np.ndarray, offset: np.ndarray):
+        """Items whose seeds all count as rare."""
         order = np.argsort(seeds, kind="stable")
         distinct, begins = np.unique(seeds[order], return_index=True)
         maybe = np.zeros(1 << 20, dtype=bool)
         maybe[distinct & np.uint64(len(maybe) - 1)] = True
-        return cls(ids, words, distinct, np.append(begins, len(seeds)), item[order], offset[order], maybe)
+        return cls(ids, words, distinct, np.append(begins, len(seeds)), item[order], offset[order], np.zeros(len(seeds), dtype=bool), maybe)
 
-    def rare(self, counts: np.ndarray) -> Items:
-        """Only those seeds of each item that are rare, among those that occur at all.
-        Copies of an item raise all its seeds alike; a common phrase stands out from the rest."""
+    def with_counts(self, counts: np.ndarray) -> Items:
+        """The same items, with the seeds marked that are common among those of their item that
+        occur at all. These may be phrases of the language, or what many edited copies share."""
         of_seed = np.repeat(counts, np.diff(self.limits))
-        seeds = np.repeat(self.seeds, np.diff(self.limits))
-        keep = np.zeros(len(seeds), dtype=bool)
+        common = np.zeros(len(of_seed), dtype=bool)
         for i in range(len(self.ids)):
             mine = np.flatnonzero((self.item == i) & (of_seed > 0))
             if len(mine):
-                keep[mine] = of_seed[mine] <= COMMON * np.median(of_seed[mine])
-        return Items.index(self.ids, self.words, seeds[keep], self.item[keep], self.offset[keep])
+                common[mine] = of_seed[mine] > COMMON * np.median(of_seed[mine])
+        return replace(self, common=common)
 
     def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``hashes`` that hold a seed, and which seed."""
@@ -97,27 +100,33 @@ def read_items(rows: list) -> Items:
     return Items.index(ids, words, *map(np.concatenate, (seeds, item, offset)))
 
 
-def align(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def align(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Best local alignment score of each row of ``items`` with that of ``texts``, and the text
-    position it ends before. Rows are word hashes padded with 0 (items) and 1 (texts).
+    positions it starts at and ends before. Rows are word hashes padded with 0 (items) and 1 (texts).
 
     A row of the score matrix is filled at once: with a linear gap cost, the best way to reach a
-    cell from the left is a running maximum.
+    cell from the left is a running maximum. Of equally good passages the middle one is returned,
+    so that searching on both sides of it halves the work.
     """
     n, width = texts.shape
-    slope = -GAP * np.arange(width, dtype=np.int32)
-    last = np.zeros((n, width), dtype=np.int32)
-    best, end = np.zeros(n, dtype=np.int32), np.zeros(n, dtype=np.int64)
+    match, mismatch, gap = (x << START_BITS for x in (MATCH, MISMATCH, GAP))
+    slope = -gap * np.arange(width)
+    fresh = np.arange(1, width + 1)  # score 0: a passage may start at the next word
+    last = np.tile(fresh, (n, 1))
+    best, start, end = np.zeros((3, n), dtype=np.int64)
     for i in range(items.shape[1]):
-        step = np.where(texts == items[:, i : i + 1], MATCH, MISMATCH).astype(np.int32)
+        step = np.where(texts == items[:, i : i + 1], match, mismatch)
         step[:, 1:] += last[:, :-1]
-        step = np.maximum(np.maximum(step, last + GAP), 0)
+        step = np.maximum(np.maximum(step, last + gap), fresh)
         last = np.maximum.accumulate(step + slope, axis=1) - slope
-        top = last.max(axis=1)
-        better = top > best
-        end[better] = last[better].argmax(axis=1) + 1
-        best = np.maximum(best, top)
-    return best, end
+        top = last.max(axis=1) >> START_BITS
+        better = np.flatnonzero(top > best)
+        if len(better):
+            rank = np.cumsum(last[better] >> START_BITS == top[better, None], axis=1)
+            at = (2 * rank > rank[:, -1:]).argmax(axis=1)
+            best[better], end[better] = top[better], at + 1
+            start[better] = last[better, at] & ((1 << START_BITS) - 1)
+    return best, start, end
 
 
 def _padded(parts: list[np.ndarray], fill: int) -> np.ndarray:
@@ -127,6 +136,25 @@ def _padded(parts: list[np.ndarray], fill: int) -> np.ndarray:
     return out
 
 
+def _batches(words: tb.Words, items: Items, item: np.ndarray, low: np.ndarray, high: np.ndarray):
+    """Passages ``low`` to ``high`` of similar width at a time: which, their items and their words."""
+    order = np.argsort(high - low, kind="stable")
+    while len(order):
+        n = max(1, CELLS // max(1, int(high[order[-1]] - low[order[-1]])))
+        now, order = order[-n:], order[:-n]
+        yield now, _padded([items.words[i] for i in item[now]], 0), _padded([words.hashes[a:b] for a, b in zip(low[now], high[now])], 1)
+
+
+def _may_hold(words: tb.Words, items: Items, item: np.ndarray, low: np.ndarray, high: np.ndarray, least: float) -> np.ndarray:
+    """Whether each passage has so many of the item's words that it could score ``least``."""
+    found = np.zeros(len(item), dtype=np.int64)
+    for now, sides, texts in _batches(words, items, item, low, high):
+        for i in range(sides.shape[1]):
+            found[now] += (texts == sides[:, i : i + 1]).any(axis=1)
+    lengths = np.array([len(x) for x in items.words])[item]
+    return np.minimum(found, high - low) / lengths >= least
+
+
 def find_copies(words: tb.Words, items: Items, least: float) -> list[np.ndarray]:
     """Row, item, first word, number of words and score of each passage that aligns well."""
     none = [np.zeros(0, np.int64)] * 4 + [np.zeros(0)]
@@ -137,37 +165,43 @@ def find_copies(words: tb.Words, items: Items, least: float) -> list[np.ndarray]
     spans = items.limits[seed + 1] - items.limits[seed]
     entry = np.repeat(items.limits[seed] - np.concatenate([[0], np.cumsum(spans)[:-1]]), spans) + np.arange(spans.sum())
     place = np.repeat(first[at], spans)
-    item, row = items.item[entry], tb.row_of(words.rows, place)
-    lengths = np.array([len(x) for x in items.words])[item]
+    item, row, common = items.item[entry], tb.row_of(words.rows, place), items.common[entry]
     begin = place - items.offset[entry]  # where the item would start without edits
-    order = np.lexsort((begin, item, row))
-    row, item, begin, lengths = row[order], item[order], begin[order], lengths[order]
+    order = np.lexsort((common, begin, item, row))
+    row, item, begin, common = row[order], item[order], begin[order], common[order]
+    new = np.ones(len(row), dtype=bool)  # of equal places one is enough, a rare seed's if there is one
+    new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begin[1:] != begin[:-1])
+    row, item, begin, common = row[new], item[new], begin[new], common[new]
+
+    lengths = np.array([len(x) for x in items.words])[item]
+    shift = lengths // 4 + 1
+    low = np.maximum(begin - shift, words.rows[row])
+    high = np.minimum(begin + lengths + shift, words.rows[row + 1])
+    keep = ~common
+    keep[common] = _may_hold(words, items, item[common], low[common], high[common], least)
+    row, item, low, high = row[keep], item[keep], low[keep], high[keep]
+    if not len(row):
+        return none
     new = np.ones(len(row), dtype=bool)
-    new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(begin) > lengths[1:] // 2)
+    new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (low[1:] >= high[:-1])
     opens = np.flatnonzero(new)
-    closes = np.append(opens[1:], len(row)) - 1
-    row, item, slack = row[opens], item[opens], lengths[opens] // 4 + 1
-    low = np.maximum(begin[opens] - slack, words.rows[row])
-    high = np.minimum(begin[closes] + lengths[opens] + slack, words.rows[row + 1])
-    order = np.argsort(high - low, kind="stable")
+    row, item, low, high = row[opens], item[opens], low[opens], high[np.append(opens[1:], len(row)) - 1]
+
     out: list[list] = [[], [], [], [], []]
-    while len(order):
-        width = int((high - low)[order].max())
-        now, order = order[-max(1, CELLS // width) :], order[: -max(1, CELLS // width)]
-        sides = [items.words[i] for i in item[now]]
-        texts = [words.hashes[a:b] for a, b in zip(low[now], high[now])]
-        score, end = align(_padded(sides, 0), _padded(texts, 1))
-        share = score / (MATCH * np.array([len(x) for x in sides]))
-        good = np.flatnonzero(share >= least)
-        if len(good):  # from the end backwards, the same alignment gives the start
-            back, length = align(
-                _padded([sides[i][::-1] for i in good], 0), _padded([texts[i][: end[i]][::-1] for i in good], 1)
-            )
-            chosen = now[good]
-            start = low[chosen] + end[good] - length
-            for x, y in zip(out, (row[chosen], item[chosen], start - words.rows[row[chosen]], length, share[good])):
+    while len(row):
+        rest: list[tuple] = []  # on both sides of a copy there may be others
+        for now, sides, texts in _batches(words, items, item, low, high):
+            score, start, end = align(sides, texts)
+            share = score / (MATCH * np.array([len(items.words[i]) for i in item[now]]))
+            good = share >= least
+            now, start, end = now[good], low[now[good]] + start[good], low[now[good]] + end[good]
+            for x, y in zip(out, (row[now], item[now], start - words.rows[row[now]], end - start, share[good])):
                 x.append(y)
-    return [np.concatenate(x) for x in out] if out[0] else none
+            rest += [(row[now], item[now], low[now], start), (row[now], item[now], end, high[now])]
+        row, item, low, high = map(np.concatenate, zip(*rest))
+        keep = _may_hold(words, items, item, low, high, least)
+        row, item, low, high = row[keep], item[keep], low[keep], high[keep]
+    return [np.concatenate(x) for x in out]
 
 
 def _item_blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[Items]:
@@ -192,14 +226,14 @@ def _count_seeds(items: Items):
     return run
 
 
-def rare_items(docs: DataFrame, items: DataFrame, text_col: str = "text") -> Iterator[Items]:
-    """The test items in blocks, each with its seeds that are rare in all of ``docs``."""
+def counted_items(docs: DataFrame, items: DataFrame, text_col: str = "text") -> Iterator[Items]:
+    """The test items in blocks, their seeds marked that are common in ``docs``."""
     for block in _item_blocks(items, "item_id", "text"):
         counted = docs.select(F.col(text_col).alias("text")).mapInArrow(_count_seeds(block), "seed long, n long")
         counts = np.zeros(len(block.seeds), dtype=np.int64)
         for r in counted.groupBy("seed").agg(F.sum("n")).collect():  # one row a seed of the block
             counts[r[0]] = r[1]
-        yield block.rare(counts)
+        yield block.with_counts(counts)
 
 
 def _copies(items: Items, least: float):
@@ -231,7 +265,7 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, least: float = 0.6, id_c
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     out = docs.sparkSession.createDataFrame([], _COPIES)
-    for block in rare_items(docs, items, text_col):
+    for block in counted_items(docs, items, text_col):
         out = out.union(texts.mapInArrow(_copies(block, least), _COPIES))
     return out
 
@@ -250,7 +284,7 @@ def without_benchmark_copies(docs: DataFrame, items: DataFrame, least: float = 0
         return run
 
     out = docs
-    for block in rare_items(docs, items, text_col):
+    for block in counted_items(docs, items, text_col):
         out = out.mapInArrow(clean(block), docs.schema)
     return out
 

@@ -137,6 +137,18 @@ def test_copies_of_test_items_are_found_with_edits(spark, widened):
     assert left.columns == docs.columns and left.count() == docs.count() - 2
 
 
+def test_edited_copies_are_found_however_many_there_are(spark):
+    # a made-up item; the edited copies keep 15 of its 36 seeds
+    item = [f"w{i}" for i in range(38)]
+    edited = item[:17] + [x if i % 3 else "other" for i, x in enumerate(item[17:])]
+    rows = [(0, " ".join(item))] + [(i, f"doc {i} " + " ".join(edited)) for i in range(1, 301)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = benchmark_leaks.benchmark_copies(docs, items).collect()
+    assert sorted(r.id for r in got) == list(range(301))
+    assert benchmark_leaks.without_benchmark_copies(docs, items).count() == 0
+
+
 def test_importance_keeps_good_texts(spark, sf_small):
     docs, labels = read_table(spark, sf_small, "documents"), read_table(spark, sf_small, "labels")
     kept = importance.keep_by_importance(docs, labels)
