@@ -173,8 +173,9 @@ def find_copies(words: tb.Words, items: Items, least: float) -> list[np.ndarray]
     new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begin[1:] != begin[:-1])
     row, item, begin, common = row[new], item[new], begin[new], common[new]
 
+    # More inserted or dropped words than this would cost a whole copy too much of its score.
     lengths = np.array([len(x) for x in items.words])[item]
-    shift = lengths // 4 + 1
+    shift = np.ceil(lengths * MATCH * (1 - least) / -GAP).astype(np.int64)
     low = np.maximum(begin - shift, words.rows[row])
     high = np.minimum(begin + lengths + shift, words.rows[row + 1])
     keep = ~common

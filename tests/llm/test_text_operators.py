@@ -149,6 +149,18 @@ def test_edited_copies_are_found_however_many_there_are(spark):
     assert benchmark_leaks.without_benchmark_copies(docs, items).count() == 0
 
 
+def test_copies_with_a_long_insertion_and_copies_in_a_row(spark):
+    item = [f"w{i}" for i in range(38)]
+    extra = [f"x{i}" for i in range(31)]
+    edited = item[:10] + ["other"] * 3 + item[13:]
+    rows = [(n, " ".join(extra + item[:19] + extra[:n] + item[19:] + extra)) for n in (19, 20, 30, 31)]
+    rows.append((100, " ".join(item + edited + item + extra + edited)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = benchmark_leaks.benchmark_copies(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    found = sorted((r.id, r.start_word, r.n_words) for r in got.collect())
+    assert found == [(19, 31, 57), (20, 31, 58), (30, 31, 68), (100, 0, 38), (100, 38, 38), (100, 76, 38), (100, 145, 38)]
+
+
 def test_importance_keeps_good_texts(spark, sf_small):
     docs, labels = read_table(spark, sf_small, "documents"), read_table(spark, sf_small, "labels")
     kept = importance.keep_by_importance(docs, labels)
