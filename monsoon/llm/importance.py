@@ -130,15 +130,20 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """The fitted model, and the weights of all documents as a table in the shared folder.
 
     The raw model counts every text. The target model and the threshold use at most ``LABELLED``
-    rows of ``labels`` (``doc_id``, ``quality`` 0 or 1), chosen by a hash of the id. The number k of
-    documents to draw is how many have weights above the threshold.
+    rows of ``labels`` (``doc_id``, ``quality`` 0 or 1 and, if known, ``toxic`` 0 or 1), chosen by a
+    hash of the id. A text is good if its quality is 1 and it is not toxic; labels that leave this
+    open are not used. The number k of documents to draw is how many have weights above the threshold.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    good = F.col("quality") > 0
+    if "toxic" in labels.columns:
+        good &= F.col("toxic") == 0
     some = (
-        labels.where("doc_id is not null and quality is not null")
-        .groupBy(F.col("doc_id").cast("long").alias("id"))
-        .agg((F.min("quality") > 0).alias("good"))
+        labels.select(F.col("doc_id").cast("long").alias("id"), good.alias("good"))
+        .where("id is not null and good is not null")
+        .groupBy("id")
+        .agg(F.min("good").alias("good"))
         .orderBy(F.xxhash64("id"), "id")
         .limit(LABELLED)
     )

@@ -166,11 +166,25 @@ def test_importance_keeps_good_texts(spark, sf_small):
     kept = importance.keep_by_importance(docs, labels)
     assert kept.schema == docs.schema
     found = importance.select_by_importance(docs, labels).withColumnRenamed("id", "doc_id").join(labels, "doc_id")
-    share = {r[0]: r[1] for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()}
-    assert share[1] > 0.99 and share[0] < 0.2
+    share = lambda rows: found.where(rows).agg(F.avg(F.col("kept").cast("int"))).first()[0]
+    assert share("quality = 1 and toxic = 0") > 0.99 and share("quality = 0") < 0.2
     assert kept.count() == importance.select_by_importance(docs, labels).where("kept").count()
 
 
+def test_importance_rejects_toxic_texts_of_good_quality(spark):
+    # made-up words; every fourth text has an insult among them, and half of the texts have labels
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(50)]
+    rows = []
+    for i in range(400):
+        insult = ["nitwit"] * 8 if i % 4 == 0 else []
+        rows.append((i, " ".join(rng.sample(rng.choices(vocabulary, k=100) + insult, 100 + len(insult)))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.range(200).selectExpr("id as doc_id", "1 as quality", "int(id % 4 = 0) as toxic")
+    kept = [r.doc_id for r in importance.keep_by_importance(docs, labels).where("doc_id >= 200").collect()]
+    assert sum(i % 4 == 0 for i in kept) <= 2 and sum(i % 4 > 0 for i in kept) >= 145
+
+
 def test_kth_largest_with_ties(spark):
     values = [3.0, 1.0, 3.0, 2.0, 2.0, 2.0, -5.0, 1e9]
     df = spark.createDataFrame([(v,) for v in values], "v double")
