@@ -48,8 +48,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id`` and ``tokens`` of every document."""
-    return pieces.encode(docs, pieces.Pieces.load(pieces.default_model())).withColumnRenamed("id", "doc_id")
+    """``doc_id`` and ``tokens`` of every document, and the SHA-256 of the text decoded from them."""
+    return pieces.encode_and_decode(docs, pieces.Pieces.load(pieces.default_model())).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

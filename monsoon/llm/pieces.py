@@ -11,6 +11,7 @@ each word with the spaces before it, and each distinct word of a slice is cut on
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -299,6 +300,23 @@ def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     return encoded.select("id", "tokens").mapInArrow(run, "id long, tokens array<int>, text string")
 
 
+def encode_and_decode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What ``decode`` returns for the result of ``encode``, but with the SHA-256 of the text
+    (``decoded_sha256``) in place of the text. One worker does both, which takes less memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, tokens in encode_column(pieces, batch["text"]):
+                texts = decode_column(pieces, tokens)
+                hashes = pa.array([hashlib.sha256(x.as_py().encode()).hexdigest() for x in texts], type=pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].slice(part.first, len(part)), tokens, hashes], ["id", "tokens", "decoded_sha256"]
+                )
+
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(run, "id long, tokens array<int>, decoded_sha256 string")
+
+
 def default_model() -> str:
     """The model file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)

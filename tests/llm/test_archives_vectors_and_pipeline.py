@@ -114,6 +114,12 @@ def test_components_of_random_graphs(spark):
     assert got == {i: c for i, c in label.items() if c != i}
 
 
+def test_tokens_come_with_the_hash_of_their_text(spark):
+    docs = spark.createDataFrame([(1, "The rain came late."), (2, "")], "doc_id long, text string")
+    got = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.tokens(spark, docs, "").collect()}
+    assert got == {i: hashlib.sha256(text.encode()).hexdigest() for i, text in docs.collect()}
+
+
 def test_pipeline_stages_keep_columns(spark, sf_tiny):
     docs = spark.read.parquet(f"{sf_tiny}/documents.parquet")
     columns, counts = docs.columns, [docs.count()]
