@@ -1,11 +1,11 @@
-"""Repeated passages: relative Lempel-Ziv factors of each document against earlier documents.
+"""Repeated passages: factors of each document that earlier documents hold, by indexed phrases.
 
 A document is read as a series of factors, each copied from a reference document with a smaller
 id. The reference side is an index of phrases of ``length`` words, dealt over the cluster by
-phrase hash, that names for each phrase the first document holding it. A factor starts where a
-phrase is found and is extended greedily while the same reference goes on; where the reference
-changes, the phrases that straddle the boundary are looked up in their own right, so no repeat is
-missed between two factors. Every word under a factor is a repeated word.
+phrase hash, that names for each phrase the first document holding it. Every phrase is looked up in
+its own right, and every word under a found one is a repeated word. A factor is a run of found
+phrases with the same first document. It may join separate places of that document, and a long copy
+is split where a still earlier document shares a part of it.
 
 Most phrases occur once. To keep them out of the index, each phrase is first named by its
 anchor, the smallest hash of its ``ANCHOR_WORDS``-word parts: neighbouring phrases share one, and
