@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from monsoon.llm import textbytes as tb
 from monsoon.llm.components import connected_components
+from monsoon.llm.shingles import confirmed_links, shingle_sets
 from monsoon.session import run_dir
 from monsoon.sources.tables import read_table
 
@@ -38,26 +39,6 @@ def rows_per_band(similarity: float) -> int:
     return max(able, default=1)
 
 
-def shingle_sets(part: tb.Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each row, ordered by row and hash, and each row's range of them.
-
-    A shingle is ``size`` consecutive words, A-Z in lower case; a row with fewer words has all its
-    words as one shingle.
-    """
-    words = tb.find_words(tb.Slice(part.first, tb.lower_ascii(part.data), part.offsets), tb.NOT_SPACE)
-    first, hashes = tb.sequence_hashes(words, size)
-    rows = tb.row_of(words.rows, first)
-    counts = np.diff(words.rows)
-    short = np.flatnonzero((counts > 0) & (counts < size))
-    hashes = np.concatenate([hashes, tb.range_hashes(words.hashes, words.rows[short], words.rows[short + 1])])
-    rows = np.concatenate([rows, short])
-    order = np.lexsort((hashes, rows))
-    hashes, rows = hashes[order], rows[order]
-    new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
-    return hashes[new], np.searchsorted(rows[new], np.arange(len(part) + 1))
-
-
 def signatures(hashes: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """SuperMinHash signature of each row's shingle set; rows without shingles keep full slots."""
     n = len(limits) - 1
@@ -110,93 +91,6 @@ def _sketches(size: int, rows: int):
     return run
 
 
-def _set_rows(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in tb.text_slices(batch["text"]):
-                hashes, limits = shingle_sets(part, size)
-                held = pa.Array.from_buffers(
-                    pa.binary(), len(part), [None, pa.py_buffer((limits * 8).astype(np.int32)), pa.py_buffer(hashes.tobytes())]
-                )
-                mine = batch.slice(part.first, len(part))
-                yield pa.RecordBatch.from_arrays([mine["id"], mine["candidates"], mine["blocks"], held], ["id", "candidates", "blocks", "shingles"])
-
-    return run
-
-
-def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Union-find over sorted shingle sets: for each set the first set of its component.
-
-    Two sets are linked if 100 * shared shingles >= percent * all their shingles. One set after
-    another is compared with all others at once. That goes on until the sets not yet taken lie in
-    one component, as then every pair across components has been compared.
-    """
-    n = len(sets)
-    sizes = np.array([len(x) for x in sets])
-    owner = np.repeat(np.arange(n), sizes)
-    values = np.concatenate(sets)
-    order = np.argsort(values, kind="stable")
-    group = np.cumsum(np.concatenate([[True], np.diff(values[order].view(np.int64)) != 0])) - 1 if len(values) else order
-    where = np.empty(len(values), dtype=np.int64)
-    where[order] = group  # which distinct shingle each entry is
-    begins = np.searchsorted(group, np.arange(group[-1] + 2)) if len(values) else np.zeros(1, np.int64)
-    holders = owner[order]
-    limits = np.concatenate([[0], np.cumsum(sizes)])
-    root, left = np.arange(n), np.ones(n, dtype=bool)
-    while True:
-        waiting = np.flatnonzero(left)
-        if len(waiting) == 0 or (root[waiting] == root[waiting[0]]).all():
-            return root
-        commonness = np.bincount(root[waiting], minlength=n)
-        i = waiting[np.argmin(commonness[root[waiting]])]
-        left[i] = False
-        mine = where[limits[i] : limits[i + 1]]
-        spans = begins[mine + 1] - begins[mine]
-        at = np.repeat(begins[mine] - np.concatenate([[0], np.cumsum(spans)[:-1]]), spans) + np.arange(spans.sum())
-        shared = np.bincount(holders[at], minlength=n)
-        near = np.flatnonzero(100 * shared >= percent * (sizes + sizes[i] - shared))
-        joined = np.unique(root[near])
-        root[np.isin(root, joined)] = joined[0]
-
-
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Sorted batches cut between groups of equal ``key`` only."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        keys = np.asarray(batch[key])
-        last = int(np.searchsorted(keys, keys[-1]))
-        if held and (last or np.asarray(held[-1][key])[-1] != keys[-1]):
-            yield pa.Table.from_batches([*held, batch.slice(0, last)])
-            held = []
-        elif last:
-            yield pa.Table.from_batches([batch.slice(0, last)])
-        held.append(batch.slice(last))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _links(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "block"):
-            keys = table["block"].to_numpy()
-            ids = table["id"].to_numpy()
-            sets = [np.frombuffer(x, dtype=np.uint64) for x in table["shingles"].to_pylist()]
-            opens = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            a, b = [], []
-            for start, end in zip(opens, [*opens[1:], len(keys)]):
-                if end - start > 1:
-                    order = start + np.argsort(ids[start:end], kind="stable")
-                    root = linked_roots([sets[i] for i in order], percent)
-                    a.append(ids[order])
-                    b.append(ids[order][root])
-            if a:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
-
-    return run
-
-
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -224,18 +118,8 @@ def near_duplicate_groups(
     bands = able.join(classes.select(F.col("rep").alias("id")), "id", "left_semi").select("id", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("high")).where("hub < high")
     candidates = connected_components(bands.join(hubs.select("band", "hub"), "band").select("id", "hub"))
-    members = candidates.union(candidates.select("component", "component").distinct()).toDF("id", "candidates")
-    blocks = members.groupBy("candidates").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pair = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    sets = (
-        texts.join(members.join(blocks, "candidates"), "id")
-        .mapInArrow(_set_rows(shingle_words), "id long, candidates long, blocks int, shingles binary")
-        .select("id", "candidates", "shingles", mine.alias("mine"), pair.alias("other"))
-        .select("id", "shingles", F.xxhash64("candidates", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"))
-    )
-    links = sets.repartition("block").sortWithinPartitions("block").mapInArrow(_links(percent), "a long, b long")
+    members = candidates.select("component", "node").union(candidates.select("component", "component").distinct())
+    links = confirmed_links(texts, members.toDF("group", "id"), shingle_words, percent, BLOCK_DOCS)
     groups = connected_components(links)
     reps = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
     grouped = reps.select(*same, F.coalesce("component", "rep").alias("linked"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monsoon.llm import textbytes as tb
-from monsoon.llm.near_duplicates import whole_groups
+from monsoon.llm.groups import whole_groups
 from monsoon.llm.passages import flat_lists, matches_in_row
 from monsoon.sources.tables import read_table
 
