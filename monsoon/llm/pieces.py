@@ -29,7 +29,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "▁"
 #: A character outside the vocabulary scores this much less than the worst piece.
 UNKNOWN_COST = 10.0
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Score cells that one round of the Viterbi algorithm holds.
 CELLS = 1 << 19
 
@@ -324,8 +324,5 @@ def default_model() -> str:
 
 def run_piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of every document, and the SHA-256 of the text decoded from them."""
-    pieces = Pieces.load(default_model())
-    out = decode(encode(read_table(spark, data_dir, "documents"), pieces), pieces)
-    return out.select(
-        F.col("id").alias("doc_id"), F.size("tokens").alias("n_tokens"), "tokens", F.sha2("text", 256).alias("decoded_sha256")
-    )
+    out = encode_and_decode(read_table(spark, data_dir, "documents"), Pieces.load(default_model()))
+    return out.select(F.col("id").alias("doc_id"), F.size("tokens").alias("n_tokens"), "tokens", "decoded_sha256")
