@@ -1,44 +1,23 @@
-"""Upsert into a keyed Parquet table where the greatest version of a key wins.
+"""Upsert into a keyed table where the greatest version of a key wins.
 
-The target is partitioned by a coarse column (a year). A merge reads only the partitions the
-incoming rows touch, reduces existing and incoming rows to one row per key, and overwrites
-just those partitions (dynamic partition overwrite). The reduced rows are checkpointed first,
-so the write never reads the files it replaces and a lost executor recomputes from the
-checkpoint. "Greatest wins" makes a merge idempotent and independent of batch order.
+The table is partitioned by a coarse column (a year). A merge reads only the partitions the
+incoming rows touch, reduces existing and incoming rows to one row per key, and makes the result
+the new version of just those partitions. "Greatest wins" makes a merge idempotent and independent of
+batch order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from monsoon.operators.revisions import latest_per_key
+from monsoon.operators.versions import read_version, write_version
 from monsoon.session import materialize
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when there is none.
-
-    With ``schema`` given, a table that exists but holds no rows (written from an empty batch)
-    reads as an empty DataFrame instead of failing schema inference.
-    """
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def balanced(df: DataFrame, partition_col: str) -> DataFrame:
-    """``df`` dealt by ``partition_col`` before a partitioned write: few files for a small partition,
-    several of even size for a large one."""
-    return df.hint("rebalance", F.col(partition_col))
-
-
 def in_touched_partitions(table: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
     """Rows of ``table`` in the partitions that ``batch`` has rows for."""
     values = [r[0] for r in batch.select(partition_col).distinct().collect()]
@@ -64,19 +43,11 @@ def upsert_greatest(
     two partitions. The distinct partition values of a batch (calendar years) are few; as literal
     values they keep the scan of the table to the touched partitions.
     """
-    columns = incoming.columns
     reduced_in = incoming if incoming_unique else latest_per_key(incoming, keys, order)
-    existing = read_if_exists(spark, target, incoming.schema)
+    existing = read_version(spark, target, incoming.schema, partition_col)
     if existing is None:
-        balanced(reduced_in, partition_col).write.mode("append").partitionBy(partition_col).parquet(target)
+        write_version(reduced_in, target, partition_col)
         return
     reduced_in = materialize(reduced_in)
-    current = in_touched_partitions(existing, reduced_in, partition_col).select(*columns)
-    merged = materialize(latest_per_key(current.unionByName(reduced_in), keys, order))
-    (
-        balanced(merged, partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(target)
-    )
+    current = in_touched_partitions(existing, reduced_in, partition_col)
+    write_version(latest_per_key(current.unionByName(reduced_in), keys, order), target, partition_col)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monsoon.functions.dates import mdy_date
-from monsoon.operators.merge import balanced
+from monsoon.operators.versions import balanced
 from monsoon.schemas import WEATHER_OBS
 from monsoon.sources.tables import typed
 

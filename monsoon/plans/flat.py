@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from monsoon.functions.dates import iso_text, mdy_date
 from monsoon.functions.seasons import flat_season_label
 from monsoon.operators.joins import join_dimension, semi_join_keys
-from monsoon.operators.merge import balanced
+from monsoon.operators.versions import balanced
 from monsoon.operators.topk import top_k
 from monsoon.plans.weather import RADIATION_THRESHOLD, monthly_district_summary
 from monsoon.session import run_dir

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monsoon.functions.dates import mdy_date
-from monsoon.operators.merge import balanced, read_if_exists
+from monsoon.operators.versions import read_version, write_version
 from monsoon.schemas import LOCATIONS, WEATHER_CSV, WEATHER_OBS
 from monsoon.session import run_dir
 from monsoon.sources.tables import read_table, typed
@@ -62,18 +62,16 @@ def _csv_names() -> set[str]:
 def weather_csv_ingest(raw: DataFrame, target: str, force: bool = False) -> None:
     """Land ``raw`` at ``target`` as Parquet partitioned by year.
 
-    Without ``force`` a target that holds files is left as it is; with it the target is replaced.
-    A folder without files, as a stopped run may leave, counts as no target.
+    Without ``force`` a target that was landed is left as it is; with it the target is replaced.
+    What a stopped run left there does not count, so the next run lands everything.
     """
-    existing = None if force else read_if_exists(raw.sparkSession, target, typed_schema())
-    if existing is not None and existing.inputFiles():
-        return
-    rows = balanced(typed_observations(raw), "year")
-    rows.write.mode("overwrite" if force else "append").partitionBy("year").parquet(target)
+    if force or read_version(raw.sparkSession, target, typed_schema(), "year") is None:
+        write_version(typed_observations(raw), target, "year", whole=True)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(typed_schema()).parquet(target).select(*INGESTED_COLUMNS)
+    """The table that :func:`weather_csv_ingest` landed at ``target``."""
+    return read_version(spark, target, typed_schema(), "year").select(*INGESTED_COLUMNS)
 
 
 def typed_schema() -> T.StructType:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from monsoon.functions.dates import mdy_date
 from monsoon.operators.merge import upsert_greatest
 from monsoon.operators.revisions import latest_per_key
+from monsoon.operators.versions import read_version
 from monsoon.schemas import WEATHER_OBS
 from monsoon.session import run_dir
 from monsoon.sources.tables import read_table
@@ -71,7 +72,8 @@ def merge_into_target(spark: SparkSession, batch: DataFrame, target: str) -> Non
 
 def read_clean(spark: SparkSession, target: str) -> DataFrame:
     schema = T.StructType(WEATHER_OBS.fields + [T.StructField("obs_date", T.DateType()), T.StructField("year", T.IntegerType())])
-    return spark.read.schema(schema).parquet(target).select(*CLEAN_COLUMNS)
+    clean = read_version(spark, target, schema, "year")
+    return (spark.createDataFrame([], schema) if clean is None else clean).select(*CLEAN_COLUMNS)
 
 
 def run_weather_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from monsoon.operators.joins import join_dimension
 from monsoon.operators.merge import upsert_greatest
 from monsoon.operators.ranges import Bounds, labels_overlapping, range_label
 from monsoon.operators.topk import top_k_per_group
+from monsoon.operators.versions import read_version
 from monsoon.schemas import PRODUCT_SALES
 from monsoon.session import materialize, run_dir
 from monsoon.sources.tables import read_table
@@ -187,6 +188,11 @@ def sales_keyed_upsert(spark: SparkSession, sales: DataFrame, target: str) -> No
     upsert_greatest(spark, incoming, target, KEY, ["sales_amount", "quantity"], "year_part")
 
 
+def read_keyed_sales(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of a table that :func:`sales_keyed_upsert` maintains."""
+    return read_version(spark, target, KEYED_TABLE_SCHEMA, "year_part").select(*SALES_COLUMNS)
+
+
 # --- jobs over a data directory --------------------------------------------------------------
 
 
@@ -239,4 +245,4 @@ def run_sales_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all sales rows into a fresh keyed table and return the table as read back."""
     target = f"{run_dir(spark, 'sales_keyed_upsert')}/{KEYED_TABLE}"
     sales_keyed_upsert(spark, _sales(spark, data_dir), target)
-    return spark.read.schema(KEYED_TABLE_SCHEMA).parquet(target).select(*SALES_COLUMNS)
+    return read_keyed_sales(spark, target)

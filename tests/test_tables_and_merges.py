@@ -37,10 +37,10 @@ def test_sales_upsert_twice_changes_nothing(spark, odd_dir):
     rows = read_table(spark, odd_dir, "product_sales")
     target = run_dir(spark, "upsert") + "/t"
     sales.sales_keyed_upsert(spark, rows, target)
-    first = _multiset(spark.read.parquet(target).select(*sales.SALES_COLUMNS))
+    first = _multiset(sales.read_keyed_sales(spark, target))
     sales.sales_keyed_upsert(spark, rows, target)
-    assert _multiset(spark.read.parquet(target).select(*sales.SALES_COLUMNS)) == first
-    keys = spark.read.parquet(target).groupBy(*sales.KEY).count()
+    assert _multiset(sales.read_keyed_sales(spark, target)) == first
+    keys = sales.read_keyed_sales(spark, target).groupBy(*sales.KEY).count()
     assert keys.filter(F.col("count") > 1).count() == 0
 
 
@@ -84,11 +84,13 @@ def test_csv_results_keep_their_text(spark):
 
 def test_merge_reads_only_touched_years(spark, odd_dir):
     from monsoon.operators.merge import in_touched_partitions
+    from monsoon.operators.versions import read_version
 
     target = run_dir(spark, "merge-years")
     weather = read_table(spark, odd_dir, "weather_obs")
     revisions.merge_into_target(spark, weather, target)
-    touched = in_touched_partitions(spark.read.parquet(target), spark.createDataFrame([(2001,)], "year int"), "year")
+    schema = revisions.weather_latest_revision(weather).withColumn("year", F.year("obs_date")).schema
+    touched = in_touched_partitions(read_version(spark, target, schema, "year"), spark.createDataFrame([(2001,)], "year int"), "year")
     assert 0 < len(touched.select("year").distinct().collect()) <= 1
     assert "PartitionFilters: [isnotnull(year" in touched._jdf.queryExecution().executedPlan().toString()
 
