@@ -89,6 +89,8 @@ JOBS: dict[str, Job] = {
     "observation_place_history": stations.run_observation_place_history,
     "monthly_rain_restatement": revisions.run_monthly_rain_restatement,
     "student_transcript": coursework.run_student_transcript,
+    "coursework_registry_load": coursework.run_coursework_registry_load,
+    "student_identity_merge": coursework.run_student_identity_merge,
     "rain_next_day_classifier": models.run_rain_next_day_classifier,
     "daily_max_temperature_regression": models.run_daily_max_temperature_regression,
     "station_climate_clusters": models.run_station_climate_clusters,

@@ -62,14 +62,19 @@ def check_predicate(df: DataFrame, rule: Column) -> DataFrame:
     return df.filter(~F.coalesce(rule, F.lit(True)))
 
 
+def with_broken_rules(df: DataFrame, rules: Mapping[str, Column], name: str = "broken_rules") -> DataFrame:
+    """``df`` with an array of the names of the rules that each row breaks; a null condition passes."""
+    broken = F.array(*[F.when(~cond, F.lit(rule)) for rule, cond in rules.items()])
+    return df.withColumn(name, F.filter(broken, lambda r: r.isNotNull()))
+
+
 def rule_violations(df: DataFrame, rules: Mapping[str, Column], keep: Sequence[str], name: str = "rule") -> DataFrame:
     """One row per input row and broken rule, in a single pass over ``df``.
 
     ``rules`` maps a rule name to its passing condition; a null condition passes. The broken
     rules of a row are gathered in an array and exploded.
     """
-    broken = F.array(*[F.when(~cond, F.lit(rule)) for rule, cond in rules.items()])
-    flagged = df.select(*keep, F.filter(broken, lambda r: r.isNotNull()).alias("_broken"))
+    flagged = with_broken_rules(df, rules, "_broken").select(*keep, "_broken")
     return flagged.filter(F.size("_broken") > 0).select(*keep, F.explode("_broken").alias(name))
 
 

@@ -12,22 +12,27 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from monsoon.functions.text import strip_spaces
 from monsoon.operators.integrity import (
     apply_defaults,
     check_foreign_key,
     check_unique,
     flag_repeated_keys,
     rule_violations,
+    with_broken_rules,
 )
 from monsoon.operators.joins import join_dimension
 from monsoon.operators.sequence import assign_sequence_ids
 from monsoon.schemas import ENROLLMENTS
 from monsoon.session import materialize, run_dir
+from monsoon.sources.catalog import new_database
 from monsoon.sources.tables import read_table
 
 NAME_MAX_CHARS = 50
 EMAIL_MAX_CHARS = 100
 COURSE_NAME_MAX_CHARS = 100
+DEPARTMENT_MAX_CHARS = 50
+GRADE_MAX_CHARS = 2
 CREDITS_MAX = 99
 #: Grade points of each grade that counts.
 GRADE_POINTS = {
@@ -188,6 +193,101 @@ def snapshot_restore(tables: dict[str, DataFrame], root: str, tag: str) -> DataF
     return out
 
 
+def load_registry(spark: SparkSession, database: str, students: DataFrame, courses: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Load the registry into tables of catalog ``database``; return ``table_name``, ``row_id`` and ``accepted`` of every row.
+
+    Accepted rows go to ``students``, ``courses`` and ``enrollments`` as they are, the others to
+    ``rejected_students`` and so on, with ``broken_rules``. Parents are loaded first, and an enrollment is accepted only if
+    its student and course were, so no accepted row points at a rejected one. All rows that share an id or email
+    are rejected.
+    """
+
+    def load(name: str, rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
+        columns = [c for c in rows.columns if not c.startswith("_")]
+        judged = materialize(with_broken_rules(rows, rules).select(*columns, "broken_rules"))
+        fits = F.size("broken_rules") == 0
+        judged.where(fits).select(*columns).write.format("parquet").saveAsTable(f"{database}.{name}")
+        judged.where(~fits).write.format("parquet").saveAsTable(f"{database}.rejected_{name}")
+        return judged.select(F.lit(name).alias("table_name"), F.col(columns[0]).alias("row_id"), fits.alias("accepted"))
+
+    def in_registry(rows: DataFrame, name: str, key: str) -> DataFrame:
+        accepted = spark.table(f"{database}.{name}").select(key, F.lit(True).alias(f"_known_{key}"))
+        return join_dimension(rows, accepted, key, "left")
+
+    unique_students = flag_repeated_keys(flag_repeated_keys(students, ["student_id"], "_same_id"), ["email"], "_same_email")
+    out = load(
+        "students",
+        unique_students,
+        {
+            "repeated_id": ~F.col("_same_id"),
+            "first_name_missing": F.col("first_name").isNotNull(),
+            "first_name_too_long": _not_longer("first_name", NAME_MAX_CHARS),
+            "last_name_missing": F.col("last_name").isNotNull(),
+            "last_name_too_long": _not_longer("last_name", NAME_MAX_CHARS),
+            "email_too_long": _not_longer("email", EMAIL_MAX_CHARS),
+            "repeated_email": ~F.col("_same_email"),
+        },
+    ).union(
+        load(
+            "courses",
+            flag_repeated_keys(courses, ["course_id"], "_same_id"),
+            {
+                "repeated_id": ~F.col("_same_id"),
+                "name_missing": F.col("course_name").isNotNull(),
+                "name_too_long": _not_longer("course_name", COURSE_NAME_MAX_CHARS),
+                "credits_out_of_range": F.col("credits").between(1, CREDITS_MAX),
+                "department_too_long": _not_longer("department", DEPARTMENT_MAX_CHARS),
+            },
+        )
+    )
+    rows = in_registry(in_registry(enrollments, "students", "student_id"), "courses", "course_id")
+    return out.union(
+        load(
+            "enrollments",
+            rows.select(*enrollments.columns, "_known_student_id", "_known_course_id"),
+            {
+                "student_not_accepted": F.col("student_id").isNull() | F.col("_known_student_id").isNotNull(),
+                "course_not_accepted": F.col("course_id").isNull() | F.col("_known_course_id").isNotNull(),
+                "grade_too_long": _not_longer("grade", GRADE_MAX_CHARS),
+            },
+        )
+    )
+
+
+def person_ids(students: DataFrame) -> DataFrame:
+    """``student_id`` and ``person_id``, the smallest id that belongs to the same person.
+
+    Ids belong to one person if they share an email (outer white space and case ignored), directly or through
+    others. The links are followed by asking, for every id and email, for the smallest id known so far; each round
+    also jumps to the id that the last one had reached, so long chains need few rounds.
+    """
+    email = F.lower(strip_spaces(F.col("email")))
+    held = students.select("student_id", F.when(email != "", email).alias("email")).distinct()
+    people = materialize(held.select("student_id").distinct().withColumn("person_id", F.col("student_id")))
+    links = materialize(held.where("email is not null"))
+    while True:
+        shared = links.join(people, "student_id").groupBy("email").agg(F.min("person_id").alias("person_id"))
+        near = links.join(shared, "email").select("student_id", "person_id")
+        # The person that an id belonged to so far moves along with it.
+        moved = people.join(near.withColumnRenamed("person_id", "next"), "student_id").select(F.col("person_id").alias("student_id"), "next")
+        lowest = people.union(near).union(moved.toDF("student_id", "person_id")).groupBy("student_id").agg(F.min("person_id").alias("person_id"))
+        jumped = lowest.select(F.col("student_id").alias("person_id"), F.col("person_id").alias("next"))
+        new = materialize(lowest.join(jumped, "person_id").select("student_id", F.col("next").alias("person_id")))
+        if new.join(people, ["student_id", "person_id"], "left_anti").isEmpty():
+            return new
+        people = new
+
+
+def merge_identities(students: DataFrame, enrollments: DataFrame, target: str) -> DataFrame:
+    """Write all enrollments to ``target`` with each student's id replaced by that of the person; return
+    ``student_id``, ``person_id`` and the number of ``enrollments`` that the id had. Unknown ids stay."""
+    people = person_ids(students)
+    moved = join_dimension(enrollments, people, "student_id", "left")
+    moved.withColumn("student_id", F.coalesce("person_id", "student_id")).select(*enrollments.columns).write.parquet(target)
+    counts = enrollments.groupBy("student_id").agg(F.count("*").alias("enrollments"))
+    return people.join(counts, "student_id", "left").fillna(0, ["enrollments"])
+
+
 # --- jobs over a data directory --------------------------------------------------------------
 
 
@@ -265,3 +365,15 @@ def run_coursework_snapshot_restore(spark: SparkSession, data_dir: str) -> DataF
 
 def run_student_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     return student_transcript(*(read_table(spark, data_dir, t) for t in ("students", "courses", "enrollments")))
+
+
+def run_coursework_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the registry into a fresh catalog database; return which rows it accepted."""
+    tables = [read_table(spark, data_dir, t) for t in ("students", "courses", "enrollments")]
+    return load_registry(spark, new_database(spark, "coursework-registry"), *tables)
+
+
+def run_student_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each student id, with all enrollments moved to one id in a fresh table."""
+    target = f"{run_dir(spark, 'student-identity-merge')}/enrollments"
+    return merge_identities(read_table(spark, data_dir, "students"), read_table(spark, data_dir, "enrollments"), target)

@@ -13,11 +13,8 @@ from monsoon.functions.dates import mdy_date
 from monsoon.operators.versions import balanced
 from monsoon.schemas import WEATHER_OBS
 from monsoon.sources.tables import typed
+from monsoon.sources.text import READ_EXACT_CSV
 
-#: Quoted text comes back as it was: spaces and line breaks stay, and null (nothing) differs from "".
-FEED_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "lineSep": "\n"}
-#: The reader turns an absent value into this mark and the mark into null; text never is just that.
-ABSENT = "\0"
 FEED_SCHEMA = T.StructType(
     WEATHER_OBS.fields + [T.StructField("obs_date", T.DateType()), T.StructField("unreadable", T.IntegerType())]
 )
@@ -59,7 +56,7 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
         if not {"location_id", "date_col"} <= set(names):
             raise ValueError(f"no station or date column in the header {header!r} of {files[0]}")
         schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
-        raw = spark.read.schema(schema).options(header=True, multiLine=True, nullValue=ABSENT, **FEED_OPTIONS).csv(files)
+        raw = spark.read.schema(schema).options(header=True, **READ_EXACT_CSV).csv(files)
         text = raw.select(
             *[(F.col(f"_{names.index(f.name)}") if f.name in names else F.lit(None).cast("string")).alias(f.name) for f in WEATHER_OBS.fields]
         )

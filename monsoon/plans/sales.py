@@ -15,10 +15,10 @@ from monsoon.operators.joins import join_dimension
 from monsoon.operators.merge import upsert_greatest
 from monsoon.operators.ranges import Bounds, labels_overlapping, range_label
 from monsoon.operators.topk import top_k_per_group
-from monsoon.operators.versions import read_version
+from monsoon.operators.versions import balanced, read_version
 from monsoon.schemas import PRODUCT_SALES
 from monsoon.session import materialize, run_dir
-from monsoon.sources.tables import read_table
+from monsoon.sources.tables import read_table, typed
 
 KEY = ["product_id", "sales_year", "country"]
 SALES_COLUMNS = [f.name for f in PRODUCT_SALES.fields]
@@ -137,6 +137,27 @@ def partition_report(range_table: DataFrame, bounds: Bounds = YEAR_RANGES, table
     )
 
 
+def fits_range_table(sales: DataFrame, bounds: Bounds = YEAR_RANGES) -> DataFrame:
+    """The sales rows that a year range accepts and whose country is not too long, with ``partition_name``."""
+    routed = sales.select(*SALES_COLUMNS, range_label(F.col("sales_year"), bounds).alias("partition_name"))
+    short = F.col("country").isNull() | (F.length("country") <= COUNTRY_MAX_CHARS)
+    return routed.where(F.col("partition_name").isNotNull() & short)
+
+
+def fill_catalog_table(spark: SparkSession, database: str, files: str, inserted: DataFrame, bounds: Bounds = YEAR_RANGES) -> str:
+    """Create the range-partitioned sales table in catalog ``database`` and fill it; return its full name.
+
+    It takes the rows of the Parquet ``files`` and then those ``inserted``. Rows that fit no partition or are
+    too long stay out and do not stop the load. A filter on ``partition_name`` reads only that partition.
+    """
+    table = f"{database}.{RANGE_TABLE.lower()}"
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PRODUCT_SALES.fields)
+    spark.sql(f"CREATE TABLE {table} ({columns}, partition_name string) USING parquet PARTITIONED BY (partition_name)")
+    for rows in (typed(spark.read.parquet(files), PRODUCT_SALES), inserted):
+        balanced(fits_range_table(rows, bounds), "partition_name").write.insertInto(table)
+    return table
+
+
 def table_row_counts(keyed_table: DataFrame, range_table: DataFrame) -> DataFrame:
     """Row counts of the keyed and the range-partitioned tables, stacked; an empty table
     still gives its row."""

@@ -8,6 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from monsoon.session import run_dir
+
+
+def new_database(spark: SparkSession, job: str) -> str:
+    """A new catalog database for one run of ``job``, with its tables in the shared folder; returns its name.
+
+    Tables in it have their usual names and never replace those of another run.
+    """
+    folder = run_dir(spark, job)
+    name = folder.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{_sql_text(folder)}'")
+    return name
+
 
 def register_files(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Register ``name`` over the files at ``path``, replacing an earlier definition.

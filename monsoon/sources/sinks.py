@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-
-#: Text comes back as it was: spaces stay, and null differs from empty text.
-AS_WRITTEN = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N", "escape": '"'}
+from monsoon.sources.text import EXACT_CSV, READ_EXACT_CSV
 
 
 def write_mode(replace: bool) -> str:
@@ -20,7 +18,7 @@ def write_mode(replace: bool) -> str:
 def csv_sink(df: DataFrame, path: str, header: bool = True, replace: bool = False) -> None:
     """Write ``df`` as CSV part files to ``path``; with ``replace`` an earlier output there is
     replaced, otherwise an existing ``path`` is an error."""
-    df.write.mode(write_mode(replace)).options(header=header, **AS_WRITTEN).csv(path)
+    df.write.mode(write_mode(replace)).options(header=header, **EXACT_CSV).csv(path)
 
 
 def csv_report_export(
@@ -32,9 +30,9 @@ def csv_report_export(
     brought into a single task so that the file holds them in order.
     """
     one = df.coalesce(1).sortWithinPartitions(*order)
-    one.write.mode(write_mode(replace)).options(header=header, **AS_WRITTEN).csv(path)
+    one.write.mode(write_mode(replace)).options(header=header, **EXACT_CSV).csv(path)
 
 
 def read_csv_result(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """Read a result written by :func:`csv_sink` or :func:`csv_report_export` back, typed."""
-    return spark.read.schema(schema).options(header=header, **AS_WRITTEN).csv(path)
+    return spark.read.schema(schema).options(header=header, **READ_EXACT_CSV).csv(path)
