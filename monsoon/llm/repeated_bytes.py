@@ -303,8 +303,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
     A null text is empty. Rows without an id repeat nothing and are repeated by nothing. Ids are
     expected to be unique. Other columns are ignored; an empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # Of equal texts only the first is searched: what the others share with it goes anyway, and what they
+    # share with later documents, it does too.
+    firsts = given.where("id is not null").groupBy(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")).agg(F.min("id").alias("id"))
     # each table is dealt once by its key, so that counting and joining read the same shuffle
+    dealt = given.repartition("id").join(firsts.select("id", F.lit(True).alias("first")), "id", "left")
+    texts = dealt.where("first or id is null").select("id", "text")
     anchors = (
         texts.where("id is not null")
         .mapInArrow(_anchor_rows(length), "anchor long, id long")
@@ -344,7 +349,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
         .agg(F.collect_list(F.struct((F.col("start") + F.col("span.start")).alias("a"), (F.col("start") + F.col("span.end")).alias("b"))).alias("spans"))
         .select("id", F.col("spans.a").alias("starts"), F.col("spans.b").alias("ends"))
     )
-    return texts.join(spans, "id", "left").mapInArrow(_apply, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    copy = F.col("first").isNull() & F.col("id").isNotNull() & (F.octet_length("text") >= length)
+    starts = F.when(copy, F.array(F.lit(0))).otherwise(F.col("starts")).alias("starts")
+    ends = F.when(copy, F.array(F.octet_length("text"))).otherwise(F.col("ends")).alias("ends")
+    return dealt.join(spans, "id", "left").select("id", "text", starts, ends).mapInArrow(_apply, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def run_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
