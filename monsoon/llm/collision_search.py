@@ -6,7 +6,9 @@ windows at once has collided often and is compared exactly. The windows widen st
 rehashing), so one index serves every search radius, until enough vectors have been compared.
 
 The nearest vectors are those with the largest inner product. One more coordinate gives all
-vectors of a block the same length, which turns that into a search for the smallest distance.
+vectors of an index the same length, which turns that into a search for the smallest distance. As that
+coordinate must not outweigh the others, vectors of unlike lengths are indexed apart, the longest first; an
+index whose longest vector cannot reach a query's present results is passed over.
 """
 
 from __future__ import annotations
@@ -23,7 +25,9 @@ BLOCK = 20_000
 LINES = 65
 #: Lines on which a vector must collide to be compared.
 COLLISIONS = 45
-#: At least so many vectors are compared: this share of a block, and so many for each one wanted.
+#: An index holds vectors up to this much shorter than its longest.
+SHORTER = 0.85
+#: At least so many vectors are compared: this share of an index, and so many for each one wanted.
 COMPARED = 0.12
 COMPARED_EACH = 20
 #: Each round widens the windows by this factor.
@@ -41,14 +45,14 @@ def spread_lines(dimensions: int, seed: int) -> np.ndarray:
 
 
 class CollisionIndex:
-    """Sorted projections of one block of vectors."""
+    """Sorted projections of vectors of similar length; ``compared`` is the share that is compared at least."""
 
-    def __init__(self, vectors: np.ndarray, seed: int = 8):
-        self.vectors = vectors
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, compared: float, lines: np.ndarray):
+        self.ids, self.vectors, self.compared = ids, vectors, compared
         norms = np.sqrt((vectors**2).sum(axis=1))
         self.longest = float(norms.max())
         rest = np.sqrt(np.maximum(self.longest**2 - norms**2, 0))
-        self.lines = spread_lines(vectors.shape[1] + 1, seed)
+        self.lines = lines
         places = self.lines @ np.column_stack([vectors, rest]).T
         self.order = np.argsort(places, axis=1)
         self.places = np.take_along_axis(places, self.order, axis=1)
@@ -56,7 +60,9 @@ class CollisionIndex:
     def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
         """Vectors that collide with ``query`` on enough lines, at least as many as wanted."""
         n = len(self.vectors)
-        enough = min(n, COMPARED_EACH * wanted + int(COMPARED * n))
+        enough = COMPARED_EACH * wanted + int(self.compared * n)
+        if enough >= n:
+            return np.arange(n)
         centre = self.lines[:, :-1] @ (query * (self.longest / np.sqrt((query**2).sum())))
         half = self.longest * FIRST_HALF
         low = np.array([np.searchsorted(p, c - half) for p, c in zip(self.places, centre)])
@@ -76,13 +82,34 @@ class CollisionIndex:
                 low[i], high[i] = a, b
             counts += np.bincount(np.concatenate(new), minlength=n)
 
-    def nearest(self, query: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the ``k`` nearest vectors found, without the query's own."""
-        found = self.candidates(query, k + 1)
-        found = found[ids[found] != own]
-        scores = (self.vectors[found] * query).sum(axis=1)
-        best = np.lexsort((ids[found], -scores))[:k]
-        return ids[found][best], scores[best]
+
+def indexes_by_length(ids: np.ndarray, vectors: np.ndarray, compared: float, seed: int = 8) -> list[CollisionIndex]:
+    """Indexes of vectors of similar length, from the longest to the shortest."""
+    lengths = np.sqrt((vectors**2).sum(axis=1))
+    order = np.argsort(-lengths, kind="stable")
+    lines = spread_lines(vectors.shape[1] + 1, seed)
+    out, start = [], 0
+    while start < len(order):
+        end = int(np.searchsorted(-lengths[order], -SHORTER * lengths[order[start]], side="right"))
+        out.append(CollisionIndex(ids[order[start:end]], vectors[order[start:end]], compared, lines))
+        start = end
+    return out
+
+
+def nearest(indexes: list[CollisionIndex], query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and inner products of the ``k`` nearest vectors found, without the query's own."""
+    ids, scores = np.zeros(0, np.int64), np.zeros(0)
+    length = np.sqrt((query**2).sum())
+    for index in indexes:
+        if len(scores) == k and length * index.longest * (1 + 1e-9) < scores[-1]:
+            break
+        found = index.candidates(query, k + 1)
+        found = found[index.ids[found] != own]
+        ids = np.concatenate([ids, index.ids[found]])
+        scores = np.concatenate([scores, (index.vectors[found] * query).sum(axis=1)])
+        best = np.lexsort((ids, -scores))[:k]
+        ids, scores = ids[best], scores[best]
+    return ids, scores
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -90,14 +117,13 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(column.flatten(), dtype=np.float64).reshape(len(column), -1)
 
 
-def _search(k: int):
+def _search(k: int, compared: float):
     def run(data: pa.Table, queries: pa.Table) -> pa.Table:
         out: list[list] = [[], [], []]
         if len(data) and len(queries):
-            ids = data["id"].to_numpy()
-            index = CollisionIndex(_matrix(data["vector"]))
+            indexes = indexes_by_length(data["id"].to_numpy(), _matrix(data["vector"]), compared)
             for own, query in zip(queries["id"].to_numpy(), _matrix(queries["vector"])):
-                near, scores = index.nearest(query, ids, own, k)
+                near, scores = nearest(indexes, query, own, k)
                 for x, y in zip(out, (np.full(len(near), own), near, scores)):
                     x.append(y)
         kinds = (np.int64, np.int64, np.float64)
@@ -106,15 +132,17 @@ def _search(k: int):
     return run
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, compared: float = COMPARED) -> DataFrame:
     """The ``k`` vectors with the largest inner product found for each query.
 
     Both tables have ``id`` (bigint) and ``vector`` (array of numbers). A query is not its own
     neighbour. Returns ``query_id``, ``rank`` from 1, ``id`` and ``score`` (the inner product in
-    double precision), ties by the smaller id.
+    double precision), ties by the smaller id. At least the share ``compared`` of each index is compared
+    exactly; with 1 no nearer vector is missed.
 
     Vectors that are null, empty, all zero, or that hold a null or a value that is not finite, take
-    no part. Vectors are compared with those of the same length only. Other columns are ignored.
+    no part. Vectors are compared with those of as many dimensions only. Rows that repeat an id are vectors of their
+    own. Other columns are ignored, and an empty table gives an empty result.
     """
     spoilt = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     sound = F.size("vector").cast("int") > 0
@@ -132,7 +160,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     keys = ["size", "data_block", "query_block"]
     left = dealt(vectors, "data_block", data_blocks, "query_block", query_blocks).groupBy(*keys)
     right = dealt(queries, "query_block", query_blocks, "data_block", data_blocks).groupBy(*keys)
-    found = left.cogroup(right).applyInArrow(_search(k), "query_id long, id long, score double")
+    found = left.cogroup(right).applyInArrow(_search(k, compared), "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
