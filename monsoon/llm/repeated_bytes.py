@@ -309,10 +309,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
     firsts = given.where("id is not null").groupBy(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")).agg(F.min("id").alias("id"))
     # each table is dealt once by its key, so that counting and joining read the same shuffle
     dealt = given.repartition("id").join(firsts.select("id", F.lit(True).alias("first")), "id", "left")
-    texts = dealt.where("first or id is null").select("id", "text")
+    # (a text is blanked, not filtered out, as a filter would move below the shuffle and make it another one)
+    texts = dealt.select("id", F.when(F.col("first"), F.col("text")).alias("text"))
     anchors = (
-        texts.where("id is not null")
-        .mapInArrow(_anchor_rows(length), "anchor long, id long")
+        texts.mapInArrow(_anchor_rows(length), "anchor long, id long")
         .where("anchor is not null and id is not null")
         .repartition("anchor")
     )
