@@ -34,31 +34,26 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
-def _filter_places(bits: int) -> Column:
-    return F.array(*[F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(bits)) for seed in (1, 2)])
+def id_filter(ids: DataFrame) -> tuple[Column, Callable[[pa.RecordBatch], pa.RecordBatch]]:
+    """A way to leave out most rows whose ``id`` is not among ``ids``, before a join moves them.
 
-
-def rows_that_may_be_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``id`` is not in ``ids``; none that is in it is lost.
-
-    A bit filter of bounded size (Bloom filter) is read by every task, so that rows nobody needs are
-    left out before a join moves them.
+    Returns a column to add as ``place``, and a function that drops such rows, and that column, from an Arrow batch. No row
+    whose id is among ``ids`` is lost. The bit filter behind it (a Bloom filter) has a bounded size.
     """
     bits = 1 << max(10, min(FILTER_BITS.bit_length() - 1, (16 * ids.count()).bit_length()))
-    place = ids.select(F.explode(_filter_places(bits)).alias("place"))
-    words = place.groupBy(F.shiftright("place", 5).alias("word")).agg(
+    places = F.array(*[F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(bits)) for seed in (1, 2)])
+    words = ids.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 5).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place & 31 AS int))")).alias("bits")
     ).toArrow()
     held = np.zeros(bits // 32, dtype=np.uint32)
     held[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = np.asarray(batch["place"].flatten()).reshape(-1, 2)
-            found = (held[places >> 5] >> (places & 31).astype(np.uint32) & 1).all(axis=1)
-            yield batch.drop_columns("place").filter(pa.array(found))
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        at = np.asarray(batch["place"].flatten()).reshape(-1, 2)
+        found = (held[at >> 5] >> (at & 31).astype(np.uint32) & 1).all(axis=1)
+        return batch.drop_columns("place").filter(pa.array(found))
 
-    return rows.withColumn("place", _filter_places(bits)).mapInArrow(run, rows.schema)
+    return places, keep
 
 
 def links_within(members: DataFrame, held: DataFrame, compare: Callable, most: int) -> DataFrame:

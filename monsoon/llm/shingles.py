@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from monsoon.llm import textbytes as tb
-from monsoon.llm.groups import links_within, rows_that_may_be_in, whole_groups
+from monsoon.llm.groups import id_filter, links_within, whole_groups
 from monsoon.session import run_dir
 
 
@@ -33,9 +33,9 @@ def shingle_sets(part: tb.Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(rows[new], np.arange(len(part) + 1))
 
 
-def _set_rows(size: int):
+def _set_rows(size: int, keep: Callable[[pa.RecordBatch], pa.RecordBatch]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(keep, batches):
             for part in tb.text_slices(batch["text"]):
                 hashes, limits = shingle_sets(part, size)
                 places = pa.py_buffer((limits * 8).astype(np.int32))
@@ -108,5 +108,6 @@ def confirmed_links(texts: DataFrame, members: DataFrame, size: int, percent: in
     """
     path = f"{run_dir(texts.sparkSession, 'shingle-sets')}/sets"
     schema = "id long, shingles binary"
-    rows_that_may_be_in(texts, members.select("id")).mapInArrow(_set_rows(size), schema).write.parquet(path)
+    place, keep = id_filter(members.select("id"))
+    texts.withColumn("place", place).mapInArrow(_set_rows(size, keep), schema).write.parquet(path)
     return links_within(members, texts.sparkSession.read.schema(schema).parquet(path), _links(percent), most)

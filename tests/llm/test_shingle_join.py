@@ -102,7 +102,8 @@ def test_trees_connect_every_similar_pair():
 
 def test_filter_keeps_every_row_asked_for(spark):
     rows = spark.range(20000).select("id", F.lit("x").alias("text"))
-    kept = {r.id for r in groups.rows_that_may_be_in(rows, rows.where("id % 50 = 0").select("id")).collect()}
+    place, keep = groups.id_filter(rows.where("id % 50 = 0").select("id"))
+    kept = {r.id for r in rows.withColumn("place", place).mapInArrow(lambda batches: map(keep, batches), rows.schema).collect()}
     assert set(range(0, 20000, 50)) <= kept and len(kept) < 1000
 
 
