@@ -87,6 +87,7 @@ JOBS: dict[str, Job] = {
     "location_dimension_load": ingest.run_location_dimension_load,
     "station_rename_history": stations.run_station_rename_history,
     "observation_place_history": stations.run_observation_place_history,
+    "weather_delivery_recall": revisions.run_weather_delivery_recall,
     "monthly_rain_restatement": revisions.run_monthly_rain_restatement,
     "student_transcript": coursework.run_student_transcript,
     "coursework_registry_load": coursework.run_coursework_registry_load,

@@ -19,13 +19,15 @@ from pyspark.sql import types as T
 from monsoon.functions.dates import mdy_date
 from monsoon.operators.merge import upsert_greatest
 from monsoon.operators.revisions import latest_per_key
-from monsoon.operators.versions import read_version
+from monsoon.operators.versions import read_version, write_version
 from monsoon.schemas import WEATHER_OBS
 from monsoon.session import run_dir
 from monsoon.sources.tables import read_table
 
 KEY = ["location_id", "obs_date"]
 REVISION_ORDER = ["ingested_at", "source_file"]
+#: Stands in a reading for "no value"; a file that holds one was made from unchecked data.
+NO_READING = -999
 CLEAN_COLUMNS = [f.name for f in WEATHER_OBS.fields] + ["obs_date"]
 
 
@@ -76,6 +78,47 @@ def read_clean(spark: SparkSession, target: str) -> DataFrame:
     return (spark.createDataFrame([], schema) if clean is None else clean).select(*CLEAN_COLUMNS)
 
 
+def faulty_files(weather: DataFrame) -> DataFrame:
+    """The landing files with a row whose rain or mean temperature is the mark for "no value"."""
+    bad = (F.col("precipitation_sum") == NO_READING) | (F.col("temperature_2m_mean") == NO_READING)
+    return weather.where(bad).select("source_file").distinct()
+
+
+def recall_deliveries(weather: DataFrame, files: DataFrame, target: str, withdrawn: str) -> DataFrame:
+    """Withdraw all rows of ``files`` from the clean table at ``target``, so that the revisions they had replaced return.
+
+    ``weather`` has every landed row. The withdrawn ones are kept at ``withdrawn``. Returns each station-day whose latest
+    revision came from a recalled file, with what now stands in its place: nulls if the day is gone. Recalling the same
+    files again changes nothing.
+    """
+    recalled = files.select("source_file", F.lit(True).alias("recalled")).distinct()
+    marked = weather.join(recalled, "source_file", "left").select(*weather.columns, "recalled")
+    marked.where("recalled").drop("recalled").write.parquet(withdrawn)
+    # The mark stands last, and rows of one file share it, so it decides no order.
+    rest = [c for c in weather.columns if c not in KEY and c not in REVISION_ORDER]
+    revision = F.struct(*REVISION_ORDER, *rest, "recalled")
+    days = keyed_observations(marked).groupBy(*KEY).agg(
+        F.max(revision).alias("before"), F.max(F.when(F.col("recalled").isNull(), revision)).alias("after")
+    )
+    left = days.where("after is not null").select(*KEY, "after.*", F.year("obs_date").alias("year"))
+    write_version(left.select(*CLEAN_COLUMNS, "year"), target, "year", whole=True)
+    return days.where("before.recalled").select(
+        *KEY,
+        F.col("before.source_file").alias("recalled_file"),
+        F.col("after.source_file").alias("restored_file"),
+        F.col("after.ingested_at").alias("restored_at"),
+        F.col("after.temperature_2m_max").alias("temperature_2m_max"),
+        F.col("after.precipitation_sum").alias("precipitation_sum"),
+    )
+
+
+def run_weather_delivery_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every landed row into a fresh clean table, then recall the files with unchecked readings."""
+    out, weather = run_dir(spark, "weather_delivery_recall"), read_table(spark, data_dir, "weather_obs")
+    merge_into_target(spark, weather, f"{out}/clean")
+    return recall_deliveries(weather, faulty_files(weather), f"{out}/clean", f"{out}/withdrawn")
+
+
 def run_weather_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every landed row into a fresh keyed table and return the table as read back."""
     target = run_dir(spark, "weather_latest_revision")

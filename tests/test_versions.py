@@ -4,9 +4,11 @@ import glob
 import os
 
 
+from pyspark.sql import functions as F
+
 from monsoon.operators.merge import upsert_greatest
 from monsoon.operators.versions import read_version, write_version
-from monsoon.plans import ingest
+from monsoon.plans import ingest, revisions
 from monsoon.session import run_dir
 from monsoon.sources.tables import read_table
 
@@ -48,6 +50,24 @@ def test_a_landing_that_stopped_is_landed_again(spark, odd_dir):
     assert ingest.read_ingested(spark, target).count() == raw.count()
 
 
+def test_recalled_files_give_way_to_the_revisions_they_replaced(spark, odd_dir):
+    weather = read_table(spark, odd_dir, "weather_obs")
+    out, faulty = run_dir(spark, "recall"), revisions.faulty_files(weather)
+    revisions.merge_into_target(spark, weather, f"{out}/clean")
+    before = revisions.weather_latest_revision(weather)
+    kept = weather.join(faulty, "source_file", "left_anti").select(*weather.columns)
+    want = revisions.weather_latest_revision(kept)
+    for i in range(2):  # recalling again changes nothing
+        report = revisions.recall_deliveries(weather, faulty, f"{out}/clean", f"{out}/withdrawn-{i}")
+        clean = revisions.read_clean(spark, f"{out}/clean")
+        assert clean.exceptAll(want).isEmpty() and want.exceptAll(clean).isEmpty()
+        assert spark.read.parquet(f"{out}/withdrawn-{i}").count() == weather.count() - kept.count() > 0
+        key = ["location_id", "obs_date"]
+        old = before.join(faulty, "source_file").select(*key, F.col("source_file").alias("recalled_file"))
+        new = want.select(*key, "source_file", "ingested_at", "temperature_2m_max", "precipitation_sum")
+        assert sorted(map(tuple, report.collect()), key=repr) == sorted(map(tuple, old.join(new, key, "left").collect()), key=repr)
+
+
 def test_versions_start_empty_and_are_replaced_as_a_whole(spark):
     table = run_dir(spark, "versions")
     some = spark.createDataFrame([(1, 1, 2001), (2, 1, 2002)], SCHEMA)
