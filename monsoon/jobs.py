@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from monsoon.models import weather as models
-from monsoon.plans import climate, coursework, flat, ingest, quality, revisions, sales, stations, storage, weather
+from monsoon.plans import climate, coursework, drought, flat, ingest, network, quality, revisions, sales, stations, storage, weather
 from monsoon.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -62,6 +62,11 @@ JOBS: dict[str, Job] = {
     "station_monthly_completeness": climate.run_station_monthly_completeness,
     "district_water_balance": climate.run_district_water_balance,
     "rain_onset_day": climate.run_rain_onset_day,
+    "drought_index_3month": drought.run_drought_index_3month,
+    "soil_water_balance": drought.run_soil_water_balance,
+    "neighbour_temperature_check": network.run_neighbour_temperature_check,
+    "station_temperature_breaks": network.run_station_temperature_breaks,
+    "monthly_rain_map": network.run_monthly_rain_map,
     "sales_table_load": sales.run_sales_table_load,
     "sales_primary_key_violations": sales.run_sales_primary_key_violations,
     "sales_range_partition_load": sales.run_sales_range_partition_load,
