@@ -153,16 +153,19 @@ def compare_copies(name: str, source: DataFrame, restored: DataFrame) -> DataFra
     """One row: ``name``, rows of each copy, and whether they are equal as multisets of rows
     with the same schema (nulls and repeats kept).
 
-    Both copies are stacked with a side tag and grouped on every column, so one shuffle counts
-    each distinct row on both sides; the copies are identical when every count agrees.
+    Each copy is reduced to its row count and two sums of 64-bit row hashes, which no order of rows
+    changes, so no row is moved. Copies that differ agree in all three by a chance of about 2^-128.
     """
     if restored.schema == source.schema:
-        stacked = source.withColumn("_src", F.lit(1)).unionByName(restored.withColumn("_src", F.lit(0)))
-        per_row = stacked.groupBy(*source.columns).agg(F.sum("_src").alias("_a"), F.sum(1 - F.col("_src")).alias("_b"))
-        summary = per_row.agg(
-            F.sum("_a").alias("exported_rows"),
-            F.sum("_b").alias("restored_rows"),
-            (F.count_if(F.col("_a") != F.col("_b")) == 0).alias("identical"),
+        # a null leaves Spark's hash as it was, so which values are null is hashed too
+        row = [*[F.isnull(c) for c in source.columns], *source.columns]
+        hashes = [F.xxhash64(F.lit(seed), *row).cast("decimal(38,0)").alias(name) for seed, name in ((1, "h"), (2, "g"))]
+        stacked = source.select(F.lit(1).alias("side"), *hashes).unionByName(restored.select(F.lit(-1).alias("side"), *hashes))
+        balance = lambda name: F.coalesce(F.sum(F.col("side") * F.col(name)), F.lit(0)) == 0
+        summary = stacked.agg(
+            F.count_if(F.col("side") > 0).alias("exported_rows"),
+            F.count_if(F.col("side") < 0).alias("restored_rows"),
+            (balance("h") & balance("g") & (F.coalesce(F.sum("side"), F.lit(0)) == 0)).alias("identical"),
         )
     else:
         sides = source.select(F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
