@@ -21,6 +21,8 @@ from monsoon.sources.tables import read_table
 
 #: Labelled documents that the network learns from, at most.
 LEARN_DOCS = 3000
+#: Longer texts are left out of learning, which bounds what it holds in memory.
+LEARN_BYTES = 100_000
 HIDDEN = 6
 WINDOW = 32
 BATCH = 256
@@ -197,9 +199,10 @@ def held_out(id_col: str) -> F.Column:
 
 
 def learn(docs: DataFrame) -> ByteNetwork:
-    """Train on at most ``LEARN_DOCS`` labelled documents that are not held out, picked by a hash
-    of their ids."""
+    """Train on at most ``LEARN_DOCS`` labelled documents of at most ``LEARN_BYTES`` that are not
+    held out, picked by a hash of their ids."""
     able = docs.where(~held_out("doc_id")).where("lang is not null and trim(text) <> ''")
+    able = able.where(F.octet_length("text") <= LEARN_BYTES)
     chosen = able.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN_DOCS)  # ids first, texts after
     rows = able.join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", "lang", "text").collect()
     rows.sort(key=lambda r: r.doc_id)

@@ -1,8 +1,8 @@
 """Web pages as WARC archives, and a reader that salvages damaged ones.
 
 Each record is compressed as a gzip member of its own, so that damage to one leaves the others
-readable. Spark's text writer writes the members: a record is one row. The reader checks each record's version line, header and length. When
-a check fails it looks for the next version line, or in a compressed archive for the next member
+readable. Spark's text writer writes the archives: each is one row. The reader checks each record's
+version line, header and length. When a check fails it looks for the next version line, or in a compressed archive for the next member
 that unpacks, goes on from there, and reports the bytes in between as a gap. Records before the damage
 in a compressed member are read too.
 """
@@ -25,12 +25,12 @@ from monsoon.sources.tables import read_table
 VERSION = "WARC/1.1"
 #: Payloads shorter than this are always stored in full.
 LEAST_SHARED = 1000
-#: Archives are closed after this many records, so that one fits in a task.
-RECORDS_PER_FILE = 1000
+#: Archives are closed at about this many bytes, so that one fits in a task.
+FILE_BYTES = 16 << 20
 _BREAK = "\r\n"
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d\r\n")
 _GZIP = b"\x1f\x8b\x08"
-#: Ends each member in place of a line separator. A member ends with its plain length, whose last
+#: Ends the last member in place of a line separator. A member ends with its plain length, whose last
 #: byte is zero below 16 MB.
 _MEMBER_END = "\0"
 _CHUNK = 1 << 12
@@ -44,23 +44,36 @@ def _http_head(length) -> F.Column:
     )
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each record as a gzip member without its last byte, which is always ``_MEMBER_END``."""
-    for batch in batches:
-        for record in batch["record"]:
-            member = gzip.compress(record.as_buffer(), mtime=0)
-            if member[-1]:  # an empty member behind a long one ends with a zero
-                member += gzip.compress(b"", mtime=0)
-            yield pa.RecordBatch.from_arrays([pa.array([member[:-1]], type=pa.binary())], ["member"])
+def _packed(file_bytes: int):
+    """The content of one archive a row, without its last byte: each record as a gzip member that
+    ends with ``_MEMBER_END``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive = bytearray()
+        row = lambda: pa.RecordBatch.from_arrays([pa.array([bytes(archive[:-1])], type=pa.binary())], ["archive"])
+        for batch in batches:
+            for record in batch["record"]:
+                member = gzip.compress(record.as_buffer(), mtime=0)
+                if member[-1]:  # an empty member behind a long one ends with a zero
+                    member += gzip.compress(b"", mtime=0)
+                if archive and len(archive) + len(member) > file_bytes:
+                    yield row()
+                    archive.clear()
+                archive += member
+        if archive:
+            yield row()
+
+    return run
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC files to the new folder ``path``,
-    each record a gzip member.
+    each record a gzip member. A file holds up to ``file_bytes``, or one longer record.
 
     Of pages with equal payloads of at least ``LEAST_SHARED`` bytes, the one with the largest id is
     stored, and the others as revisits that refer to it. A null ``html`` is an empty payload; line
-    breaks in a url become %0A and %0D. Other columns are ignored.
+    breaks in a url become %0A and %0D. Other columns are ignored. Repeated rows are written as often
+    as they occur, and an empty table gives an archive folder without records.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html")).select(
@@ -99,9 +112,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
         body,
         F.lit(_BREAK * 2),
     )
-    members = rows.select(record.cast("binary").alias("record")).mapInArrow(_packed, "member binary")
-    members.select(F.col("member").cast("string").alias("value")).write.option("lineSep", _MEMBER_END).option(
-        "maxRecordsPerFile", RECORDS_PER_FILE
+    archives = rows.select(record.cast("binary").alias("record")).mapInArrow(_packed(file_bytes), "archive binary")
+    archives.select(F.col("archive").cast("string").alias("value")).write.option("lineSep", _MEMBER_END).option(
+        "maxRecordsPerFile", 1
     ).option("compression", "none").text(path)
 
 

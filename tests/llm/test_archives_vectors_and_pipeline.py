@@ -133,3 +133,18 @@ def test_pipeline_stages_keep_columns(spark, sf_tiny):
             assert docs.columns == columns
     assert counts == sorted(counts, reverse=True) and 0 < counts[-1] < counts[0]
     assert corpus_pipeline.run(spark, sf_tiny).count() == counts[-1]
+
+
+def test_archives_are_closed_by_bytes(spark):
+    df, _ = pages(spark)
+    path = run_dir(spark, "test-archive")
+    clashing = df.coalesce(1).selectExpr("*", "'x' as record", "'y' as digest", "'z' as kept", "0 as length")
+    web_archive.write_archives(clashing, path, file_bytes=1000)
+    assert len(list(Path(path.removeprefix("file:")).glob("part-*"))) > 2
+    assert web_archive.read_archives(spark, path).count() == df.count()
+
+
+def test_an_empty_table_gives_archives_without_records(spark):
+    path = run_dir(spark, "test-archive")
+    web_archive.write_archives(pages(spark)[0].where("false"), path)
+    assert web_archive.read_archives(spark, path).count() == 0
