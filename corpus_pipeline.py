@@ -3,6 +3,9 @@
 Each stage is a function of ``(spark, docs, data_dir)``. What it returns is written as Parquet and
 read again as the next stage's ``docs``, so a lost executor never sends the work further back than
 one stage. All stages but the last return the columns of ``documents``.
+
+Documents without text are near-duplicates of none and pass every stage, as do empty ones; from the
+third stage on their text is empty. Rows that share an id are kept or dropped together.
 """
 
 from __future__ import annotations
