@@ -139,7 +139,7 @@ def test_archives_are_closed_by_bytes(spark):
     df, _ = pages(spark)
     path = run_dir(spark, "test-archive")
     clashing = df.coalesce(1).selectExpr("*", "'x' as record", "'y' as digest", "'z' as kept", "0 as length")
-    web_archive.write_archives(clashing, path, file_bytes=1000)
+    web_archive.write_archives(clashing, path, file_bytes=300)
     assert len(list(Path(path.removeprefix("file:")).glob("part-*"))) > 2
     assert web_archive.read_archives(spark, path).count() == df.count()
 
