@@ -67,6 +67,7 @@ JOBS: dict[str, Job] = {
     "neighbour_temperature_check": network.run_neighbour_temperature_check,
     "station_temperature_breaks": network.run_station_temperature_breaks,
     "monthly_rain_map": network.run_monthly_rain_map,
+    "heavy_rain_events": network.run_heavy_rain_events,
     "sales_table_load": sales.run_sales_table_load,
     "sales_primary_key_violations": sales.run_sales_primary_key_violations,
     "sales_range_partition_load": sales.run_sales_range_partition_load,

@@ -1,13 +1,13 @@
-"""The nearest neighbours of places on the Earth, without comparing all with all."""
+"""Places near each other on the Earth, without comparing all with all."""
 
 from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monsoon.functions.sphere import great_circle_km, unit_vector
+from monsoon.functions.sphere import EARTH_RADIUS_KM, great_circle_km, unit_vector
 
 #: Cells of level 0 hold half the Earth's diameter and more; each further level halves their side, down to 12 m.
 DEEPEST = 20
@@ -15,6 +15,29 @@ _PLACE = ["latitude", "longitude"]
 _CELL = ["level", "x", "y", "z"]
 
 
+def cube(side_km: float) -> Column:
+    """The cube of ``side_km`` that holds the place at ``latitude`` and ``longitude``."""
+    place = unit_vector(F.col("latitude"), F.col("longitude"))
+    return F.struct(*[F.floor(c * (EARTH_RADIUS_KM / side_km)).alias(n) for n, c in zip("xyz", place)])
+
+
+def places_within(places: DataFrame, id_col: str, radius_km: float) -> DataFrame:
+    """Each two places of ``places`` at most ``radius_km`` apart: ``id_col`` and the greater id ``neighbour``.
+
+    ``places`` has one row per ``id_col`` with ``latitude`` and ``longitude``, none of them null. Only places
+    in the same or in touching cubes of that side are compared.
+    """
+    cells = places.select(id_col, *_PLACE, cube(radius_km).alias("cell"))
+    around = F.array(*[
+        F.struct(*[(F.col(f"cell.{n}") + d).alias(n) for n, d in zip("xyz", step)]) for step in product((-1, 0, 1), repeat=3)
+    ])
+    others = cells.select(
+        F.col(id_col).alias("neighbour"), *[F.col(c).alias(f"_{c}") for c in _PLACE], F.explode(around).alias("cell")
+    )
+    near = great_circle_km(*[F.col(c) for c in (*_PLACE, *[f"_{c}" for c in _PLACE])]) <= radius_km
+    return cells.join(others, "cell").where((F.col(id_col) < F.col("neighbour")) & near).select(id_col, "neighbour")
+
+
 def nearest_places(places: DataFrame, id_col: str, k: int) -> DataFrame:
     """The ``k`` nearest other places (all, if fewer) of each place in ``places``.
 

@@ -1,4 +1,4 @@
-"""The stations as a network: checks against neighbours, breaks in a record, and rain between stations.
+"""The stations as a network: checks against neighbours, breaks in a record, rain between stations, and rain events.
 
 All analyses read the clean latest-revision table (one row per station and day).
 """
@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monsoon.functions.sphere import EARTH_RADIUS_KM, great_circle_km
-from monsoon.operators.nearest import nearest_places
+from monsoon.operators.components import connected_components
+from monsoon.operators.nearest import cube, nearest_places, places_within
+from monsoon.operators.runs import day_runs
 from monsoon.plans.revisions import weather_latest_revision
-from monsoon.session import run_dir
+from monsoon.session import materialize, run_dir
 from monsoon.sources.tables import read_table
 
 #: The island's bounds in tenths of a degree: south, north, west, east.
@@ -154,6 +156,51 @@ def monthly_rain_map(
     return cells.select("lat_tenths", "lon_tenths", "year", "month", "stations", within.alias("rain_per_day"))
 
 
+def heavy_rain_events(latest: DataFrame, locations: DataFrame, least_mm: float = 50.0, radius_km: float = 50.0) -> DataFrame:
+    """Rain events that can flood: heavy days joined across neighbouring stations and adjoining days.
+
+    Two heavy days (``least_mm`` or more) belong together if they are at most a day and ``radius_km``
+    apart, directly or through others. Stations without a position are left out. An event is named by
+    its ``first_day`` and the smallest station with heavy rain on it.
+
+    All stations in a cube of half the radius are in reach of each other, so a run of days with heavy
+    rain in one cube is joined beforehand. Single stations are compared only between cubes, and only
+    the runs are followed from link to link.
+    """
+    places = materialize(station_positions(locations).withColumn("cell", cube(radius_km / 2)))
+    rain = latest.where(F.col("precipitation_sum") >= least_mm).select("location_id", "obs_date", "precipitation_sum")
+    heavy = materialize(rain.join(places.select("location_id", "cell"), "location_id"))
+    runs = day_runs(heavy.select("cell", "obs_date").distinct(), "cell", "obs_date", F.lit(True))
+    # written before use, so that a repeated task cannot number them anew
+    runs = materialize(runs.withColumn("run", F.monotonically_increasing_id()))
+    dated = runs.select("cell", "run", F.explode(F.sequence("start_day", "end_day")).alias("obs_date"))
+    heavy = materialize(heavy.join(dated, ["cell", "obs_date"]).drop("cell"))
+    cell_of = places.select("location_id", "cell")
+    between_cells = (
+        places_within(places, "location_id", radius_km)
+        .join(cell_of, "location_id")
+        .join(cell_of.toDF("neighbour", "other_cell"), "neighbour")
+        .where("cell <> other_cell")
+        .select("location_id", "neighbour")
+    )
+    adjoining = F.explode(F.array(*[F.date_add("obs_date", d) for d in (-1, 0, 1)]))
+    reached = heavy.join(between_cells, "location_id").select("run", F.col("neighbour").alias("location_id"), adjoining.alias("obs_date"))
+    links = reached.join(heavy.withColumnRenamed("run", "other"), ["location_id", "obs_date"]).select("run", "other")
+    joined = connected_components(links).toDF("run", "event")
+    first = F.min(F.struct("obs_date", "location_id"))
+    events = heavy.join(joined, "run", "left").groupBy(F.coalesce("event", "run").alias("event")).agg(
+        first.alias("first"),
+        F.max("obs_date").alias("last_day"),
+        F.count("*").alias("station_days"),
+        F.count_distinct("location_id").alias("stations"),
+        F.max("precipitation_sum").alias("peak_precipitation"),
+    )
+    return events.select(
+        F.col("first.obs_date").alias("first_day"), F.col("first.location_id").alias("first_location_id"),
+        "last_day", "station_days", "stations", "peak_precipitation",
+    )
+
+
 # --- jobs over a data directory --------------------------------------------------------------
 
 
@@ -178,3 +225,7 @@ def run_station_temperature_breaks(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_monthly_rain_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_rain_map(_latest(spark, data_dir), read_table(spark, data_dir, "locations"))
+
+
+def run_heavy_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return heavy_rain_events(_latest(spark, data_dir), read_table(spark, data_dir, "locations"))

@@ -11,7 +11,7 @@ import pytest
 
 from monsoon.functions.distributions import gamma_tails
 from monsoon.jobs import JOBS
-from monsoon.operators.nearest import nearest_places
+from monsoon.operators.nearest import nearest_places, places_within
 from monsoon.plans import drought, network
 from monsoon.plans.revisions import weather_latest_revision
 from monsoon.sources.tables import read_table
@@ -64,6 +64,61 @@ def test_gamma_tails_match_integration(shape):
     assert gamma_tails(np.array([1.0]), np.array([30.0]))[1][0] == pytest.approx(math.exp(-30), rel=1e-10)
 
 
+@pytest.mark.parametrize("radius", [0.5, 50.0, 3000.0])
+def test_places_within_match_comparing_all(spark, radius):
+    places = made_up_places()
+    df = spark.createDataFrame([(i, *p) for i, p in places.items()], "id long, latitude double, longitude double")
+    got = [tuple(r) for r in places_within(df, "id", radius).collect()]
+    assert sorted(got) == [(i, j) for i, p in places.items() for j, q in places.items() if i < j and km(p, q) <= radius]
+
+
+def rain_events(days, places):
+    """Events by comparing all heavy days of adjoining dates: ``days`` maps (station, day) to rain."""
+    heavy = {k: v for k, v in days.items() if v is not None and v >= 50 and k[0] in places}
+    by_day = defaultdict(list)
+    for station, day in heavy:
+        by_day[day].append(station)
+    left, events = set(heavy), set()
+    while left:
+        event, todo = [], [left.pop()]
+        while todo:
+            station, day = todo.pop()
+            event.append((day, station))
+            for other_day in (day + dt.timedelta(d) for d in (-1, 0, 1)):
+                for other in by_day[other_day]:
+                    if (other, other_day) in left and km(places[station], places[other]) <= 50:
+                        left.remove((other, other_day))
+                        todo.append((other, other_day))
+        events.add((*min(event), max(event)[0], len(event), len({s for _, s in event}), max(heavy[s, d] for d, s in event)))
+    return events
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_rain_events_follow_their_definition(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    latest = weather_latest_revision(read_table(spark, data_dir, "weather_obs"))
+    days = {(r[0], r[1]): r[2] for r in latest.select("location_id", "obs_date", "precipitation_sum").collect()}
+    places = {}
+    for r in read_table(spark, data_dir, "locations").collect():
+        if r.latitude is not None and r.longitude is not None:
+            places[r.location_id] = min(places.get(r.location_id, (91, 0)), (r.latitude, r.longitude))
+    got = [tuple(r) for r in JOBS["heavy_rain_events"](spark, data_dir).collect()]
+    assert len(got) == len(set(got)) and set(got) == rain_events(days, places)
+
+
+def test_rain_events_of_invented_storms(spark):
+    """A storm that wanders along a chain of stations, one elsewhere on the same days, and dry days."""
+    rng = random.Random(3)
+    places = {i: (6 + 0.1 * i + rng.uniform(-0.2, 0.2), 80 + rng.uniform(-0.3, 0.3)) for i in range(1, 40)} | {99: (-40.0, 10.0)}
+    start = dt.date(2020, 5, 1)
+    days = {(i, start + dt.timedelta(d)): rng.choice([None, 3.0, 49.9, 50.0, 120.5]) for i in places for d in range(0, 40, 1 + i % 3)}
+    latest = spark.createDataFrame([(*k, v) for k, v in days.items()], "location_id long, obs_date date, precipitation_sum double")
+    locations = spark.createDataFrame([(i, *p) for i, p in places.items()], "location_id long, latitude double, longitude double")
+    got = {tuple(r) for r in network.heavy_rain_events(latest, locations).collect()}
+    assert got == rain_events(days, places) and len(got) > 2
+    assert network.heavy_rain_events(latest.limit(0), locations).count() == 0
+
+
 def test_drought_index_follows_its_definition(spark, sf_small):
     latest = weather_latest_revision(read_table(spark, sf_small, "weather_obs"))
     rain = defaultdict(int)
