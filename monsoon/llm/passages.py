@@ -1,11 +1,15 @@
-"""Repeated passages: factors of each document that earlier documents hold, by indexed phrases.
+"""Repeated passages: relative Lempel-Ziv parsing of each document against the first uses of all text.
 
-A document is read as a series of factors, each copied from a reference document with a smaller
-id. The reference side is an index of phrases of ``length`` words, dealt over the cluster by
-phrase hash, that names for each phrase the first document holding it. Every phrase is looked up in
-its own right, and every word under a found one is a repeated word. A factor is a run of found
-phrases with the same first document. It may join separate places of that document, and a long copy
-is split where a still earlier document shares a part of it.
+The reference is the corpus without its repeats: for each phrase of ``length`` words, the place in the
+document with the smallest id that holds it. Stretches of neighbouring first places form the reference
+blocks. The index of their phrases is dealt over the cluster by phrase hash, so every document is parsed
+against every block, and no task holds a block as text.
+
+A document is cut greedily into factors: a factor opens at a phrase that the index knows and goes on
+for as long as the document and the block agree. As each phrase stands in one place of the reference,
+that is the longest match there is. Factors of at least one phrase are repeated passages. A phrase
+that reaches over the end of a factor belongs to another block; it opens a factor of its own, which
+overlaps the last one, so no repeat is lost where two factors meet.
 
 Most phrases occur once. To keep them out of the index, each phrase is first named by its
 anchor, the smallest hash of its ``ANCHOR_WORDS``-word parts: neighbouring phrases share one, and
@@ -15,6 +19,7 @@ equal phrases have equal anchors. Only phrases whose anchor occurs in two docume
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -90,41 +95,61 @@ def _phrase_rows(length: int):
                 kept = matches_in_row(anchors, rows, *flat_lists(batch["anchors"], part)) >= 0
                 first, rows = first[kept], rows[kept]
                 hashes = tb.range_hashes(words.hashes, first, first + length)
+                places = (first - words.rows[rows]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [tb.signed(hashes), tb.pick(batch["id"], part.first + rows)], ["phrase", "id"]
+                    [tb.signed(hashes), tb.pick(batch["id"], part.first + rows), pa.array(places)], ["phrase", "id", "place"]
                 )
 
     return run
 
 
-def covered(first: np.ndarray, length: int, n: int) -> np.ndarray:
-    """Which of ``n`` positions lie under a run of ``length`` that starts at one of ``first``."""
-    steps = np.zeros(n + 1, dtype=np.int64)
-    np.add.at(steps, first, 1)
-    np.add.at(steps, first + length, -1)
-    return np.cumsum(steps[:-1]) > 0
+_FACTOR = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("reference", pa.int64()), ("place", pa.int32())])
+_FACTORS = "array<struct<start:int,length:int,reference:bigint,place:int>>"
+
+
+@dataclass
+class Factors:
+    """Copied runs of words: first word and the one after the last, row, and the document and word copied from."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    rows: np.ndarray
+    references: np.ndarray
+    places: np.ndarray
 
 
-_FACTOR = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("reference", pa.int64())])
-_FACTORS = "array<struct<start:int,length:int,reference:bigint>>"
+def parse(first: np.ndarray, rows: np.ndarray, references: np.ndarray, places: np.ndarray, length: int) -> Factors:
+    """Greedy factors from the phrases that the index knows, in order: the first word of each, its row,
+    and the document and word where the reference has it. A factor goes on while both sides move by one word."""
+    opens = np.ones(len(first), dtype=bool)
+    opens[1:] = (
+        (np.diff(first) != 1) | (np.diff(places) != 1) | (references[1:] != references[:-1]) | (rows[1:] != rows[:-1])
+    )
+    at = np.flatnonzero(opens)
+    last = np.append(at[1:], len(first))[: len(at)] - 1
+    return Factors(first[at], first[last] + length, rows[at], references[at], places[at])
+
+
+def in_factors(factors: Factors, n: int) -> np.ndarray:
+    """Which of ``n`` words lie in a factor."""
+    steps = np.zeros(n + 1, dtype=np.int64)
+    np.add.at(steps, factors.starts, 1)
+    np.add.at(steps, factors.ends, -1)
+    return np.cumsum(steps[:-1]) > 0
 
 
-def _factor_lists(words: tb.Words, first: np.ndarray, refs: np.ndarray, length: int, n: int) -> pa.Array:
-    """Greedy factors of each row from its found phrases and their reference documents."""
-    rows = tb.row_of(words.rows, first)
-    new = np.ones(len(first), dtype=bool)
-    new[1:] = (np.diff(first) != 1) | (refs[1:] != refs[:-1]) | (rows[1:] != rows[:-1])
-    opens = np.flatnonzero(new)
-    sizes = np.diff(np.append(opens, len(first))) + length - 1
+def _factor_lists(words: tb.Words, factors: Factors, n: int) -> pa.Array:
+    """The factors of each of ``n`` rows, counted in words of the row."""
     values = pa.StructArray.from_arrays(
         [
-            pa.array((first[opens] - words.rows[rows[opens]]).astype(np.int32)),
-            pa.array(sizes.astype(np.int32)),
-            pa.array(refs[opens].astype(np.int64)),
+            pa.array((factors.starts - words.rows[factors.rows]).astype(np.int32)),
+            pa.array((factors.ends - factors.starts).astype(np.int32)),
+            pa.array(factors.references.astype(np.int64)),
+            pa.array(factors.places.astype(np.int32)),
         ],
         fields=list(_FACTOR),
     )
-    limits = np.searchsorted(rows[opens], np.arange(n + 1))
+    limits = np.searchsorted(factors.rows, np.arange(n + 1))
     return pa.ListArray.from_arrays(pa.array(limits.astype(np.int32)), values)
 
 
@@ -135,14 +160,14 @@ def _apply(length: int):
                 words = tb.find_words(part, tb.NOT_SPACE)
                 counts = np.diff(words.rows)
                 found, found_rows = flat_lists(batch["phrases"], part)
-                refs, _ = flat_lists(batch["refs"], part)
-                keep = np.ones(len(part.data), dtype=bool)
-                first, lead = np.zeros(0, np.int64), np.zeros(0, np.int64)
+                first, at = np.zeros(0, np.int64), np.zeros(0, np.int64)
                 if len(found):
                     first, hashes = tb.sequence_hashes(words, length)
                     at = matches_in_row(hashes, tb.row_of(words.rows, first), found, found_rows)
-                    first, lead = first[at >= 0], refs[at[at >= 0]]
-                gone = covered(first, length, len(words.starts))
+                    first, at = first[at >= 0], at[at >= 0]
+                references, places = (flat_lists(batch[name], part)[0][at] for name in ("references", "places"))
+                factors = parse(first, tb.row_of(words.rows, first), references, places, length)
+                gone = in_factors(factors, len(words.starts))
                 edge = np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))
                 # a removed run ends with its row, so that cutting bytes never joins two rows
                 row_starts = words.rows[1:-1]
@@ -166,7 +191,7 @@ def _apply(length: int):
                         text,
                         pa.array(counts.astype(np.int64)),
                         pa.array(np.diff(removed[words.rows])),
-                        _factor_lists(words, first, lead, length, len(part)),
+                        _factor_lists(words, factors, len(part)),
                     ],
                     ["id", "carried", "kept_text", "n_words", "n_removed", "factors"],
                 )
@@ -186,7 +211,7 @@ def remove_repeated_passages(
     Returns one row per input row: ``id``, ``carried`` (a struct of the columns named in ``carry``,
     which saves a join when they are needed along with the text), ``kept_text`` (the text without the removed words; white
     space stays), ``n_words`` and ``n_removed``, and ``factors``: start and length in words of each
-    copied run and the id of the document it repeats.
+    copied run, and the id of the document and the word there that it repeats. Factors may overlap.
 
     A null or empty text gives an empty ``kept_text`` and no words. Rows without an id repeat
     nothing and are repeated by nothing. Rows that share an id are no repeats of each other.
@@ -207,17 +232,20 @@ def remove_repeated_passages(
     phrases = (
         # the same join as at the end but for its right side, so that Spark moves the texts once
         texts.join(flags, "id", "left")
-        .mapInArrow(_phrase_rows(length), "phrase long, id long")
+        .mapInArrow(_phrase_rows(length), "phrase long, id long, place int")
         .where("phrase is not null and id is not null")
         .repartition("phrase")
     )
-    index = phrases.groupBy("phrase").agg(F.min("id").alias("ref"))
+    index = phrases.groupBy("phrase").agg(F.min(F.struct("id", "place")).alias("first"))
     found = (
-        phrases.join(index, "phrase")
-        .where("ref < id")
+        phrases.select("phrase", "id").join(index, "phrase")
+        .where("first.id < id")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("phrase", "ref")).alias("found"))
-        .select("id", F.col("found.phrase").alias("phrases"), F.col("found.ref").alias("refs"))
+        .agg(F.collect_list(F.struct("phrase", "first")).alias("found"))
+        .select(
+            "id", F.col("found.phrase").alias("phrases"),
+            F.col("found.first.id").alias("references"), F.col("found.first.place").alias("places"),
+        )
     )
     kind = texts.schema["carried"].dataType.simpleString()
     return texts.join(found, "id", "left").mapInArrow(

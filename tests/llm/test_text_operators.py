@@ -77,6 +77,30 @@ def test_factors_cover_the_removed_words(texts):
         assert all(f.reference < row.id for f in row.factors)
 
 
+def test_factors_are_the_longest_matches_with_first_uses(texts):
+    length, held, first = 3, {}, {}
+    for i, text in sorted(r for r in made_up_texts() if r[0] is not None):
+        words = held[i] = SPACE_WORDS.findall(text or "")
+        for k in range(len(words) - length + 1):
+            first.setdefault(tuple(words[k : k + length]), (i, k))
+    seen = 0
+    for row in passages.remove_repeated_passages(texts, length).where("id is not null").collect():
+        words, want = held[row.id], []
+        sources = [first[tuple(words[k : k + length])] for k in range(len(words) - length + 1)]
+        k = 0
+        while k < len(sources):
+            (source, place), n = sources[k], 1
+            if source < row.id:
+                while k + n < len(sources) and sources[k + n] == (source, place + n):
+                    n += 1
+                want.append((k, n + length - 1, source, place))
+                assert words[k : k + n + length - 1] == held[source][place : place + n + length - 1]
+            k += n
+        assert [tuple(f) for f in row.factors] == want
+        seen += len(want)
+    assert seen > 10
+
+
 def test_repeated_bytes_match_brute_force(widened):
     first, want = {}, {}
     for i, text in sorted(r for r in made_up_texts() if r[0] is not None):
