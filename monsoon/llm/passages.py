@@ -31,6 +31,7 @@ from monsoon.sources.tables import read_table
 
 ANCHOR_WORDS = 4
 _NONE = np.iinfo(np.uint64).max
+_HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
 def _phrases(part: tb.Slice, length: int) -> tuple[tb.Words, np.ndarray, np.ndarray]:
@@ -118,16 +119,17 @@ class Factors:
     places: np.ndarray
 
 
-def parse(first: np.ndarray, rows: np.ndarray, references: np.ndarray, places: np.ndarray, length: int) -> Factors:
-    """Greedy factors from the phrases that the index knows, in order: the first word of each, its row,
-    and the document and word where the reference has it. A factor goes on while both sides move by one word."""
+def parse(first: np.ndarray, row_starts: np.ndarray, references: np.ndarray, shifts: np.ndarray, length: int) -> Factors:
+    """Greedy factors from the phrases that the index knows, in order: the first word of each, the limits of
+    the rows, the document that the reference has it from, and how many words later it stands there. A factor
+    goes on while document and reference both move by one word."""
+    rows = tb.row_of(row_starts, first)
     opens = np.ones(len(first), dtype=bool)
-    opens[1:] = (
-        (np.diff(first) != 1) | (np.diff(places) != 1) | (references[1:] != references[:-1]) | (rows[1:] != rows[:-1])
-    )
+    opens[1:] = (np.diff(first) != 1) | (np.diff(shifts) != 0) | (np.diff(references) != 0) | (np.diff(rows) != 0)
     at = np.flatnonzero(opens)
     last = np.append(at[1:], len(first))[: len(at)] - 1
-    return Factors(first[at], first[last] + length, rows[at], references[at], places[at])
+    places = first[at] - row_starts[rows[at]] + shifts[at]
+    return Factors(first[at], first[last] + length, rows[at], references[at], places)
 
 
 def in_factors(factors: Factors, n: int) -> np.ndarray:
@@ -159,14 +161,16 @@ def _apply(length: int):
             for part in tb.text_slices(batch["text"]):
                 words = tb.find_words(part, tb.NOT_SPACE)
                 counts = np.diff(words.rows)
-                found, found_rows = flat_lists(batch["phrases"], part)
+                found, found_rows = flat_lists(batch["uses"], part)
                 first, at = np.zeros(0, np.int64), np.zeros(0, np.int64)
                 if len(found):
                     first, hashes = tb.sequence_hashes(words, length)
-                    at = matches_in_row(hashes, tb.row_of(words.rows, first), found, found_rows)
+                    rows = tb.row_of(words.rows, first)
+                    uses = (hashes & _HIGH) | (first - words.rows[rows]).astype(np.uint64)
+                    at = matches_in_row(uses, rows, found, found_rows)
                     first, at = first[at >= 0], at[at >= 0]
-                references, places = (flat_lists(batch[name], part)[0][at] for name in ("references", "places"))
-                factors = parse(first, tb.row_of(words.rows, first), references, places, length)
+                references, shifts = (flat_lists(batch[name], part)[0][at] for name in ("references", "shifts"))
+                factors = parse(first, words.rows, references, shifts, length)
                 gone = in_factors(factors, len(words.starts))
                 edge = np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))
                 # a removed run ends with its row, so that cutting bytes never joins two rows
@@ -237,14 +241,18 @@ def remove_repeated_passages(
         .repartition("phrase")
     )
     index = phrases.groupBy("phrase").agg(F.min(F.struct("id", "place")).alias("first"))
+    # a use is named by its place and half of the phrase's hash, which tells apart texts that share an id
+    use = F.col("phrase").bitwiseAND(F.lit(-1 << 32)).bitwiseOR(F.col("place").cast("long"))
+    shift = F.col("first.place") - F.col("place")
     found = (
-        phrases.select("phrase", "id").join(index, "phrase")
+        # all columns of both sides are used, so that they read the same shuffle
+        phrases.join(index, "phrase")
         .where("first.id < id")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("phrase", "first")).alias("found"))
+        .agg(F.collect_list(F.struct(use.alias("use"), F.col("first.id").alias("reference"), shift.alias("shift"))).alias("found"))
         .select(
-            "id", F.col("found.phrase").alias("phrases"),
-            F.col("found.first.id").alias("references"), F.col("found.first.place").alias("places"),
+            "id", F.col("found.use").alias("uses"),
+            F.col("found.reference").alias("references"), F.col("found.shift").alias("shifts"),
         )
     )
     kind = texts.schema["carried"].dataType.simpleString()

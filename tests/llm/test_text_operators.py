@@ -101,6 +101,14 @@ def test_factors_are_the_longest_matches_with_first_uses(texts):
     assert seen > 10
 
 
+def test_passages_of_texts_that_share_an_id_stay_apart(spark):
+    """Invented rows: two texts with id 2, of which only one repeats an earlier text."""
+    copied, own = (" ".join(f"{c}{i}" for i in range(20)) for c in "ab")
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, own)], "doc_id long, text string")
+    removed = passages.remove_repeated_passages(docs, 13).select("id", "n_removed").collect()
+    assert Counter(map(tuple, removed)) == {(1, 0): 1, (2, 20): 1, (2, 0): 1}
+
+
 def test_repeated_bytes_match_brute_force(widened):
     first, want = {}, {}
     for i, text in sorted(r for r in made_up_texts() if r[0] is not None):
