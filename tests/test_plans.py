@@ -80,3 +80,13 @@ def test_year_filter_prunes_range_partitions(spark, sf_tiny):
     sales.sales_range_partition_load(read_table(spark, sf_tiny, "product_sales"), target)
     plan = plan_of(sales.read_year_range(spark, target, 2023, 2023))
     assert "PartitionFilters: [isnotnull(range_partition" in plan and "p2023" in plan
+
+
+def test_revisions_and_repeats_are_dealt_once_before_any_are_compared(spark, sf_tiny):
+    from monsoon.plans.revisions import weather_latest_revision
+
+    w = read_table(spark, sf_tiny, "weather_obs")
+    for job in (weather_latest_revision,):
+        tree = plan_of(job(w)).split("\n\n")[0]
+        assert tree.count("Exchange") == 1 and "Join" not in tree, tree
+        assert "Aggregate" not in tree.split("Exchange")[1], tree
