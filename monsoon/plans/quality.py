@@ -74,15 +74,10 @@ def weather_range_violations(weather: DataFrame) -> DataFrame:
 def weather_duplicate_records(weather: DataFrame) -> DataFrame:
     """Groups of rows identical in every column (nulls equal) with more than one copy.
 
-    Grouping whole rows would shuffle the entire table. Instead a 64-bit hash of every column
-    is counted first (an 8-byte shuffle, combined map-side), and only rows whose hash occurs
-    more than once are grouped exactly; the exact step discards hash collisions.
+    Rows are dealt by what identifies them and compared whole where they arrive, so the table is
+    shuffled once, however many rows repeat.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in weather.columns])
-    hashed = weather.withColumn("_h", row_hash)
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
-    candidates = join_dimension(hashed, repeated, "_h", how="left_semi").drop("_h")
-    groups = candidates.groupBy(*weather.columns).agg(F.count(F.lit(1)).alias("copies"))
+    groups = weather.repartition(*ROW_IDENTITY).groupBy(*weather.columns).agg(F.count(F.lit(1)).alias("copies"))
     return groups.filter(F.col("copies") > 1).select(*ROW_IDENTITY, "copies")
 
 

@@ -86,7 +86,7 @@ def test_revisions_and_repeats_are_dealt_once_before_any_are_compared(spark, sf_
     from monsoon.plans.revisions import weather_latest_revision
 
     w = read_table(spark, sf_tiny, "weather_obs")
-    for job in (weather_latest_revision,):
+    for job in (weather_latest_revision, quality.weather_duplicate_records):
         tree = plan_of(job(w)).split("\n\n")[0]
         assert tree.count("Exchange") == 1 and "Join" not in tree, tree
         assert "Aggregate" not in tree.split("Exchange")[1], tree
