@@ -18,6 +18,10 @@ from monsoon.operators.versions import read_version, write_version
 from monsoon.session import materialize
 
 
+#: Shares of one partition that different tasks may write.
+SHARES = 32
+
+
 def in_touched_partitions(table: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
     """Rows of ``table`` in the partitions that ``batch`` has rows for."""
     values = [r[0] for r in batch.select(partition_col).distinct().collect()]
@@ -25,6 +29,14 @@ def in_touched_partitions(table: DataFrame, batch: DataFrame, partition_col: str
     return table.where(touched | F.col(partition_col).isNull() if None in values else touched)
 
 
+def latest_for_partitions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], partition_col: str) -> DataFrame:
+    """The greatest row per key, dealt so that each task holds shares of few partitions: one shuffle serves both
+    the choice and the partitioned write that follows. For keys that seldom repeat."""
+    share = F.pmod(F.hash(*keys), F.lit(SHARES))
+    dealt = rows.withColumn("_share", share).repartition(partition_col, "_share")
+    return latest_per_key(dealt, [*keys, partition_col, "_share"], order).select(*rows.columns)
+
+
 def upsert_greatest(
     spark: SparkSession,
     incoming: DataFrame,
@@ -36,8 +48,8 @@ def upsert_greatest(
 ) -> None:
     """Merge ``incoming`` into the table at ``target``: per key keep the row greatest by ``order``.
 
-    Pass ``incoming_unique=True`` when ``incoming`` already holds one row per key, to skip
-    reducing it again.
+    Pass ``incoming_unique=True`` when ``incoming`` comes from :func:`latest_for_partitions`, to skip
+    reducing and dealing it again.
 
     ``incoming`` must carry ``partition_col``, a function of the key, so one key never spans
     two partitions. The distinct partition values of a batch (calendar years) are few; as literal
@@ -46,8 +58,9 @@ def upsert_greatest(
     reduced_in = incoming if incoming_unique else latest_per_key(incoming, keys, order)
     existing = read_version(spark, target, incoming.schema, partition_col)
     if existing is None:
-        write_version(reduced_in, target, partition_col)
+        write_version(reduced_in, target, partition_col, dealt=incoming_unique)
         return
     reduced_in = materialize(reduced_in)
     current = in_touched_partitions(existing, reduced_in, partition_col)
-    write_version(latest_per_key(current.unionByName(reduced_in), keys, order), target, partition_col)
+    merged = latest_for_partitions(current.unionByName(reduced_in), keys, order, partition_col)
+    write_version(merged, target, partition_col, dealt=True)

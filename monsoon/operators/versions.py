@@ -65,16 +65,17 @@ def read_version(spark: SparkSession, table: str, schema: T.StructType, partitio
     return rows.select(*schema.names)
 
 
-def write_version(rows: DataFrame, table: str, partition_col: str, whole: bool = False) -> None:
+def write_version(rows: DataFrame, table: str, partition_col: str, whole: bool = False, dealt: bool = False) -> None:
     """Make ``rows`` the content of the partitions that they have rows for; with ``whole``, of the table.
 
-    ``rows`` may be computed from the present version, as its files stay.
+    ``rows`` may be computed from the present version, as its files stay. With ``dealt`` their tasks hold few
+    partitions each already, so they are written as they are.
     """
     spark = rows.sparkSession
     versions = _versions(spark, table)
     change = f"{len(versions):010d}-{uuid.uuid4().hex[:8]}"
     path = f"{table}/data/change={change}"
-    balanced(rows, partition_col).write.partitionBy(partition_col).parquet(path)
+    (rows if dealt else balanced(rows, partition_col)).write.partitionBy(partition_col).parquet(path)
     written = spark.read.schema(rows.schema).parquet(path).select(F.col(partition_col).cast("long")).distinct().collect()
     held = {} if whole or not versions else _partitions(spark, versions[-1])
     held |= {r[0]: change for r in written}

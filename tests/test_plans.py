@@ -83,10 +83,10 @@ def test_year_filter_prunes_range_partitions(spark, sf_tiny):
 
 
 def test_revisions_and_repeats_are_dealt_once_before_any_are_compared(spark, sf_tiny):
-    from monsoon.plans.revisions import weather_latest_revision
+    from monsoon.plans.revisions import weather_latest_revision, yearly_revisions
 
     w = read_table(spark, sf_tiny, "weather_obs")
-    for job in (weather_latest_revision, quality.weather_duplicate_records):
+    for job in (weather_latest_revision, yearly_revisions, quality.weather_duplicate_records):
         tree = plan_of(job(w)).split("\n\n")[0]
         assert tree.count("Exchange") == 1 and "Join" not in tree, tree
         assert "Aggregate" not in tree.split("Exchange")[1], tree
