@@ -31,10 +31,10 @@ def in_touched_partitions(table: DataFrame, batch: DataFrame, partition_col: str
 
 def latest_for_partitions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], partition_col: str) -> DataFrame:
     """The greatest row per key, dealt so that each task holds shares of few partitions: one shuffle serves both
-    the choice and the partitioned write that follows. For keys that seldom repeat."""
+    the choice and the partitioned write that follows, and so does one sort. For keys that seldom repeat."""
     share = F.pmod(F.hash(*keys), F.lit(SHARES))
     dealt = rows.withColumn("_share", share).repartition(partition_col, "_share")
-    return latest_per_key(dealt, [*keys, partition_col, "_share"], order).select(*rows.columns)
+    return latest_per_key(dealt, [partition_col, "_share", *keys], order).select(*rows.columns)
 
 
 def upsert_greatest(

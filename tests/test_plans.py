@@ -90,3 +90,10 @@ def test_revisions_and_repeats_are_dealt_once_before_any_are_compared(spark, sf_
         tree = plan_of(job(w)).split("\n\n")[0]
         assert tree.count("Exchange") == 1 and "Join" not in tree, tree
         assert "Aggregate" not in tree.split("Exchange")[1], tree
+
+
+def test_rows_dealt_by_year_are_sorted_once_for_the_choice_and_the_write(spark, sf_tiny):
+    from monsoon.plans.revisions import yearly_revisions
+
+    tree = plan_of(yearly_revisions(read_table(spark, sf_tiny, "weather_obs")).sortWithinPartitions("year")).split("\n\n")[0]
+    assert tree.count(" Sort (") == 1, tree
