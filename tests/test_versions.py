@@ -7,8 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from monsoon.operators.merge import upsert_greatest
-from monsoon.operators.versions import read_version, write_version
+from monsoon.operators.revisions import latest_per_key
+from monsoon.operators.versions import fold_additions, has_additions, read_version, write_version
 from monsoon.plans import ingest, revisions
+from monsoon.schemas import WEATHER_OBS
 from monsoon.session import run_dir
 from monsoon.sources.tables import read_table
 
@@ -77,3 +79,34 @@ def test_versions_start_empty_and_are_replaced_as_a_whole(spark):
     write_version(some, table, "year")
     write_version(some.where("k = 2"), table, "year", whole=True)
     assert rows(spark, table, some) == [(2, 1, 2002)]
+
+
+def test_small_batches_are_added_and_folded_without_changing_what_is_read(spark):
+    made = {  # up to four revisions of each station-day, some of them tied
+        "location_id": "id % 7",
+        "date_col": "concat('3/', 1 + id % 5, '/', 2001 + id % 3)",
+        "precipitation_sum": "double(id % 11)",
+        "source_file": "concat('f', id % 2)",
+        "ingested_at": "timestamp_seconds(1e9 + id % 4)",
+    }
+    weather = spark.range(400).select(*[F.expr(made.get(f.name, "null")).cast(f.dataType).alias(f.name) for f in WEATHER_OBS])
+    target, want = run_dir(spark, "added"), revisions.weather_latest_revision(weather)
+    parts = [weather.where(F.pmod(F.xxhash64("precipitation_sum"), F.lit(3)) == i) for i in range(3)]
+    for part in [*parts, parts[0]]:  # the first again, as after a stop
+        revisions.add_to_target(spark, part, target)
+    keyed = revisions.keyed_observations
+    written = spark.read.parquet(f"{target}/data").count()
+    assert written == keyed(weather).count() + keyed(parts[0]).count()  # nothing was written again
+    for _ in range(2):
+        clean = revisions.read_clean(spark, target)
+        assert clean.exceptAll(want).isEmpty() and want.exceptAll(clean).isEmpty()
+        some = ["precipitation_sum", "obs_date", "location_id"]
+        few = revisions.read_clean(spark, target, some)
+        assert few.columns == some and few.exceptAll(want.select(some)).isEmpty() and few.count() == want.count()
+        folded = lambda rows: latest_per_key(rows, revisions.KEY, revisions.REVISION_ORDER)
+        fold_additions(spark, target, revisions.CLEAN_SCHEMA, "year", folded, most=2)
+    assert spark.read.parquet(f"{target}/data").count() > written
+    revisions.merge_into_target(spark, weather, target)  # rewrites the years that it touches
+    assert not has_additions(spark, target)
+    clean = revisions.read_clean(spark, target)
+    assert clean.exceptAll(want).isEmpty() and want.exceptAll(clean).isEmpty()
