@@ -7,9 +7,11 @@ import pytest
 from monsoon.plans import coursework, landing
 from monsoon.plans.weather import read_summary_text, write_summary_text
 from monsoon.schemas import LOCATIONS, WEATHER_OBS
-from monsoon.session import run_dir
+from monsoon.session import run_dir, settings
 from monsoon.sources.catalog import new_database
 from monsoon.sources.sinks import csv_report_export, read_csv_result
+from monsoon.sources.text import mixed_folder_records
+from tests.test_plans import plan_of
 
 NAMES = ["two\nlines", "cr\rlf\r\n", "\\N", "\\n", "a\\\\b\\", "tab\there-2020-1", "", None, ' "quoted", name ', "line mark", "-"]
 
@@ -37,6 +39,15 @@ def test_two_tables_are_read_from_one_folder(spark, tmp_path):
     assert sorted(map(tuple, found), key=repr) == sorted(((d, *day) for d in districts for day in days), key=repr)
 
 
+def test_records_stay_where_they_are_read(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("id,name\n1,x\n")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records = mixed_folder_records(spark, str(tmp_path), {"names": ["id", "name"]})
+        tree = plan_of(records).split("\n\n")[0]
+    assert tree.count("Exchange") == 2 and "BroadcastHashJoin" in tree, tree  # both for the kinds of files
+    assert [tuple(r) for r in records.collect()] == [("names", ["1", "x"], 2)]
+
+
 @pytest.mark.parametrize(
     "values, kind",
     [
