@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monsoon.functions.distributions import gamma_normal_score
-from monsoon.plans.revisions import weather_latest_revision
+from monsoon.plans.revisions import latest_readings, weather_latest_revision
 from monsoon.sources.tables import read_table
 
 #: Water that the soil holds for plants, in mm.
@@ -103,7 +103,7 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_drought_index_3month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drought_index_3month(_latest(spark, data_dir))
+    return drought_index_3month(latest_readings(spark, data_dir, "precipitation_sum"))
 
 
 def run_soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from monsoon.functions.sphere import EARTH_RADIUS_KM, great_circle_km
 from monsoon.operators.components import connected_components
 from monsoon.operators.nearest import cube, nearest_places, places_within
 from monsoon.operators.runs import day_runs
-from monsoon.plans.revisions import weather_latest_revision
+from monsoon.plans.revisions import latest_readings
 from monsoon.session import materialize, run_dir
 from monsoon.sources.tables import read_table
 
@@ -204,18 +204,14 @@ def heavy_rain_events(latest: DataFrame, locations: DataFrame, least_mm: float =
 # --- jobs over a data directory --------------------------------------------------------------
 
 
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_latest_revision(read_table(spark, data_dir, "weather_obs"))
-
-
 def run_neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return neighbour_temperature_check(_latest(spark, data_dir), read_table(spark, data_dir, "locations"))
+    return neighbour_temperature_check(latest_readings(spark, data_dir, "temperature_2m_max"), read_table(spark, data_dir, "locations"))
 
 
 def run_station_temperature_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the monthly values and their evened-out form; return each station's likeliest break."""
     folder = run_dir(spark, "temperature-breaks")
-    monthly_maxima(_latest(spark, data_dir)).write.parquet(f"{folder}/monthly")
+    monthly_maxima(latest_readings(spark, data_dir, "temperature_2m_max")).write.parquet(f"{folder}/monthly")
     monthly = spark.read.parquet(f"{folder}/monthly")
     temperature_breaks(monthly).write.parquet(f"{folder}/breaks")
     breaks = spark.read.parquet(f"{folder}/breaks")
@@ -224,8 +220,8 @@ def run_station_temperature_breaks(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_monthly_rain_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_rain_map(_latest(spark, data_dir), read_table(spark, data_dir, "locations"))
+    return monthly_rain_map(latest_readings(spark, data_dir, "precipitation_sum"), read_table(spark, data_dir, "locations"))
 
 
 def run_heavy_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return heavy_rain_events(_latest(spark, data_dir), read_table(spark, data_dir, "locations"))
+    return heavy_rain_events(latest_readings(spark, data_dir, "precipitation_sum"), read_table(spark, data_dir, "locations"))

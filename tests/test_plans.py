@@ -97,3 +97,13 @@ def test_rows_dealt_by_year_are_sorted_once_for_the_choice_and_the_write(spark,
 
     tree = plan_of(yearly_revisions(read_table(spark, sf_tiny, "weather_obs")).sortWithinPartitions("year")).split("\n\n")[0]
     assert tree.count(" Sort (") == 1, tree
+
+
+def test_unneeded_readings_behind_the_needed_ones_are_not_read(spark, sf_tiny):
+    from monsoon.plans.revisions import latest_readings
+
+    latest = latest_readings(spark, sf_tiny, "precipitation_sum")
+    plan = plan_of(latest)
+    assert "sunset" not in plan and "evapotranspiration" not in plan, plan
+    assert "weather_code" in plan  # comes before the rain in the choice between revisions
+    assert latest.columns == ["location_id", "obs_date", "precipitation_sum"]
