@@ -107,3 +107,13 @@ def test_unneeded_readings_behind_the_needed_ones_are_not_read(spark, sf_tiny):
     assert "sunset" not in plan and "evapotranspiration" not in plan, plan
     assert "weather_code" in plan  # comes before the rain in the choice between revisions
     assert latest.columns == ["location_id", "obs_date", "precipitation_sum"]
+
+
+NARROW = [
+    "rain_onset_day",
+]
+
+
+@pytest.mark.parametrize("name", NARROW)
+def test_analyses_read_no_more_than_they_need(spark, sf_tiny, name):
+    assert "sunset" not in plan_of(JOBS[name](spark, sf_tiny))
