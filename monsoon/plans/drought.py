@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monsoon.functions.distributions import gamma_normal_score
-from monsoon.plans.revisions import latest_readings, weather_latest_revision
-from monsoon.sources.tables import read_table
+from monsoon.plans.revisions import latest_readings
 
 #: Water that the soil holds for plants, in mm.
 SOIL_CAPACITY_MM = 100.0
@@ -98,13 +97,9 @@ def soil_water_balance(latest: DataFrame, capacity_mm: float = SOIL_CAPACITY_MM)
 # --- jobs over a data directory --------------------------------------------------------------
 
 
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_latest_revision(read_table(spark, data_dir, "weather_obs"))
-
-
 def run_drought_index_3month(spark: SparkSession, data_dir: str) -> DataFrame:
     return drought_index_3month(latest_readings(spark, data_dir, "precipitation_sum"))
 
 
 def run_soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return soil_water_balance(_latest(spark, data_dir))
+    return soil_water_balance(latest_readings(spark, data_dir, "precipitation_sum", "evapotranspiration"))

@@ -112,6 +112,7 @@ def test_unneeded_readings_behind_the_needed_ones_are_not_read(spark, sf_tiny):
 NARROW = [
     "rain_onset_day",
     "rolling_7day_precipitation",
+    "soil_water_balance",
 ]
 
 
