@@ -113,6 +113,7 @@ NARROW = [
     "rain_onset_day",
     "rolling_7day_precipitation",
     "soil_water_balance",
+    "station_outlier_readings",
 ]
 
 
