@@ -115,6 +115,7 @@ NARROW = [
     "soil_water_balance",
     "station_outlier_readings",
     "temperature_gap_fill",
+    "evapotranspiration_trend",
 ]
 
 
