@@ -99,6 +99,14 @@ def test_max_temperature_regression_error(spark, sf_small):
     assert models.rmse(predictions) <= 1.5
 
 
+def test_training_starts_no_more_tasks_than_it_needs(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * cores).repartition(5 * cores)
+    assert models.in_few_partitions(rows).rdd.getNumPartitions() == cores
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 50)
+    assert models.in_few_partitions(rows).rdd.getNumPartitions() == 2 * cores
+
+
 def test_climate_clusters_cover_profiled_stations(spark, sf_small):
     latest = weather_latest_revision(read_table(spark, sf_small, "weather_obs"))
     clusters = models.station_climate_clusters(latest).collect()
