@@ -13,7 +13,7 @@ from monsoon.functions.dates import mdy_date
 from monsoon.operators.versions import balanced
 from monsoon.schemas import WEATHER_OBS
 from monsoon.sources.tables import typed
-from monsoon.sources.text import READ_EXACT_CSV
+from monsoon.sources.text import exact_csv_scan
 
 FEED_SCHEMA = T.StructType(
     WEATHER_OBS.fields + [T.StructField("obs_date", T.DateType()), T.StructField("unreadable", T.IntegerType())]
@@ -47,7 +47,7 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 
     Files are read by their own headers; a declared column that a file lacks is null there, and
     others are ignored. A measure that is no number becomes null and counts in ``unreadable``.
-    Text may hold line breaks, so a single file is not split: feeds should land as many files.
+    A file with line breaks inside its text is read whole by one task: such feeds should land as many files.
     """
     numbers = [f.name for f in WEATHER_OBS.fields if isinstance(f.dataType, T.NumericType)]
     out = spark.createDataFrame([], FEED_SCHEMA)
@@ -56,7 +56,7 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
         if not {"location_id", "date_col"} <= set(names):
             raise ValueError(f"no station or date column in the header {header!r} of {files[0]}")
         schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
-        raw = spark.read.schema(schema).options(header=True, **READ_EXACT_CSV).csv(files)
+        raw = exact_csv_scan(spark, files, schema)
         text = raw.select(
             *[(F.col(f"_{names.index(f.name)}") if f.name in names else F.lit(None).cast("string")).alias(f.name) for f in WEATHER_OBS.fields]
         )

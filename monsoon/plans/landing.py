@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monsoon.schemas import LOCATIONS, WEATHER_OBS
-from monsoon.sources.text import READ_EXACT_CSV, mixed_folder_records
+from monsoon.sources.text import exact_csv_scan, mixed_folder_records
 
 #: An observation record with fewer fields ends before its readings.
 MIN_FIELDS = 4
@@ -87,7 +87,7 @@ def load_undeclared(spark: SparkSession, folder: str, target: str) -> list[tuple
 
     The files have the same header line. Every row is kept.
     """
-    texts = spark.read.options(header=True, **READ_EXACT_CSV).csv(folder)
+    texts = exact_csv_scan(spark, folder)
     columns = inferred_columns(texts)
     texts.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind, _ in columns]).write.parquet(target)
     return columns

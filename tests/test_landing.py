@@ -10,7 +10,7 @@ from monsoon.schemas import LOCATIONS, WEATHER_OBS
 from monsoon.session import run_dir, settings
 from monsoon.sources.catalog import new_database
 from monsoon.sources.sinks import csv_report_export, read_csv_result
-from monsoon.sources.text import mixed_folder_records
+from monsoon.sources.text import READ_EXACT_CSV, exact_csv_scan, mixed_folder_records
 from tests.test_plans import plan_of
 
 NAMES = ["two\nlines", "cr\rlf\r\n", "\\N", "\\n", "a\\\\b\\", "tab\there-2020-1", "", None, ' "quoted", name ', "line mark", "-"]
@@ -48,6 +48,33 @@ def test_records_stay_where_they_are_read(spark, tmp_path):
     assert [tuple(r) for r in records.collect()] == [("names", ["1", "x"], 2)]
 
 
+def test_large_files_are_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text("id,name\n" + "".join(f'{i},"x, ""{i}"""\n' for i in range(2000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}):
+        found = exact_csv_scan(spark, str(tmp_path))
+        read = found.rdd.glom().map(len).collect()
+        assert max(read) < 1000 and sum(read) == 2000
+        assert {tuple(r) for r in found.collect()} == {(str(i), f'x, "{i}"') for i in range(2000)}
+        loaded = landing.load_undeclared(spark, str(tmp_path), f"{run_dir(spark, 'shared')}/table")
+    assert loaded == [("id", "int", 2000), ("name", "string", 2000)]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        '1,"two\nlines"\n2,"a\n1,2\nb"\n', '1,"""\n"""\n', '1,5" pipe\n"a"b,"c\nd"\n', "  \n1,2\n", "\n1,\n\n,\n", '1,""\n"",2\n',
+        '1,"x"\r\n2,y\r\n', "1,2,3\n4\n", 'a"b,"c\nd",e"f\n', '1,"open\n2,3\n', ' "a,b\n1," c"\n', "1," + '"a""b",' * 20000 + "2\n",
+    ],
+)
+def test_shared_files_give_the_records_of_whole_ones(spark, tmp_path, text):
+    (tmp_path / "a b.csv").write_text("id,name\n" + text, newline="")
+    (tmp_path / "c.csv").write_text("id,name\n7,plain\n")
+    whole = spark.read.options(header=True, **READ_EXACT_CSV).csv(str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5", "spark.sql.files.openCostInBytes": "1"} if len(text) < 99 else {}):
+        found = exact_csv_scan(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+
+
 @pytest.mark.parametrize(
     "values, kind",
     [
