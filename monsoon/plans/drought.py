@@ -54,7 +54,7 @@ def drought_index_3month(latest: DataFrame) -> DataFrame:
         .withColumn("a", F.when(F.col("varied"), F.avg(share - F.log1p(share)).over(years)))
     )
     shape = F.try_divide(1 + F.sqrt(1 + 4 * F.col("a") / 3), 4 * F.col("a"))
-    spi = gamma_normal_score("dry_share", shape, F.col("mean") / shape, "rain_3m")
+    spi = gamma_normal_score(F.col("dry_share"), shape, F.col("mean") / shape, F.col("rain_3m"))
     return fitted.select("location_id", "year", "month", "rain_3m", spi.alias("spi"))
 
 

@@ -8,8 +8,9 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from monsoon.functions.distributions import gamma_tails
+from monsoon.functions.distributions import gamma_normal_score, gamma_tails
 from monsoon.jobs import JOBS
 from monsoon.operators.nearest import nearest_places, places_within
 from monsoon.plans import drought, network
@@ -119,6 +120,19 @@ def test_rain_events_of_invented_storms(spark):
     assert network.heavy_rain_events(latest.limit(0), locations).count() == 0
 
 
+def test_normal_scores_of_gamma_values(spark):
+    cases = [(q, a, s, a * s * f) for q in (0.0, 0.3) for a in (0.05, 0.7, 3.0, 40.0, 5000.0) for s in (0.5, 20.0) for f in (0.0, 0.2, 0.9, 1.0, 1.02, 1.5, 4.0)]
+    rows = spark.createDataFrame([*cases, (0.1, None, 1.0, 1.0)], "q double, a double, s double, x double")
+    got = {tuple(r)[:4]: r.score for r in rows.select("*", gamma_normal_score(*map(F.col, "qasx")).alias("score")).collect()}
+    assert got.pop((0.1, None, 1.0, 1.0)) is None and len(got) == len(set(cases))
+    for (q, a, s, x), score in got.items():
+        lower, upper = (t[0] for t in gamma_tails(np.array([a]), np.array([x / s])))
+        below, above = q + (1 - q) * lower, (1 - q) * upper
+        p = min(below, above)
+        want = NormalDist().inv_cdf(p) if p > 0 else -math.inf
+        assert score == pytest.approx(want if below < above else -want, rel=1e-9, abs=1e-9), (q, a, s, x)
+
+
 def test_drought_index_follows_its_definition(spark, sf_small):
     latest = weather_latest_revision(read_table(spark, sf_small, "weather_obs"))
     rain = defaultdict(int)
